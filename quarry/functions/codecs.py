@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 # Path suffix to codec name.
 SUFFIX_CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
@@ -46,7 +47,7 @@ def _make_inflate_udf():
     def inflate_batch(codec: pd.Series, data: pd.Series) -> pd.Series:
         return pd.Series([inflate(c, d) for c, d in zip(codec, data)], dtype=object)
 
-    return F.pandas_udf(inflate_batch, "binary")
+    return F.pandas_udf(inflate_batch, BinaryType())
 
 
 _inflate_udf = _make_inflate_udf()

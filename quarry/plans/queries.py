@@ -158,7 +158,7 @@ def weather_lines_ingest(spark, data_dir):
 
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
-    return spark.read.text(out).select(F.col("folder").cast("string").alias("folder"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("folder").cast("string").alias("folder"), F.col("value").alias("line"))
 
 
 # --------------------------------------------------------------------------
@@ -273,7 +273,7 @@ def preview_records(spark, data_dir, n: int = 100):
 
 def small_files_to_text_job(spark, data_dir):
     out = jobs.small_files_to_text_job(spark, _path(data_dir, "small_files"), fresh_dir(spark, "smalltext"))
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def lines_to_sequence_file_job(spark, data_dir):

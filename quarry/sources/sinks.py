@@ -114,4 +114,4 @@ def read_tsv(spark, path: str, names: list[str], types: list[str] | None = None)
         v = F.get(parts, i)
         v = F.when(v != F.lit(NULL_TEXT), v)
         cols.append((v if t == "string" else v.cast(t)).alias(n))
-    return spark.read.text(path).select(*cols)
+    return spark.read.option("lineSep", "\n").text(path).select(*cols)

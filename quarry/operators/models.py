@@ -22,7 +22,7 @@ def station_monthly_profiles(lines: DataFrame) -> DataFrame:
     A month without readings takes the station's overall mean, so every
     station gets a full profile.
     """
-    obs = valid_observations(lines)
+    obs = valid_observations(lines, ["station", "month", "temperature"])
     monthly = obs.groupBy("station").pivot("month", MONTHS).agg(F.avg("temperature"))
     overall = obs.groupBy("station").agg(
         F.avg("temperature").alias("annual_mean"), F.count(F.lit(1)).alias("n_obs")
@@ -105,7 +105,9 @@ def temperature_gap_fill(lines: DataFrame) -> DataFrame:
     ``temperature``, ``filled_temperature`` (rounded estimate, tenths of a
     degree) and ``estimate``.
     """
-    obs = ingest_observations(lines)
+    obs = ingest_observations(
+        lines, ["station", "observed_at", "year", "month", "hour", "quality", "temperature", "valid"]
+    )
     model = fit_gap_fill_model(obs.filter(F.col("valid")))
     gaps = obs.filter(~F.col("valid")).select(
         "station", "observed_at", "year", "month", "hour", "quality", "temperature"

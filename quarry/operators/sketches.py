@@ -18,7 +18,7 @@ def approx_distinct_stations_by_year(lines: DataFrame, rsd: float = 0.01) -> Dat
     Repeated lines cannot change a distinct count, so no de-duplication runs.
     """
     return (
-        valid_observations(lines, dedup=False)
+        valid_observations(lines, ["year", "station"], dedup=False)
         .groupBy("year")
         .agg(F.approx_count_distinct("station", rsd).cast("double").alias("n_stations_approx"))
     )
@@ -32,7 +32,7 @@ def approx_temperature_quantiles_by_year(lines: DataFrame, accuracy: int = 10_00
     """
     q = F.percentile_approx("temperature", [0.25, 0.5, 0.75, 0.99], accuracy)
     return (
-        valid_observations(lines)
+        valid_observations(lines, ["year", "temperature"])
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select(
@@ -50,7 +50,7 @@ def heavy_hitter_stations(lines: DataFrame, min_share: float = 0.01) -> DataFram
     the threshold is then applied against the total.  The counts are exact,
     which meets any approximation bound.
     """
-    per_station = ingest_observations(lines).groupBy("station").agg(F.count(F.lit(1)).alias("est_lines"))
+    per_station = ingest_observations(lines, ["station"]).groupBy("station").agg(F.count(F.lit(1)).alias("est_lines"))
     # One row per station: the table is bounded by the station catalogue, so
     # the total can be taken with a single-partition window.
     total = F.sum("est_lines").over(Window.partitionBy())

@@ -30,6 +30,25 @@ READING_COLUMNS = ["file_path", "byte_offset", "year", "temperature", "quality",
 # --------------------------------------------------------------------------
 
 
+def _fields(lines: DataFrame, value_col: str = "value", with_time: bool = False) -> DataFrame:
+    """Guards and raw fields of each line, each computed once.
+
+    The regular-expression guards are referenced by several output columns;
+    projecting them here first keeps Catalyst from inlining (and so
+    re-evaluating) them in every column that uses them.
+    """
+    v = F.col(value_col)
+    cols = [
+        F.col(c) for c in lines.columns
+    ] + [
+        ncdc.well_formed(v).alias("_wf"),
+        ncdc.temperature_text(v).try_cast("int").alias("_t"),
+    ]
+    if with_time:
+        cols += [ncdc.has_station(v).alias("_st"), ncdc.observed_at(v).alias("_ts")]
+    return lines.select(*cols)
+
+
 def parse_readings(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Typed year, temperature and quality of every line; malformed lines are 'bad'.
 
@@ -38,12 +57,13 @@ def parse_readings(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     v = F.col(value_col)
     carry = [c for c in ("file_path", "byte_offset") if c in lines.columns]
-    return lines.select(
+    wf = F.col("_wf")
+    return _fields(lines.select(*carry, v.alias("_v")), "_v").select(
         *carry,
-        ncdc.parsed_year(v).alias("year"),
-        ncdc.parsed_temperature(v).alias("temperature"),
-        ncdc.parsed_quality(v).alias("quality"),
-        v.alias("raw"),
+        F.when(wf, ncdc.year_text("_v").try_cast("int")).alias("year"),
+        F.when(wf, F.col("_t")).alias("temperature"),
+        F.when(wf, ncdc.quality_text("_v")).otherwise(F.lit(ncdc.BAD)).alias("quality"),
+        F.col("_v").alias("raw"),
     )
 
 
@@ -87,6 +107,20 @@ def max_temperature_by_year(readings: DataFrame) -> DataFrame:
     )
 
 
+def yearly_quality_summary(readings: DataFrame, threshold: int = ncdc.SUSPECT_THRESHOLD) -> DataFrame:
+    """Per (year, quality): line count, largest valid temperature and suspect count.
+
+    A small table (years times codes) from which the yearly maxima, the
+    quality-code counts and the suspect count all follow without rescanning.
+    """
+    valid = ncdc.is_valid("temperature", "quality")
+    return readings.groupBy("year", "quality").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(valid, F.col("temperature"))).alias("max_valid"),
+        F.count_if(valid & (F.col("temperature") > F.lit(threshold))).alias("n_suspect"),
+    )
+
+
 def key_by_temperature(readings: DataFrame) -> DataFrame:
     """Valid lines keyed by temperature: ``key`` int, ``value`` the untouched line.
 
@@ -187,18 +221,18 @@ def _good_line(v: Column) -> Column:
 
 def observation_rows(lines: DataFrame) -> DataFrame:
     """Typed observation of every delivered line that parses fully (repeats kept)."""
+    f = _fields(lines, with_time=True)
     v = F.col("value")
-    t = ncdc.parsed_temperature(v)
-    q = ncdc.parsed_quality(v)
-    return lines.filter(_good_line(v)).select(
+    q = ncdc.quality_text(v)
+    return f.filter(F.col("_wf") & F.col("_st") & F.col("_ts").isNotNull()).select(
         "file_path",
         "byte_offset",
         ncdc.station_text(v).alias("station"),
-        ncdc.observed_at(v).alias("observed_at"),
-        ncdc.parsed_year(v).alias("year"),
-        t.alias("temperature"),
+        F.col("_ts").alias("observed_at"),
+        ncdc.year_text(v).try_cast("int").alias("year"),
+        F.col("_t").alias("temperature"),
         q.alias("quality"),
-        ncdc.is_valid(t, q).alias("valid"),
+        ncdc.is_valid(F.col("_t"), q).alias("valid"),
         "ingest_ts",
         ncdc.observed_month(v).alias("month"),
         ncdc.observed_hour(v).alias("hour"),
@@ -212,14 +246,18 @@ INGEST_COLUMNS = [
 ]
 
 
-def ingest_observations(lines: DataFrame) -> DataFrame:
+def ingest_observations(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One typed row per distinct good line (``file_path``, ``byte_offset``).
 
-    Copies of a line are identical, so parsing happens before the
-    de-duplication and only the columns a caller keeps are shuffled: Catalyst
-    prunes the rest out of the exchange.
+    Copies of a line are identical in every column, so parsing happens before
+    the de-duplication and the de-duplication is a plain ``distinct`` over the
+    line key plus only the ``columns`` a caller needs (default: all).  That
+    plans as a hash aggregate whose map side already merges copies, and the
+    exchange carries only the named columns.
     """
-    return observation_rows(lines).dropDuplicates(["file_path", "byte_offset"])
+    rows = observation_rows(lines)
+    keep = columns if columns is not None else [c for c in rows.columns if c not in ("file_path", "byte_offset")]
+    return rows.select("file_path", "byte_offset", *keep).distinct()
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -228,18 +266,22 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(~F.coalesce(_good_line(v), F.lit(False)))
         .select("file_path", "byte_offset", "ingest_ts", "value")
-        .dropDuplicates(["file_path", "byte_offset"])
+        .distinct()
     )
 
 
-def valid_observations(lines: DataFrame, dedup: bool = True) -> DataFrame:
-    """Valid observations, one per distinct line unless ``dedup`` is False.
+def valid_observations(lines: DataFrame, columns: list[str] | None = None, dedup: bool = True) -> DataFrame:
+    """Valid observations with ``columns``, one per distinct line unless ``dedup`` is False.
 
     Callers computing maxima, minima or distinct counts pass ``dedup=False``:
     repeats cannot change those answers, and the shuffle is saved.
     """
-    rows = ingest_observations(lines) if dedup else observation_rows(lines)
-    return rows.filter(F.col("valid"))
+    cols = columns if columns is not None else [
+        c for c in observation_rows(lines).columns if c not in ("file_path", "byte_offset", "valid")
+    ]
+    if not dedup:
+        return observation_rows(lines).filter(F.col("valid")).select(*cols)
+    return ingest_observations(lines, ["valid", *cols]).filter(F.col("valid")).select(*cols)
 
 
 def dedup_weather_lines(lines: DataFrame) -> DataFrame:
@@ -258,7 +300,7 @@ def dedup_weather_lines(lines: DataFrame) -> DataFrame:
 
 def station_year_max_temperature(lines: DataFrame) -> DataFrame:
     return (
-        valid_observations(lines, dedup=False)
+        valid_observations(lines, ["station", "year", "temperature"], dedup=False)
         .groupBy("station", "year")
         .agg(F.max("temperature").alias("max_temperature"))
     )
@@ -266,7 +308,7 @@ def station_year_max_temperature(lines: DataFrame) -> DataFrame:
 
 def station_year_temperature_stats(lines: DataFrame) -> DataFrame:
     return (
-        valid_observations(lines)
+        valid_observations(lines, ["station", "year", "temperature"])
         .groupBy("station", "year")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -279,7 +321,7 @@ def station_year_temperature_stats(lines: DataFrame) -> DataFrame:
 
 def monthly_mean_temperature(lines: DataFrame) -> DataFrame:
     return (
-        valid_observations(lines)
+        valid_observations(lines, ["station", "year", "month", "temperature"])
         .groupBy("station", "year", "month")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -290,7 +332,7 @@ def monthly_mean_temperature(lines: DataFrame) -> DataFrame:
 
 def daily_temperature_range(lines: DataFrame) -> DataFrame:
     return (
-        valid_observations(lines, dedup=False)
+        valid_observations(lines, ["station", "obs_date", "temperature"], dedup=False)
         .groupBy("station", "obs_date")
         .agg(F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
         .withColumn("temperature_range", F.col("max_temperature") - F.col("min_temperature"))
@@ -299,7 +341,7 @@ def daily_temperature_range(lines: DataFrame) -> DataFrame:
 
 def diurnal_temperature_profile(lines: DataFrame) -> DataFrame:
     return (
-        valid_observations(lines)
+        valid_observations(lines, ["station", "hour", "temperature"])
         .groupBy("station", "hour")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -334,7 +376,7 @@ def top_hottest_stations_by_year(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def station_completeness(lines: DataFrame) -> DataFrame:
-    obs = ingest_observations(lines)
+    obs = ingest_observations(lines, ["station", "year", "temperature", "quality", "valid"])
     missing = F.col("temperature") == F.lit(ncdc.MISSING_TEMPERATURE)
     return (
         obs.groupBy("station", "year")
@@ -350,7 +392,7 @@ def station_completeness(lines: DataFrame) -> DataFrame:
 
 def quality_counts_by_station_year(lines: DataFrame) -> DataFrame:
     return (
-        ingest_observations(lines)
+        ingest_observations(lines, ["station", "year", "quality"])
         .groupBy("station", "year", "quality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -359,8 +401,7 @@ def quality_counts_by_station_year(lines: DataFrame) -> DataFrame:
 def distinct_stations_by_year(lines: DataFrame) -> DataFrame:
     """Exact distinct stations per year: distinct (year, station) pairs, then a count."""
     return (
-        valid_observations(lines, dedup=False)
-        .select("year", "station")
+        valid_observations(lines, ["year", "station"], dedup=False)
         .distinct()
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("n_stations"))
@@ -374,14 +415,14 @@ def median_temperature_by_year(lines: DataFrame) -> DataFrame:
     year never sends its raw rows through one task.
     """
     return relational.exact_median(
-        valid_observations(lines), ["year"], "temperature", "n", "median_temperature"
+        valid_observations(lines, ["year", "temperature"]), ["year"], "temperature", "n", "median_temperature"
     )
 
 
 def temperature_histogram_by_year(lines: DataFrame) -> DataFrame:
     bucket = (F.floor(F.col("temperature") / F.lit(100)) * F.lit(100)).cast("int")
     return (
-        valid_observations(lines)
+        valid_observations(lines, ["year", "temperature"])
         .groupBy("year", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -394,7 +435,7 @@ def rolling_7day_station_max(lines: DataFrame) -> DataFrame:
     day numbers, so a hot station contributes days, not raw rows.
     """
     daily = (
-        valid_observations(lines, dedup=False)
+        valid_observations(lines, ["station", "obs_date", "temperature"], dedup=False)
         .groupBy("station", "obs_date")
         .agg(F.max("temperature").alias("day_max"))
         .withColumn("day_no", F.unix_date("obs_date"))
@@ -405,7 +446,7 @@ def rolling_7day_station_max(lines: DataFrame) -> DataFrame:
 
 def yearly_temperature_anomaly(lines: DataFrame) -> DataFrame:
     per_year = (
-        valid_observations(lines)
+        valid_observations(lines, ["station", "year", "temperature"])
         .groupBy("station", "year")
         .agg(F.sum("temperature").alias("s"), F.count(F.lit(1)).alias("c"))
     )
@@ -426,7 +467,7 @@ def station_temperature_trend(lines: DataFrame, min_years: int = 3, pivot_year:
     left out.
     """
     points = (
-        valid_observations(lines)
+        valid_observations(lines, ["station", "year", "temperature"])
         .groupBy("station", "year")
         .agg((F.sum("temperature") / F.count(F.lit(1))).cast("double").alias("y"))
         .withColumn("x", (F.col("year") - F.lit(pivot_year)).cast("double"))
@@ -450,7 +491,7 @@ def station_temperature_trend(lines: DataFrame, min_years: int = 3, pivot_year:
 
 def latest_observation_per_station_time(lines: DataFrame) -> DataFrame:
     """Revision resolution: the last-arrived version of each station and time."""
-    obs = ingest_observations(lines)
+    obs = ingest_observations(lines, ["station", "observed_at", "ingest_ts", "temperature", "quality", "valid"])
     order = F.struct("ingest_ts", "file_path", "byte_offset")
     win = F.max_by(F.struct("temperature", "quality", "valid", "file_path", "byte_offset"), order)
     return (
@@ -470,7 +511,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def late_arrivals_by_year(lines: DataFrame, max_delay_days: int = 30) -> DataFrame:
     """Per observation year: lines, lines later than ``max_delay_days``, largest lag in hours."""
-    obs = ingest_observations(lines)
+    obs = ingest_observations(lines, ["year", "observed_at", "ingest_ts"])
     lag = F.unix_micros("ingest_ts") - F.unix_micros("observed_at")
     return (
         obs.groupBy("year")

@@ -51,11 +51,22 @@ def ncdc_max_temperature_job(spark: SparkSession, src: str, dst: str, threshold:
     sinks.guard_output(dst, src)
     readings = weather.parse_readings(load_lines(spark, src))
     outs = {k: _out(dst, k) for k in ("yearly_max", "quality_counts", "suspect_readings", "suspect_count")}
-    sinks.write_tsv(weather.max_temperature_by_year(readings), outs["yearly_max"], sort_by=["year"])
-    sinks.write_tsv(weather.quality_code_counts(readings), outs["quality_counts"], sort_by=["quality"])
+    # One pass builds a (year, quality) summary - a few hundred rows - from
+    # which the yearly maxima, the quality counts and the suspect count are
+    # all derived; only the suspect report needs a second, selective scan.
+    summary = weather.yearly_quality_summary(readings, threshold).cache()
+    try:
+        yearly = summary.filter(F.col("max_valid").isNotNull()).groupBy("year").agg(
+            F.max("max_valid").alias("max_temperature"))
+        sinks.write_tsv(yearly, outs["yearly_max"], sort_by=["year"])
+        counts = summary.groupBy("quality").agg(F.sum("n").alias("n"))
+        sinks.write_tsv(counts, outs["quality_counts"], sort_by=["quality"])
+        n_suspect = summary.agg(F.coalesce(F.sum("n_suspect"), F.lit(0)).cast("bigint").alias("n"))
+        sinks.write_tsv(n_suspect, outs["suspect_count"], num_files=1)
+    finally:
+        summary.unpersist()
     sus = weather.suspect_readings(readings, threshold)
     sinks.write_tsv(sus, outs["suspect_readings"], cols=[c for c in sus.columns if c != "raw"] + ["raw"])
-    sinks.write_tsv(weather.suspect_reading_count(readings, threshold), outs["suspect_count"], num_files=1)
     return outs
 
 
@@ -134,7 +145,7 @@ def weather_lines_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[st
     sinks.guard_output(dst, src)
     lines = load_lines(spark, src)
     outs = {"observations": _out(dst, "observations"), "quarantine": _out(dst, "quarantine")}
-    obs = weather.ingest_observations(lines).select(*weather.INGEST_COLUMNS)
+    obs = weather.ingest_observations(lines, weather.INGEST_COLUMNS[2:]).select(*weather.INGEST_COLUMNS)
     (obs.repartition("year").write.mode("overwrite").partitionBy("year").parquet(outs["observations"]))
     weather.quarantined_lines(lines).write.mode("overwrite").parquet(outs["quarantine"])
     return outs

@@ -285,11 +285,14 @@ def valid_observations(lines: DataFrame, columns: list[str] | None = None, dedup
 
 
 def dedup_weather_lines(lines: DataFrame) -> DataFrame:
-    """One row per (``file_path``, ``byte_offset``) with its copy count."""
-    return lines.groupBy("file_path", "byte_offset").agg(
-        F.first("ingest_ts").alias("ingest_ts"),
-        F.first("value").alias("value"),
-        F.count(F.lit(1)).alias("n_copies"),
+    """One row per (``file_path``, ``byte_offset``) with its copy count.
+
+    Copies are identical in every column, so grouping on all four columns
+    gives one group per line; that keeps the aggregate a hash aggregate with
+    counts merged in each task before the shuffle.
+    """
+    return lines.groupBy("file_path", "byte_offset", "ingest_ts", "value").agg(
+        F.count(F.lit(1)).alias("n_copies")
     )
 
 

@@ -146,7 +146,10 @@ def weather_lines_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[st
     lines = load_lines(spark, src)
     outs = {"observations": _out(dst, "observations"), "quarantine": _out(dst, "quarantine")}
     obs = weather.ingest_observations(lines, weather.INGEST_COLUMNS[2:]).select(*weather.INGEST_COLUMNS)
-    (obs.repartition("year").write.mode("overwrite").partitionBy("year").parquet(outs["observations"]))
+    # Written straight from the de-duplication's shuffle partitions: every task
+    # writes its share of each year, so a year is as wide as the cluster
+    # rather than one task per year.
+    obs.write.mode("overwrite").partitionBy("year").parquet(outs["observations"])
     weather.quarantined_lines(lines).write.mode("overwrite").parquet(outs["quarantine"])
     return outs
 
@@ -157,7 +160,9 @@ def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per
     Lines are shuffled by (folder, hash of source file) so a source file never
     splits, then sorted by file and byte offset inside each task: every source
     file's lines stay contiguous and in order.  Output folders are
-    ``folder=<year folder>``.
+    ``folder=<year folder>``.  Size ``files_per_folder`` from the data: a
+    folder's bytes divided by the wanted file size, since each output file is
+    written by one task.
     """
     sinks.guard_output(dst, src)
     rows = weather.compaction_rows(load_lines(spark, src))
@@ -227,6 +232,30 @@ def _write_payroll_quarantine(emp_lines, accepted, depts, path: str, hire_dates:
     q.write.mode("overwrite").parquet(path)
 
 
+def dept_lines_parse_job(spark: SparkSession, dept_src: str, dst: str) -> dict[str, str]:
+    """One row per department id (later line wins), plus a quarantine of short lines."""
+    sinks.guard_output(dst, dept_src)
+    lines = spark.read.parquet(dept_src)
+    outs = {"departments": _out(dst, "departments"), "quarantine": _out(dst, "quarantine")}
+    payroll.parse_departments(lines).write.mode("overwrite").parquet(outs["departments"])
+    payroll.department_quarantine(lines).write.mode("overwrite").parquet(outs["quarantine"])
+    return outs
+
+
+def employees_with_departments_job(spark: SparkSession, emp_src: str, dept_src: str, dst: str) -> dict[str, str]:
+    """Accepted employee lines with department name and city, plus a quarantine.
+
+    The quarantine holds lines that are short, carry a bad salary, or name an
+    empty or unknown department.
+    """
+    sinks.guard_output(dst, emp_src, dept_src)
+    emp_lines, accepted, depts = _payroll_inputs(spark, emp_src, dept_src)
+    outs = {"employees": _out(dst, "employees"), "quarantine": _out(dst, "quarantine")}
+    payroll.employees_with_departments(accepted, depts).write.mode("overwrite").parquet(outs["employees"])
+    _write_payroll_quarantine(emp_lines, accepted, depts, outs["quarantine"])
+    return outs
+
+
 def employee_lines_ingest_job(spark: SparkSession, emp_src: str, dst: str) -> dict[str, str]:
     """Typed employee lines (Parquet) and a quarantine of short or bad-salary lines."""
     sinks.guard_output(dst, emp_src)

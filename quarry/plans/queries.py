@@ -85,7 +85,8 @@ def quality_code_counts(spark, data_dir):
 
 
 def export_readings(spark, data_dir):
-    return weather.export_readings(_readings(spark, data_dir))
+    out = jobs.export_readings_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "export"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def max_temperature_by_year(spark, data_dir):
@@ -317,7 +318,8 @@ def approx_distinct_words(spark, data_dir):
 
 
 def dept_lines_parse(spark, data_dir):
-    return _depts(spark, data_dir)
+    outs = jobs.dept_lines_parse_job(spark, _path(data_dir, "dept_lines"), fresh_dir(spark, "depts"))
+    return spark.read.parquet(outs["departments"]).select(*payroll.DEPT_FIELDS)
 
 
 def employee_lines_ingest(spark, data_dir):
@@ -330,7 +332,10 @@ def parse_hire_dates(spark, data_dir):
 
 
 def employees_with_departments(spark, data_dir):
-    return payroll.employees_with_departments(_accepted(spark, data_dir), _depts(spark, data_dir))
+    outs = jobs.employees_with_departments_job(
+        spark, _path(data_dir, "emp_lines"), _path(data_dir, "dept_lines"), fresh_dir(spark, "empdept")
+    )
+    return spark.read.parquet(outs["employees"])
 
 
 def _read_dept_report(spark, path: str, names: list[str], types: list[str]) -> DataFrame:
@@ -380,7 +385,7 @@ def employee_upsert(spark, data_dir):
     folder = data_dir.rstrip("/")
     stream = sources.read_stream(spark, folder, sources.EMPLOYEE_SCHEMA, glob="emp_lines.parquet")
     work = fresh_dir(spark, "empupsert")
-    runner.run_merging(stream, f"{work}/table", f"{work}/checkpoint", incremental.merge_current_employees)
+    incremental.run_employee_upsert(stream, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
     return tables.read_current(spark, f"{work}/table").select(*payroll.CURRENT_COLUMNS)
 
 

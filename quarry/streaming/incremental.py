@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import payroll, relational, weather
+from quarry.streaming import tables
 
 
 def merge_yearly_max(base: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -31,3 +32,32 @@ def merge_current_employees(base: DataFrame | None, batch: DataFrame) -> DataFra
     return relational.latest_per_key(both, ["emp_id"], ["file_path", "line_no"], values).select(
         *payroll.CURRENT_COLUMNS
     )
+
+
+def employee_batch_quarantine(batch: DataFrame) -> DataFrame:
+    """Lines of a batch that cannot enter the table: short, bad salary, or no ``emp_id``."""
+    no_id = payroll.accepted_employee_lines(batch).filter(F.col("emp_id").isNull()).select(
+        "file_path", "line_no", "value", F.lit("no_emp_id").alias("reason")
+    )
+    return payroll.employee_quarantine(batch).unionByName(no_id)
+
+
+def run_employee_upsert(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
+                        available_now: bool = True) -> None:
+    """Merge arriving employee files into the current table, quarantining rejected lines.
+
+    The stream's checkpoint records the processed files; each batch writes its
+    quarantine rows and the new table snapshot under its batch id, so a
+    replayed batch rewrites the same two outputs.
+    """
+    merge = tables.merging_sink(table, merge_current_employees)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tables.write_snapshot(employee_batch_quarantine(batch), quarantine, batch_id)
+        merge(batch, batch_id)
+
+    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    q = q.trigger(availableNow=True) if available_now else q
+    handle = q.start()
+    if available_now:
+        handle.awaitTermination()

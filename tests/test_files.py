@@ -140,3 +140,14 @@ def test_small_files_job_rerun(spark, scratch):
     assert back == sum(len(v) for v in expected.values())
     with pytest.raises(ValueError):
         jobs.small_files_to_text_job(spark, src, src)
+
+
+def test_export_job_writes_plain_lines(spark, scratch):
+    from tests.lines import WEATHER_SCHEMA, ncdc_line, weather_rows
+
+    src = os.path.join(scratch, "w.parquet")
+    spark.createDataFrame(weather_rows([ncdc_line("1950", "-0011", "0"), ""]), WEATHER_SCHEMA).write.parquet(src)
+    out = jobs.export_readings_job(spark, src, os.path.join(scratch, "export"))
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    assert sorted(text.split("\n")[:-1]) == ["1950, -11, 0", "null, null, bad"]
+    assert not text.startswith("\n")

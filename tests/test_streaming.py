@@ -104,12 +104,15 @@ def test_employee_upsert_in_batches(spark, sf001, scratch):
     emp = read_table(spark, sf001, "emp_lines")
     landing = os.path.join(scratch, "e")
     land(emp, landing, 3)
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    runner.run_merging(stream_of(spark, landing, sources.EMPLOYEE_SCHEMA), table, ckpt,
-                       incremental.merge_current_employees)
+    table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("table", "quarantine", "ckpt"))
+    for _ in range(2):
+        incremental.run_employee_upsert(stream_of(spark, landing, sources.EMPLOYEE_SCHEMA), table, quarantine, ckpt)
     want = payroll.current_employees(payroll.accepted_employee_lines(emp))
     cols = ["emp_id", "file_path", "line_no", "salary"]
     assert rows(tables.read_current(spark, table), *cols) == rows(want, *cols)
+    rejected = spark.read.parquet(*[tables.snapshot_path(quarantine, v)
+                                    for v in tables.committed_versions(spark, quarantine)])
+    assert rejected.count() == incremental.employee_batch_quarantine(emp).count()
 
 
 def test_hourly_max_closes_windows_by_watermark(spark, scratch):

@@ -147,6 +147,29 @@ def with_departments(emp: DataFrame, depts: DataFrame, how: str = "inner") -> Da
     return relational.lookup_join(emp, depts, ["dept_id"], how=how)
 
 
+def join_departments(emp: DataFrame, depts: DataFrame, on_missing: str = "drop") -> DataFrame:
+    """Employee rows with ``dept_name`` and ``city``; what happens to unknown departments.
+
+    ``on_missing``: ``"drop"`` leaves them out (send them to a quarantine with
+    :func:`unmatched_department_lines`), ``"keep"`` keeps them with NULL name
+    and city, ``"error"`` fails the job on the first one.  The check sits in a
+    filter so that column pruning cannot remove it.
+    """
+    if on_missing == "drop":
+        return with_departments(emp, depts, how="inner")
+    marked = with_departments(emp, depts.withColumn("_matched", F.lit(True)), how="left")
+    if on_missing == "error":
+        marked = marked.filter(
+            F.when(
+                F.col("_matched").isNull(),
+                F.raise_error(F.concat(F.lit("unknown department: "), F.coalesce("dept_id", F.lit("NULL")))),
+            ).otherwise(F.lit(True))
+        )
+    elif on_missing != "keep":
+        raise ValueError(f"on_missing must be drop, keep or error, not {on_missing!r}")
+    return marked.drop("_matched")
+
+
 def employees_with_departments(accepted: DataFrame, depts: DataFrame) -> DataFrame:
     return with_departments(accepted, depts).select(
         "file_path", "line_no", "emp_id", "name", "dept_id", "salary", "dept_name", "city"

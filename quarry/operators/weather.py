@@ -49,14 +49,27 @@ def _fields(lines: DataFrame, value_col: str = "value", with_time: bool = False)
     return lines.select(*cols)
 
 
-def parse_readings(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_readings(lines: DataFrame, value_col: str = "value", layout: str = "ncdc") -> DataFrame:
     """Typed year, temperature and quality of every line; malformed lines are 'bad'.
 
     One row per input row.  ``raw`` is the line unchanged.  Columns of
     ``lines`` named ``file_path`` and ``byte_offset`` are carried when present.
+    ``layout="short"`` reads the compact test layout instead: year in
+    characters 1-4 and a signed three-digit temperature in 5-8, no quality
+    code (NULL quality when the line is well formed).
     """
     v = F.col(value_col)
     carry = [c for c in ("file_path", "byte_offset") if c in lines.columns]
+    if layout == "short":
+        ok = (F.substring(v, 1, 4).rlike(r"^[0-9]{4}$") & F.substring(v, 5, 4).rlike(r"^[-+0-9][0-9]{3}$"))
+        ok = F.coalesce(ok, F.lit(False))
+        return lines.select(
+            *carry,
+            F.when(ok, F.substring(v, 1, 4).try_cast("int")).alias("year"),
+            F.when(ok, F.substring(v, 5, 4).try_cast("int")).alias("temperature"),
+            F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(ncdc.BAD)).alias("quality"),
+            v.alias("raw"),
+        )
     wf = F.col("_wf")
     return _fields(lines.select(*carry, v.alias("_v")), "_v").select(
         *carry,

@@ -115,3 +115,21 @@ def read_tsv(spark, path: str, names: list[str], types: list[str] | None = None)
         v = F.when(v != F.lit(NULL_TEXT), v)
         cols.append((v if t == "string" else v.cast(t)).alias(n))
     return spark.read.option("lineSep", "\n").text(path).select(*cols)
+
+
+def overwrite_output(df: DataFrame, path: str, fmt: str = "parquet", inputs: tuple[str, ...] = ()) -> None:
+    """Write ``df`` to ``path`` in ``fmt``, replacing an earlier output there.
+
+    ``fmt`` is any DataFrame writer format, or ``"sequence"`` for keyed
+    SequenceFiles (columns ``key`` and ``value``), whose writer cannot
+    overwrite: the earlier folder is removed first.  ``inputs`` are guarded
+    against, so a rerun never destroys what it reads.
+    """
+    guard_output(path, *inputs)
+    if fmt == "sequence":
+        from quarry.sources import sequence
+
+        sequence.replace_output(df.sparkSession, path)
+        sequence.write_sequence_file(df, path)
+        return
+    df.write.mode("overwrite").format(fmt).save(path)

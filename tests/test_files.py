@@ -151,3 +151,15 @@ def test_export_job_writes_plain_lines(spark, scratch):
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert sorted(text.split("\n")[:-1]) == ["1950, -11, 0", "null, null, bad"]
     assert not text.startswith("\n")
+
+
+def test_overwrite_output_replaces_and_guards(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
+    for fmt in ("parquet", "sequence"):
+        out = os.path.join(scratch, fmt)
+        sinks.overwrite_output(df, out, fmt)
+        sinks.overwrite_output(df, out, fmt)
+        back = spark.read.parquet(out) if fmt == "parquet" else sequence.read_sequence_file(spark, out)
+        assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        sinks.overwrite_output(df, os.path.join(scratch, "parquet", "x"), inputs=(os.path.join(scratch, "parquet"),))

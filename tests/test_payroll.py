@@ -199,3 +199,13 @@ def test_employee_line_defects(spark):
     got = {r.reason: r.n for r in payroll.employee_line_defects(emp_df(spark, lines), depts).collect()}
     assert got == {"blank": 1, "short": 1, "bad_salary": 1, "no_emp_id": 1, "unknown_department": 1,
                    "bad_hire_date": 1, "unknown_manager": 1, "ok": 1}
+
+
+def test_join_departments_missing_modes(spark):
+    emp = payroll.accepted_employee_lines(emp_df(spark, ["1,A,J,,01-1-90,10,,10", "2,B,J,,01-1-90,10,,99"]))
+    depts = payroll.parse_departments(dept_df(spark, ["10,X,Y"]))
+    assert payroll.join_departments(emp, depts).count() == 1
+    kept = {r.emp_id: r.city for r in payroll.join_departments(emp, depts, "keep").collect()}
+    assert kept == {"1": "Y", "2": None}
+    with pytest.raises(Exception, match="unknown department"):
+        payroll.join_departments(emp, depts, "error").select("emp_id").collect()

@@ -202,3 +202,9 @@ def test_columns_pruned_at_scan(spark, sf001):
     plan = weather.max_temperature_by_year(weather.parse_readings(lines))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
     assert F is not None
+
+
+def test_short_layout(spark):
+    df = spark.createDataFrame([("1950-011",), ("1950+022",), ("19x0-011",)], "value string")
+    got = [(r.year, r.temperature, r.quality) for r in weather.parse_readings(df, layout="short").collect()]
+    assert got == [(1950, -11, None), (1950, 22, None), (None, None, "bad")]

@@ -20,7 +20,7 @@ aggregation so that a very large department is pre-aggregated in every task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import dates, fields as fx
@@ -310,16 +310,13 @@ def top_earners_by_dept(current: DataFrame, depts: DataFrame, k: int = 3) -> Dat
 def salary_rank_in_dept(current: DataFrame) -> DataFrame:
     """Dense salary rank within each department.
 
-    Ranks are computed over distinct (department, salary) pairs - a small,
-    pre-aggregated table - and joined back on both columns, so a department
-    holding a third of all employees is never sorted row by row in one task.
+    Ranks come from the distinct (department, salary) pairs, split into value
+    ranges per department (:func:`relational.dense_rank_desc`), so a
+    department holding a third of all employees is ranked by many tasks.
     """
     emp = current.filter(F.col("dept_id").isNotNull())
-    levels = emp.filter(F.col("salary").isNotNull()).select("dept_id", "salary").distinct()
-    w = Window.partitionBy("dept_id").orderBy(F.desc("salary"))
-    ranks = levels.withColumn("salary_rank", F.dense_rank().over(w))
-    return emp.join(ranks, ["dept_id", "salary"], "left").select(
-        "emp_id", "dept_id", "salary", F.col("salary_rank").cast("int").alias("salary_rank")
+    return relational.dense_rank_desc(emp, ["dept_id"], "salary", "salary_rank").select(
+        "emp_id", "dept_id", "salary", "salary_rank"
     )
 
 

@@ -68,30 +68,84 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], k: int, ra
     return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= k)
 
 
+def value_positions(
+    freq: DataFrame, group: list[str], value: str, weight: str, buckets: int = 64
+) -> DataFrame:
+    """Exact ascending positions of the distinct values of each group.
+
+    ``freq`` holds one row per (group, value) with a ``weight`` (its number of
+    occurrences).  Adds ``_before`` (total weight of smaller values),
+    ``_distinct_before`` (number of smaller values), ``_total`` and
+    ``_n_distinct`` (per group).
+
+    A group's values are first cut into up to ``buckets`` ranges at
+    approximate quantiles of the group, so a group holding a third of all
+    values is ranked by many tasks at once; per-range totals (at most
+    ``buckets`` rows per group) then give each range its exact offset.
+    ``buckets=1`` skips the cut: right when the value domain itself is small
+    (a few thousand distinct values per group at most).
+    """
+    if buckets <= 1:
+        w = Window.partitionBy(*group).orderBy(value)
+        w_all = Window.partitionBy(*group)
+        return freq.select(
+            *freq.columns,
+            F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+            (F.row_number().over(w) - 1).alias("_distinct_before"),
+            F.sum(weight).over(w_all).alias("_total"),
+            F.count(F.lit(1)).over(w_all).alias("_n_distinct"),
+        )
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = freq.groupBy(*group).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+    v = F.col(value)
+    bucketed = freq.join(cuts, group, "left").withColumn(
+        "_b", F.size(F.filter("_cuts", lambda c: c < v))
+    ).drop("_cuts")
+    w_local = Window.partitionBy(*group, "_b").orderBy(value)
+    local = bucketed.select(
+        "*",
+        F.coalesce(F.sum(weight).over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lw"),
+        (F.row_number().over(w_local) - 1).alias("_ld"),
+    )
+    sizes = bucketed.groupBy(*group, "_b").agg(F.sum(weight).alias("_bw"), F.count(F.lit(1)).alias("_bd"))
+    w_off = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*group)
+    offsets = sizes.select(
+        *group, "_b",
+        F.coalesce(F.sum("_bw").over(w_off), F.lit(0)).alias("_ow"),
+        F.coalesce(F.sum("_bd").over(w_off), F.lit(0)).alias("_od"),
+        F.sum("_bw").over(w_all).alias("_total"),
+        F.sum("_bd").over(w_all).alias("_n_distinct"),
+    )
+    return local.join(offsets, [*group, "_b"]).select(
+        *[c for c in freq.columns],
+        (F.col("_ow") + F.col("_lw")).alias("_before"),
+        (F.col("_od") + F.col("_ld")).alias("_distinct_before"),
+        "_total",
+        "_n_distinct",
+    )
+
+
 def exact_median(
-    df: DataFrame, group: list[str], value: str, n_col: str = "n", out_col: str = "median"
+    df: DataFrame, group: list[str], value: str, n_col: str = "n", out_col: str = "median",
+    buckets: int = 64,
 ) -> DataFrame:
     """Exact median of ``value`` per group, as double.
 
     Values are first counted per (group, value) - a partial aggregate, so a hot
-    group shrinks to its distinct values before any shuffle.  Running counts
-    over the distinct values then locate the middle one or two values.
+    group shrinks to its distinct values before any shuffle - and the middle
+    one or two values are then found from exact positions
+    (:func:`value_positions`), which split a hot group over many tasks.
     """
     freq = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*group)
-    ranked = freq.select(
-        *group, value,
-        (F.sum("_c").over(w_run) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(w_run).alias("_upto"),
-        F.sum("_c").over(w_all).alias("_n"),
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    hit_lo = (F.col("_before") < lo) & (F.col("_upto") >= lo)
-    hit_hi = (F.col("_before") < hi) & (F.col("_upto") >= hi)
-    picked = ranked.filter(hit_lo | hit_hi).groupBy(*group).agg(
-        F.first("_n").alias(n_col),
+    pos = value_positions(freq, group, value, "_c", buckets)
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.floor(F.col("_total") / 2) + 1
+    upto = F.col("_before") + F.col("_c")
+    hit_lo = (F.col("_before") < lo) & (upto >= lo)
+    hit_hi = (F.col("_before") < hi) & (upto >= hi)
+    picked = pos.filter(hit_lo | hit_hi).groupBy(*group).agg(
+        F.first("_total").alias(n_col),
         F.max(F.when(hit_lo, F.col(value))).alias("_lo"),
         F.max(F.when(hit_hi, F.col(value))).alias("_hi"),
     )
@@ -100,6 +154,19 @@ def exact_median(
     )
 
 
+def dense_rank_desc(df: DataFrame, group: list[str], value: str, rank_col: str) -> DataFrame:
+    """Each row with the dense rank of its ``value`` within its group, largest first.
+
+    The rank is the number of distinct values in the group greater than or
+    equal to the row's; it is computed over the distinct (group, value) pairs
+    with :func:`value_positions` and joined back on both columns.
+    """
+    levels = df.filter(F.col(value).isNotNull()).select(*group, value).distinct().withColumn("_w", F.lit(1))
+    pos = value_positions(levels, group, value, "_w")
+    ranks = pos.select(*group, value, (F.col("_n_distinct") - F.col("_distinct_before")).cast("int").alias(rank_col))
+    return df.join(ranks, [*group, value], "left")
+
+
 # --------------------------------------------------------------------------
 # Sorts and previews
 # --------------------------------------------------------------------------

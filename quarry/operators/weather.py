@@ -427,11 +427,14 @@ def distinct_stations_by_year(lines: DataFrame) -> DataFrame:
 def median_temperature_by_year(lines: DataFrame) -> DataFrame:
     """Exact median per year from a (year, temperature) frequency table.
 
-    The frequency table is small (distinct temperatures per year), so a hot
-    year never sends its raw rows through one task.
+    Temperatures take at most 20,000 distinct values (tenths of a degree from
+    -999.9 to +999.9), so the frequency table of even the busiest year is
+    small and its running counts need no further split; a hot year never
+    sends its raw rows through one task.
     """
     return relational.exact_median(
-        valid_observations(lines, ["year", "temperature"]), ["year"], "temperature", "n", "median_temperature"
+        valid_observations(lines, ["year", "temperature"]), ["year"], "temperature", "n", "median_temperature",
+        buckets=1,
     )
 
 

@@ -209,3 +209,24 @@ def test_join_departments_missing_modes(spark):
     assert kept == {"1": "Y", "2": None}
     with pytest.raises(Exception, match="unknown department"):
         payroll.join_departments(emp, depts, "error").select("emp_id").collect()
+
+
+def test_positions_split_a_hot_group_exactly(spark):
+    import random
+
+    from quarry.operators import relational
+
+    rnd = random.Random(7)
+    rows = [("hot", rnd.randint(0, 5000)) for _ in range(20000)] + [("cold", rnd.randint(0, 50)) for _ in range(9)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    freq = df.groupBy("g", "v").count().withColumnRenamed("count", "c")
+    got = {(r.g, r.v): (r._before, r._distinct_before, r._total, r._n_distinct)
+           for r in relational.value_positions(freq, ["g"], "v", "c", buckets=16).collect()}
+    for g in ("hot", "cold"):
+        vals = sorted(v for gg, v in rows if gg == g)
+        distinct = sorted(set(vals))
+        for i, v in enumerate(distinct):
+            assert got[(g, v)] == (sum(1 for x in vals if x < v), i, len(vals), len(distinct))
+    med = {r.g: r.m for r in relational.exact_median(df, ["g"], "v", "n", "m").collect()}
+    hot = sorted(v for gg, v in rows if gg == "hot")
+    assert med["hot"] == (hot[9999] + hot[10000]) / 2

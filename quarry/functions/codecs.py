@@ -59,8 +59,12 @@ def decompressed(codec: Column, content: Column) -> Column:
 
 
 def decoded_text(raw_bytes: Column) -> Column:
-    """UTF-8 text of decompressed bytes."""
-    return F.decode(raw_bytes, "UTF-8")
+    """UTF-8 text of decompressed bytes; a malformed byte sequence becomes U+FFFD.
+
+    ``decode`` would fail the whole job on one bad byte; reading the bytes as
+    a string and repairing it keeps every other line of the file.
+    """
+    return F.make_valid_utf8(raw_bytes.cast("string"))
 
 
 def text_lines(text: Column) -> Column:

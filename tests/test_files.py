@@ -163,3 +163,10 @@ def test_overwrite_output_replaces_and_guards(spark, scratch):
         assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b")]
     with pytest.raises(ValueError):
         sinks.overwrite_output(df, os.path.join(scratch, "parquet", "x"), inputs=(os.path.join(scratch, "parquet"),))
+
+
+def test_malformed_utf8_does_not_fail_the_file(spark):
+    # Made-up file content with one byte that is not valid UTF-8.
+    df = spark.createDataFrame([("x/bad.txt", bytearray(b"ok\nab\xffcd\n"))], "path string, content binary")
+    got = [r.line for r in compaction.file_lines(df).orderBy("line_no").collect()]
+    assert got == ["ok", "ab\ufffdcd"]

@@ -8,7 +8,10 @@ Two views of the raw feed are used throughout:
 * **observations** (:func:`ingest_observations`) - one row per distinct line
   (``file_path``, ``byte_offset``) that parses fully, with station and
   observation time.  Station and time analytics work on these, so a line
-  delivered twice counts once.
+  delivered twice counts once.  Every station analytic accepts either raw
+  lines or the year-partitioned table written by the ingest job; on the
+  latter it reads only the columns it needs and skips parsing and
+  de-duplication altogether ("ingest once, analyse many times").
 
 Aggregates whose answer cannot change with repeated rows (maxima, minima,
 distinct counts) skip the de-duplication shuffle and read the lines directly.
@@ -259,15 +262,45 @@ INGEST_COLUMNS = [
 ]
 
 
+def is_ingested(df: DataFrame) -> bool:
+    """True for a table already written by the ingest job (typed, one row per line)."""
+    return "station" in df.columns and "value" not in df.columns
+
+
+def _typed_observations(obs: DataFrame) -> DataFrame:
+    """An ingested observation table with the derived calendar columns added.
+
+    Month, hour and date are taken from ``observed_at`` in UTC by arithmetic on
+    its epoch value, so the session time zone cannot shift them.
+    """
+    micros = F.unix_micros("observed_at")
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    obs_date = F.date_from_unix_date(day)
+    hour = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return obs.select(
+        *obs.columns,
+        F.month(obs_date).alias("month"),
+        hour.alias("hour"),
+        obs_date.alias("obs_date"),
+    )
+
+
 def ingest_observations(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One typed row per distinct good line (``file_path``, ``byte_offset``).
 
-    Copies of a line are identical in every column, so parsing happens before
-    the de-duplication and the de-duplication is a plain ``distinct`` over the
-    line key plus only the ``columns`` a caller needs (default: all).  That
-    plans as a hash aggregate whose map side already merges copies, and the
-    exchange carries only the named columns.
+    ``lines`` is either raw weather lines or a table the ingest job wrote.
+    For raw lines, copies of a line are identical in every column, so parsing
+    happens before the de-duplication and the de-duplication is a plain
+    ``distinct`` over the line key plus only the ``columns`` a caller needs
+    (default: all): a hash aggregate whose map side already merges copies,
+    with only the named columns in the exchange.  An ingested table is
+    already one row per line, so it is only projected - no parse and no
+    shuffle, and the Parquet scan reads just those columns.
     """
+    if is_ingested(lines):
+        rows = _typed_observations(lines)
+        keep = columns if columns is not None else [c for c in rows.columns if c not in ("file_path", "byte_offset")]
+        return rows.select("file_path", "byte_offset", *keep)
     rows = observation_rows(lines)
     keep = columns if columns is not None else [c for c in rows.columns if c not in ("file_path", "byte_offset")]
     return rows.select("file_path", "byte_offset", *keep).distinct()
@@ -289,6 +322,12 @@ def valid_observations(lines: DataFrame, columns: list[str] | None = None, dedup
     Callers computing maxima, minima or distinct counts pass ``dedup=False``:
     repeats cannot change those answers, and the shuffle is saved.
     """
+    if is_ingested(lines):
+        rows = _typed_observations(lines)
+        cols = columns if columns is not None else [
+            c for c in rows.columns if c not in ("file_path", "byte_offset", "valid")
+        ]
+        return rows.filter(F.col("valid")).select(*cols)
     cols = columns if columns is not None else [
         c for c in observation_rows(lines).columns if c not in ("file_path", "byte_offset", "valid")
     ]

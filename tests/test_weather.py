@@ -208,3 +208,27 @@ def test_short_layout(spark):
     df = spark.createDataFrame([("1950-011",), ("1950+022",), ("19x0-011",)], "value string")
     got = [(r.year, r.temperature, r.quality) for r in weather.parse_readings(df, layout="short").collect()]
     assert got == [(1950, -11, None), (1950, 22, None), (None, None, "bad")]
+
+
+def test_analytics_over_the_ingested_table_match_raw_lines(spark, sf001, scratch):
+    import os
+
+    from quarry.plans import jobs
+    from tests.compare import norm
+
+    outs = jobs.weather_lines_ingest_job(spark, os.path.join(sf001, "weather_lines.parquet"),
+                                         os.path.join(scratch, "ingest"))
+    obs = spark.read.parquet(outs["observations"])
+    raw = read_table_lines(spark, sf001)
+    for fn in [weather.station_year_temperature_stats, weather.monthly_mean_temperature,
+               weather.diurnal_temperature_profile, weather.rolling_7day_station_max,
+               weather.late_arrivals_by_year, weather.station_completeness]:
+        a = sorted(tuple(norm(x) for x in r) for r in fn(raw).collect())
+        b = sorted(tuple(norm(x) for x in r) for r in fn(obs).select(*fn(raw).columns).collect())
+        assert a == b, fn.__name__
+
+
+def read_table_lines(spark, folder):
+    from quarry.sources.tables import read_table
+
+    return read_table(spark, folder, "weather_lines")

@@ -563,6 +563,49 @@ def latest_observation_per_station_time(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_reporting_gaps(lines: DataFrame, min_gap_days: int = 1) -> DataFrame:
+    """Runs of calendar days without a valid reading between two reporting days, per station.
+
+    One row per gap of at least ``min_gap_days`` missing days: ``station``,
+    ``gap_start`` and ``gap_end`` (first and last silent day) and ``gap_days``.
+    Works on distinct reporting days, so a hot station contributes days, not
+    raw rows, to its window.
+    """
+    days = valid_observations(lines, ["station", "obs_date"], dedup=False).distinct()
+    w = Window.partitionBy("station").orderBy("obs_date")
+    prev = F.lag("obs_date").over(w)
+    return (
+        days.select("station", prev.alias("_prev"), F.col("obs_date").alias("_next"))
+        .withColumn("gap_days", F.datediff("_next", "_prev") - 1)
+        .filter(F.col("gap_days") >= min_gap_days)
+        .select(
+            "station",
+            F.date_add("_prev", 1).alias("gap_start"),
+            F.date_sub("_next", 1).alias("gap_end"),
+            "gap_days",
+        )
+    )
+
+
+def suspect_readings_by_station(lines: DataFrame, threshold: int = ncdc.SUSPECT_THRESHOLD) -> DataFrame:
+    """Per station and year: valid readings, suspect ones above ``threshold`` and their maximum.
+
+    Only station-years with at least one suspect reading appear; a station
+    whose share of suspect readings grows points at a drifting sensor.
+    """
+    t = F.col("temperature")
+    return (
+        valid_observations(lines, ["station", "year", "temperature"])
+        .groupBy("station", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_valid"),
+            F.count_if(t > F.lit(threshold)).alias("n_suspect"),
+            F.max(F.when(t > F.lit(threshold), t)).alias("max_suspect"),
+        )
+        .filter(F.col("n_suspect") > 0)
+    )
+
+
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 

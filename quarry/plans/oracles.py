@@ -296,6 +296,20 @@ DIURNAL_PROFILES = _with(OBS_CTE) + """SELECT station, CAST(hour(observed_at) AS
   avg(temperature) AS mean_temperature
 FROM vobs GROUP BY station, hour(observed_at)"""
 
+STATION_REPORTING_GAPS = _with(OBS_CTE) + """, days AS (
+  SELECT DISTINCT station, CAST(observed_at AS DATE) AS d FROM vobs
+), pairs AS (
+  SELECT station, lag(d) OVER (PARTITION BY station ORDER BY d) AS prev, d FROM days
+)
+SELECT station, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(d - INTERVAL 1 DAY AS DATE) AS gap_end,
+  CAST(d - prev - 1 AS INTEGER) AS gap_days
+FROM pairs WHERE d - prev - 1 >= 1"""
+
+SUSPECT_READINGS_BY_STATION = _with(OBS_CTE) + """SELECT station, year, count(*) AS n_valid,
+  count(*) FILTER (WHERE temperature > 1000) AS n_suspect,
+  max(temperature) FILTER (WHERE temperature > 1000) AS max_suspect
+FROM vobs GROUP BY station, year HAVING count(*) FILTER (WHERE temperature > 1000) > 0"""
+
 LATE_ARRIVALS_BY_INGEST_DATE = r"""SELECT CAST(ingest_ts AT TIME ZONE 'UTC' AS DATE) AS ingest_date,
   count(*) AS n_rows,
   count(*) FILTER (WHERE obs IS NULL) AS n_unreadable,

@@ -239,6 +239,14 @@ def diurnal_temperature_profile(spark, data_dir):
     return weather.diurnal_temperature_profile(_lines(spark, data_dir))
 
 
+def station_reporting_gaps(spark, data_dir):
+    return weather.station_reporting_gaps(_lines(spark, data_dir))
+
+
+def suspect_readings_by_station(spark, data_dir):
+    return weather.suspect_readings_by_station(_lines(spark, data_dir))
+
+
 def approx_distinct_stations_by_year(spark, data_dir):
     return sketches.approx_distinct_stations_by_year(_lines(spark, data_dir))
 

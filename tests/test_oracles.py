@@ -48,6 +48,8 @@ CASES = [
     ("station_temperature_trend", "STATION_TRENDS"),
     ("quality_counts_by_station_year", "QUALITY_BY_STATION_YEAR"),
     ("diurnal_temperature_profile", "DIURNAL_PROFILES"),
+    ("station_reporting_gaps", "STATION_REPORTING_GAPS"),
+    ("suspect_readings_by_station", "SUSPECT_READINGS_BY_STATION"),
     ("word_count_job", "WORD_COUNTS"),
     ("top_words", "TOP100_WORDS"),
     ("word_count_by_file", "WORD_COUNTS_BY_FILE"),

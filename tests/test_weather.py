@@ -232,3 +232,16 @@ def read_table_lines(spark, folder):
     from quarry.sources.tables import read_table
 
     return read_table(spark, folder, "weather_lines")
+
+
+def test_reporting_gaps_and_suspects_by_station(spark):
+    import datetime as dt
+
+    vals = [ncdc_line("1990", t, "1", when=w) for t, w in
+            [("+0100", "01011200"), ("+1200", "01021200"), ("+0010", "01061200"), ("+9999", "01081200"),
+             ("+0020", "01101200")]]
+    df = spark.createDataFrame(weather_rows(vals), WEATHER_SCHEMA)
+    gaps = sorted((r.gap_start, r.gap_end, r.gap_days) for r in weather.station_reporting_gaps(df).collect())
+    assert gaps == [(dt.date(1990, 1, 3), dt.date(1990, 1, 5), 3), (dt.date(1990, 1, 7), dt.date(1990, 1, 9), 3)]
+    sus = weather.suspect_readings_by_station(df).collect()
+    assert [(r.n_valid, r.n_suspect, r.max_suspect) for r in sus] == [(4, 1, 1200)]

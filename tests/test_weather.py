@@ -245,3 +245,22 @@ def test_reporting_gaps_and_suspects_by_station(spark):
     assert gaps == [(dt.date(1990, 1, 3), dt.date(1990, 1, 5), 3), (dt.date(1990, 1, 7), dt.date(1990, 1, 9), 3)]
     sus = weather.suspect_readings_by_station(df).collect()
     assert [(r.n_valid, r.n_suspect, r.max_suspect) for r in sus] == [(4, 1, 1200)]
+
+
+def test_calendar_columns_ignore_the_session_time_zone(spark, sf001):
+    from quarry.plans import queries as q
+    from quarry.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "weather_lines")
+
+    def snapshot():
+        return (sorted(tuple(r) for r in weather.daily_temperature_range(lines).collect()),
+                sorted(tuple(r) for r in q.stream_late_arrival_counts(spark, sf001).collect()))
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after

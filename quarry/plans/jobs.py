@@ -103,11 +103,11 @@ def export_readings_job(spark: SparkSession, src: str, dst: str) -> str:
 def ncdc_clean_and_key_job(spark: SparkSession, src: str, dst: str) -> str:
     """Valid lines keyed by temperature, as block-gzip ``(int, text)`` SequenceFiles.
 
-    Map-only: one output file per input split, no shuffle.
+    Map-only: one output file per input split, no shuffle.  Each run writes a
+    new version under ``dst``; readers of ``dst`` take the latest.
     """
     sinks.guard_output(dst, src)
     keyed = weather.key_by_temperature(weather.parse_readings(load_lines(spark, src)))
-    sequence.replace_output(spark, dst)
     sequence.write_sequence_file(keyed, dst, key="key", value="value", codec="gzip")
     return dst
 
@@ -116,7 +116,6 @@ def ncdc_hash_partitioned_sort_job(spark: SparkSession, src: str, dst: str, n: i
     """Keyed records into ``n`` block-gzip files by key hash, each ascending by key."""
     sinks.guard_output(dst, src)
     recs = sequence.read_sequence_file(spark, src)
-    sequence.replace_output(spark, dst)
     sequence.write_sequence_file(relational.partitioned_sort(recs, "key", n), dst, codec="gzip")
     return dst
 
@@ -131,7 +130,6 @@ def ncdc_total_order_sort_job(spark: SparkSession, src: str, dst: str, n: int =
     sinks.guard_output(dst, src)
     recs = sequence.read_sequence_file(spark, src)
     ordered = relational.total_order_sort(recs, "key", n, tiebreak=F.xxhash64("value"))
-    sequence.replace_output(spark, dst)
     sequence.write_sequence_file(ordered, dst, codec="gzip")
     return dst
 
@@ -191,7 +189,6 @@ def small_files_to_text_job(spark: SparkSession, src: str, dst: str) -> str:
 def lines_to_sequence_file_job(spark: SparkSession, src: str, dst: str) -> str:
     """Every line of the stored small files in one keyless, uncompressed SequenceFile."""
     sinks.guard_output(dst, src)
-    sequence.replace_output(spark, dst)
     compaction.merge_to_sequence_file(spark.read.parquet(src), dst, num_files=1)
     return dst
 

@@ -5,11 +5,16 @@ the RDD API at the boundary only: ``sc.sequenceFile`` to read (key and value
 classes and the codec come from each file's header) and
 ``saveAsNewAPIHadoopFile`` to write.  Rows pass through Python workers here,
 so keep these steps at the start or end of a plan.  Partition order survives
-the write: partition *i* becomes file ``part-r-0000i``.
+the write: partition *i* becomes file ``part-r-0000i``.  The Hadoop writer
+cannot replace an existing folder, so each write goes to a new version folder
+under the output path and readers take the latest complete one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +31,57 @@ GZIP_BLOCK = {
 }
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+_VERSION = "v="
+
+
+def new_version(path: str) -> str:
+    """A new, unused version folder under the output folder ``path``.
+
+    The Hadoop writer cannot overwrite, and a job must not delete an output
+    folder it did not create in the same run, so every run writes its files
+    into a version folder of its own; names sort by creation time.
+    """
+    return f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """The latest committed version folder under ``path``, or ``path`` itself.
+
+    A version counts once Spark's ``_SUCCESS`` marker is in it, so a run that
+    stopped half way is never read.
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return path
+    done = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_VERSION):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(name)
+    return f"{path.rstrip('/')}/{max(done)}" if done else path
+
+
 def read_sequence_file(
     spark: SparkSession, path: str, keyed: bool = True, min_partitions: int | None = None
 ) -> DataFrame:
-    """Keyed ``(key int, value string)`` or keyless ``(value string)`` records."""
+    """Keyed ``(key int, value string)`` or keyless ``(value string)`` records.
+
+    ``path`` may be a folder of SequenceFiles or an output folder holding
+    versions (see :func:`new_version`); the latest committed version is read.
+    """
     sc = spark.sparkContext
+    src = resolve(spark, path)
     if keyed:
-        rdd = sc.sequenceFile(path, INT, TEXT, minSplits=min_partitions)
+        rdd = sc.sequenceFile(src, INT, TEXT, minSplits=min_partitions)
         return spark.createDataFrame(rdd, "key int, value string")
-    rdd = sc.sequenceFile(path, NULL, TEXT, minSplits=min_partitions)
+    rdd = sc.sequenceFile(src, NULL, TEXT, minSplits=min_partitions)
     return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "value string")
 
 
@@ -44,12 +91,13 @@ def write_sequence_file(
     key: str | None = "key",
     value: str = "value",
     codec: str | None = None,
-) -> None:
+) -> str:
     """Write ``(int, text)`` records, or ``(null, text)`` when ``key`` is None.
 
-    One file per partition, in partition order.  ``codec='gzip'`` writes
-    block-compressed gzip.  The Hadoop writer has no overwrite mode, so the
-    caller passes a path that does not exist yet (see :func:`replace_output`).
+    One file per partition, in partition order, in a new version folder under
+    ``path`` (returned); readers of ``path`` see it once it is complete, and it
+    supersedes earlier runs' output.  ``codec='gzip'`` writes block-compressed
+    gzip.
     """
     conf = dict(GZIP_BLOCK) if codec == "gzip" else {_COMPRESS: "false"}
     if key is None:
@@ -60,26 +108,13 @@ def write_sequence_file(
             lambda r: (r[0], r[1])
         )
         key_class = INT
-    rdd.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, keyClass=key_class, valueClass=TEXT, conf=conf)
-
-
-def replace_output(spark: SparkSession, path: str) -> None:
-    """Delete an earlier output folder at ``path`` so a rerun can write it again.
-
-    Only for outputs of this library's jobs whose writer cannot overwrite;
-    the job guards that ``path`` is not one of its inputs first.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    out = new_version(path)
+    rdd.saveAsNewAPIHadoopFile(out, _OUTPUT_FORMAT, keyClass=key_class, valueClass=TEXT, conf=conf)
+    return out
 
 
 def list_part_files(spark: SparkSession, path: str) -> list[str]:
     """Data file names of an output folder, in name order (``_``/``.`` skipped)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath, _ = _fs(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)]
     return sorted(n for n in names if not n.startswith(("_", ".")))

@@ -122,14 +122,14 @@ def overwrite_output(df: DataFrame, path: str, fmt: str = "parquet", inputs: tup
 
     ``fmt`` is any DataFrame writer format, or ``"sequence"`` for keyed
     SequenceFiles (columns ``key`` and ``value``), whose writer cannot
-    overwrite: the earlier folder is removed first.  ``inputs`` are guarded
-    against, so a rerun never destroys what it reads.
+    overwrite: they go to a new version folder that supersedes the earlier
+    ones for every reader.  ``inputs`` are guarded against, so a rerun never
+    destroys what it reads.
     """
     guard_output(path, *inputs)
     if fmt == "sequence":
         from quarry.sources import sequence
 
-        sequence.replace_output(df.sparkSession, path)
         sequence.write_sequence_file(df, path)
         return
     df.write.mode("overwrite").format(fmt).save(path)

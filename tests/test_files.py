@@ -75,8 +75,9 @@ def test_merge_to_one_keyless_sequence_file(spark, scratch):
     df, _, expected = stored_files(spark)
     out = os.path.join(scratch, "seq")
     compaction.merge_to_sequence_file(df, out)
-    assert len(sequence.list_part_files(spark, out)) == 1
-    with open(os.path.join(out, sequence.list_part_files(spark, out)[0]), "rb") as fh:
+    current = sequence.resolve(spark, out)
+    assert len(sequence.list_part_files(spark, current)) == 1
+    with open(os.path.join(current, sequence.list_part_files(spark, current)[0]), "rb") as fh:
         assert fh.read(3) == b"SEQ"
     got = sorted(r.value for r in sequence.read_sequence_file(spark, out, keyed=False).collect())
     assert got == sorted(x for v in expected.values() for x in v)
@@ -170,3 +171,10 @@ def test_malformed_utf8_does_not_fail_the_file(spark):
     df = spark.createDataFrame([("x/bad.txt", bytearray(b"ok\nab\xffcd\n"))], "path string, content binary")
     got = [r.line for r in compaction.file_lines(df).orderBy("line_no").collect()]
     assert got == ["ok", "ab\ufffdcd"]
+
+
+def test_sequence_rerun_supersedes_earlier_output(spark, scratch):
+    out = os.path.join(scratch, "seq-rerun")
+    sequence.write_sequence_file(spark.createDataFrame([(1, "old")], "key int, value string"), out)
+    sequence.write_sequence_file(spark.createDataFrame([(2, "new")], "key int, value string"), out)
+    assert [tuple(r) for r in sequence.read_sequence_file(spark, out).collect()] == [(2, "new")]

@@ -31,8 +31,9 @@ def clean(spark, scratch):
 
 def test_clean_job_is_block_gzip_sequence_files(spark, clean):
     out, vals = clean
-    names = sequence.list_part_files(spark, out)
-    with open(os.path.join(out, names[0]), "rb") as fh:
+    current = sequence.resolve(spark, out)
+    names = sequence.list_part_files(spark, current)
+    with open(os.path.join(current, names[0]), "rb") as fh:
         head = fh.read(200)
     assert head.startswith(b"SEQ") and b"GzipCodec" in head
     back = sequence.read_sequence_file(spark, out).collect()
@@ -41,7 +42,7 @@ def test_clean_job_is_block_gzip_sequence_files(spark, clean):
 
 def test_hash_partitioned_sort_layout(spark, clean, scratch):
     src, vals = clean
-    out = jobs.ncdc_hash_partitioned_sort_job(spark, src, os.path.join(scratch, "hash"))
+    out = sequence.resolve(spark, jobs.ncdc_hash_partitioned_sort_job(spark, src, os.path.join(scratch, "hash")))
     names = sequence.list_part_files(spark, out)
     assert len(names) == 30
     seen_in: dict[int, str] = {}
@@ -58,7 +59,7 @@ def test_hash_partitioned_sort_layout(spark, clean, scratch):
 
 def test_total_order_sort_layout(spark, clean, scratch):
     src, vals = clean
-    out = jobs.ncdc_total_order_sort_job(spark, src, os.path.join(scratch, "total"))
+    out = sequence.resolve(spark, jobs.ncdc_total_order_sort_job(spark, src, os.path.join(scratch, "total")))
     names = sequence.list_part_files(spark, out)
     assert 1 <= len(names) <= 30
     keys, total, files_with_hot_key = [], [], 0

@@ -24,6 +24,9 @@ from quarry.sources.text import read_lines
 WORD_COUNT_FILES = 2
 # Number of files written by the two sort jobs.
 SORT_FILES = 30
+# Reports with one row per year, quality code, department or city are small
+# by construction (bounded by those catalogues, not by the data), so they are
+# written as one sorted file: no range-sampling pass for a few hundred rows.
 
 
 def load_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,9 +61,9 @@ def ncdc_max_temperature_job(spark: SparkSession, src: str, dst: str, threshold:
     try:
         yearly = summary.filter(F.col("max_valid").isNotNull()).groupBy("year").agg(
             F.max("max_valid").alias("max_temperature"))
-        sinks.write_tsv(yearly, outs["yearly_max"], sort_by=["year"])
+        sinks.write_tsv(yearly, outs["yearly_max"], num_files=1, sort_by=["year"])
         counts = summary.groupBy("quality").agg(F.sum("n").alias("n"))
-        sinks.write_tsv(counts, outs["quality_counts"], sort_by=["quality"])
+        sinks.write_tsv(counts, outs["quality_counts"], num_files=1, sort_by=["quality"])
         n_suspect = summary.agg(F.coalesce(F.sum("n_suspect"), F.lit(0)).cast("bigint").alias("n"))
         sinks.write_tsv(n_suspect, outs["suspect_count"], num_files=1)
     finally:
@@ -78,7 +81,7 @@ def ncdc_top2_by_year_job(spark: SparkSession, src: str, dst: str, k: int = 2) -
     """
     sinks.guard_output(dst, src)
     top = weather.top_temperatures_by_year(weather.parse_readings(load_lines(spark, src)), k)
-    sinks.write_tsv(top, dst, sort_by=["year", ("temperature", False)])
+    sinks.write_tsv(top, dst, num_files=1, sort_by=["year", ("temperature", False)])
     return dst
 
 
@@ -88,7 +91,7 @@ def ncdc_top2_with_labels_job(spark: SparkSession, src: str, dict_src: str, dst:
     readings = weather.parse_readings(load_lines(spark, src))
     labels = weather.parse_quality_dict(spark.read.parquet(dict_src))
     top = weather.top_temperatures_with_labels(readings, labels, k)
-    sinks.write_tsv(top, dst, sort_by=["year", ("temperature", False), "quality"])
+    sinks.write_tsv(top, dst, num_files=1, sort_by=["year", ("temperature", False), "quality"])
     return dst
 
 
@@ -273,7 +276,7 @@ def dept_total_salary_job(spark: SparkSession, emp_src: str, dept_src: str, dst:
     emp_lines, accepted, depts = _payroll_inputs(spark, emp_src, dept_src)
     rep = payroll.dept_total_salary(accepted, depts)
     outs = {"report": _out(dst, "report"), "quarantine": _out(dst, "quarantine")}
-    sinks.write_tsv(rep, outs["report"], cols=[_dept_label(rep), "total_salary"], sort_by=["dept_id"])
+    sinks.write_tsv(rep, outs["report"], cols=[_dept_label(rep), "total_salary"], num_files=1, sort_by=["dept_id"])
     _write_payroll_quarantine(emp_lines, accepted, depts, outs["quarantine"])
     return outs
 
@@ -284,7 +287,8 @@ def dept_headcount_avg_salary_job(spark: SparkSession, emp_src: str, dept_src: s
     emp_lines, accepted, depts = _payroll_inputs(spark, emp_src, dept_src)
     rep = payroll.dept_headcount_avg_salary(accepted, depts)
     outs = {"report": _out(dst, "report"), "quarantine": _out(dst, "quarantine")}
-    sinks.write_tsv(rep, outs["report"], cols=[_dept_label(rep), "headcount", "avg_salary"], sort_by=["dept_id"])
+    sinks.write_tsv(rep, outs["report"], cols=[_dept_label(rep), "headcount", "avg_salary"], num_files=1,
+                    sort_by=["dept_id"])
     _write_payroll_quarantine(emp_lines, accepted, depts, outs["quarantine"])
     return outs
 
@@ -297,7 +301,7 @@ def dept_earliest_hire_job(spark: SparkSession, emp_src: str, dept_src: str, dst
     outs = {"report": _out(dst, "report"), "quarantine": _out(dst, "quarantine")}
     sinks.write_tsv(
         rep, outs["report"],
-        cols=[_dept_label(rep), F.date_format("earliest_hire", "yyyy-MM-dd")], sort_by=["dept_id"],
+        cols=[_dept_label(rep), F.date_format("earliest_hire", "yyyy-MM-dd")], num_files=1, sort_by=["dept_id"],
     )
     _write_payroll_quarantine(emp_lines, accepted, depts, outs["quarantine"], hire_dates=True)
     return outs
@@ -309,7 +313,7 @@ def city_total_salary_job(spark: SparkSession, emp_src: str, dept_src: str, dst:
     emp_lines, accepted, depts = _payroll_inputs(spark, emp_src, dept_src)
     rep = payroll.city_total_salary(accepted, depts)
     outs = {"report": _out(dst, "report"), "quarantine": _out(dst, "quarantine")}
-    sinks.write_tsv(rep, outs["report"], sort_by=["city"])
+    sinks.write_tsv(rep, outs["report"], num_files=1, sort_by=["city"])
     _write_payroll_quarantine(emp_lines, accepted, depts, outs["quarantine"])
     return outs
 

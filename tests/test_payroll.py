@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import hire_date
 from quarry.operators import hierarchy, payroll
 
+# A made-up sample company: four departments and twelve employees.
 DEPTS = ["10,ACCOUNTING,NEW YORK", "20,RESEARCH,DALLAS", "30,SALES,CHICAGO", "40,OPERATIONS,BOSTON"]
 EMPS = [
     "7369,SMITH,CLERK,7902,17-12月-80,800,,20",

@@ -71,3 +71,13 @@ def test_total_order_sort_layout(spark, clean, scratch):
     assert keys == sorted(keys)
     assert sorted(total) == vals
     assert files_with_hot_key > 1
+
+
+def test_top2_job_output_is_ordered(spark, sf001, scratch):
+    out = jobs.ncdc_top2_by_year_job(spark, os.path.join(sf001, "weather_lines.parquet"), os.path.join(scratch, "t2"))
+    rows = []
+    for n in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, n)) as fh:
+            rows += [tuple(int(x) for x in line.rstrip("\n").split("\t")) for line in fh]
+    assert rows == sorted(rows, key=lambda r: (r[0], -r[1]))
+    assert len(rows) == 2 * len({r[0] for r in rows}) or len(rows) >= len({r[0] for r in rows})

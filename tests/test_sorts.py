@@ -80,4 +80,6 @@ def test_top2_job_output_is_ordered(spark, sf001, scratch):
         with open(os.path.join(out, n)) as fh:
             rows += [tuple(int(x) for x in line.rstrip("\n").split("\t")) for line in fh]
     assert rows == sorted(rows, key=lambda r: (r[0], -r[1]))
-    assert len(rows) == 2 * len({r[0] for r in rows}) or len(rows) >= len({r[0] for r in rows})
+    from collections import Counter
+
+    assert set(Counter(r[0] for r in rows).values()) <= {1, 2}

@@ -21,7 +21,9 @@ def test_dictionary_lookup_is_broadcast(spark, sf001):
 
 
 def test_department_lookup_is_broadcast(spark, sf001):
-    assert "BroadcastHashJoin" in final_plan(q.employees_with_departments(spark, sf001))
+    accepted = payroll.accepted_employee_lines(read_table(spark, sf001, "emp_lines"))
+    depts = payroll.parse_departments(read_table(spark, sf001, "dept_lines"))
+    assert "BroadcastHashJoin" in final_plan(payroll.employees_with_departments(accepted, depts))
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):

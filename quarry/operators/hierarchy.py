@@ -7,6 +7,10 @@ depth of the hierarchy, not on the number of employees:
   distance every unresolved employee's pointer has travelled, so a hierarchy
   of depth D resolves in about log2(D) rounds.  Employees on or leading into
   a cycle, or to an unknown manager, end up ``broken``.
+* Joins on a manager id probe a lookup side with one row per id, so the top
+  manager's hot id is split by AQE's skew-join handling without changing the
+  answer; :func:`relational.skew_split_join` does the same explicitly for the
+  single-pass joins elsewhere.
 * :func:`manager_subtree_salary` aggregates bottom-up, one depth level per
   round: each level's totals are pre-aggregated per manager before moving up.
 
@@ -68,6 +72,8 @@ def management_chain_depth(current: DataFrame, max_rounds: int = 64) -> DataFram
         hop = open_rows.select(
             F.col("emp_id").alias("_t"), F.col("anc").alias("_anc2"), F.col("dist").alias("_dist2")
         )
+        # A top manager is a hot pointer target; the lookup side holds one row
+        # per id, so AQE's skew-join split of the pointer side is exact.
         step = open_rows.join(done, F.col("anc") == F.col("_t"), "left").drop("_t").join(
             hop, F.col("anc") == F.col("_t"), "left"
         ).drop("_t")

@@ -222,16 +222,20 @@ def city_total_salary(accepted: DataFrame, depts: DataFrame) -> DataFrame:
 def paid_more_than_manager(accepted: DataFrame) -> DataFrame:
     """Employees paid strictly more than their direct manager (every matching pair).
 
-    A shuffle join on ``manager_id = emp_id``; a manager with very many reports
-    is a skewed key on one side only, which AQE's skew-join handling splits.
+    A join on ``manager_id = emp_id``.  A manager with very many reports is a
+    hot key on the employee side only; :func:`relational.skew_split_join`
+    joins those rows against a broadcast of just the hot managers' lines.
     """
-    e = accepted.select("emp_id", "manager_id", "name", "salary").alias("e")
-    m = accepted.filter(F.col("emp_id").isNotNull()).select("emp_id", "salary").alias("m")
-    return e.join(
-        m,
-        (F.col("e.manager_id") == F.col("m.emp_id")) & (F.col("e.salary") > F.col("m.salary")),
-        "inner",
-    ).select(F.col("e.name").alias("name"), F.col("e.salary").cast("double").alias("salary"))
+    e = accepted.select(
+        F.col("manager_id").alias("e_manager_id"), F.col("name").alias("e_name"), F.col("salary").alias("e_salary")
+    )
+    m = accepted.filter(F.col("emp_id").isNotNull()).select(
+        F.col("emp_id").alias("m_emp_id"), F.col("salary").alias("m_salary")
+    )
+    joined = relational.skew_split_join(
+        e, m, "e_manager_id", "m_emp_id", "inner", condition=F.col("e_salary") > F.col("m_salary")
+    )
+    return joined.select(F.col("e_name").alias("name"), F.col("e_salary").cast("double").alias("salary"))
 
 
 def employee_line_defects(emp_lines: DataFrame, depts: DataFrame) -> DataFrame:
@@ -248,9 +252,9 @@ def employee_line_defects(emp_lines: DataFrame, depts: DataFrame) -> DataFrame:
     known_depts = depts.select(F.col("dept_id").alias("_did"), F.lit(True).alias("_known_dept"))
     n_depts = known_depts.count()
     dept_side = F.broadcast(known_depts) if n_depts <= relational.MAX_BROADCAST_ROWS else known_depts
-    joined = (
-        split.join(dept_side, F.col("dept_id") == F.col("_did"), "left")
-        .join(accepted_ids, F.col("manager_id") == F.col("_mid"), "left")
+    joined = relational.skew_split_join(
+        split.join(dept_side, F.col("dept_id") == F.col("_did"), "left"),
+        accepted_ids, "manager_id", "_mid", "left", right_unique=True,
     )
     reason = (
         F.when(F.col("value") == "", F.lit("blank"))

@@ -30,6 +30,61 @@ def lookup_join(
     return left.join(side, on, how)
 
 
+# A key holding at least this share of a join's rows is handled as hot.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Candidate values of ``key`` that hold at least ``share`` of the rows of ``df``.
+
+    One pass of Spark's frequent-items sketch: every value above ``share`` is
+    returned, together with possibly a few below it, and never more than
+    about ``1 / share`` values - so the list brought to the driver is bounded
+    whatever the data size.
+    """
+    row = df.select(key).stat.freqItems([key], support=share).first()
+    return [v for v in (row[0] if row else []) if v is not None]
+
+
+def skew_split_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "inner",
+    condition: Column | None = None,
+    share: float = HOT_KEY_SHARE,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    right_unique: bool = False,
+    hot: list | None = None,
+) -> DataFrame:
+    """Equi-join that splits off the keys holding a large share of ``left``.
+
+    Rows of ``left`` whose key is hot are joined against a broadcast of only
+    the ``right`` rows with those keys (checked against ``max_broadcast_rows``
+    unless ``right_unique`` says ``right`` has one row per key, which bounds
+    it by the number of hot keys);
+    all other rows take an ordinary shuffle join.  No task receives a hot key's
+    rows in one piece, with or without adaptive skew handling, and the answer
+    equals the plain join.  ``how`` is ``inner`` or ``left``.  ``hot`` passes
+    keys already found by :func:`hot_keys`, to share one detection pass
+    between joins on the same key.
+    """
+    on = F.col(left_key) == F.col(right_key)
+    if condition is not None:
+        on = on & condition
+    hot = hot if hot is not None else hot_keys(left, left_key, share)
+    if not hot:
+        return left.join(right, on, how)
+    right_hot = right.filter(F.col(right_key).isin(hot))
+    if not right_unique and right_hot.count() > max_broadcast_rows:
+        return left.join(right, on, how)
+    is_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    hot_part = left.filter(is_hot).join(F.broadcast(right_hot), on, how)
+    cold_part = left.filter(~is_hot).join(right.filter(~F.col(right_key).isin(hot)), on, how)
+    return hot_part.unionByName(cold_part)
+
+
 def latest_per_key(
     df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]
 ) -> DataFrame:

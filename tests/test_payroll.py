@@ -231,3 +231,19 @@ def test_positions_split_a_hot_group_exactly(spark):
     med = {r.g: r.m for r in relational.exact_median(df, ["g"], "v", "n", "m").collect()}
     hot = sorted(v for gg, v in rows if gg == "hot")
     assert med["hot"] == (hot[9999] + hot[10000]) / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_split_join_equals_the_plain_join(spark, how):
+    from quarry.operators import relational
+
+    # Made-up rows: key "hot" holds most of the left side; some keys have no match.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(50)] + [(None, 7)],
+        "lk string, lv int")
+    right = spark.createDataFrame([("hot", 100)] + [(f"k{i}", i * 2) for i in range(0, 50, 2)], "rk string, rv int")
+    cond = F.col("lv") > F.col("rv")
+    got = relational.skew_split_join(left, right, "lk", "rk", how, condition=cond)
+    want = left.join(right, (F.col("lk") == F.col("rk")) & cond, how)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert relational.hot_keys(left, "lk") != []

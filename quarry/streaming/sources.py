@@ -33,9 +33,22 @@ def land_in_arrival_order(lines: DataFrame, folder: str, n_files: int, order_col
     """Replay a stored table as ``n_files`` Parquet files in arrival order.
 
     Range partitioning on ``order_col`` makes file *i* hold earlier arrivals
-    than file *i + 1*; a stream reading the folder one file per trigger then
-    sees the table in roughly the order it arrived.
+    than file *i + 1*.  The file source takes new files oldest first by
+    modification time, so the files' times are then set in name order: a
+    stream reading the folder one file per trigger sees the table in the
+    order it arrived, the same way on every run.
     """
     (lines.repartitionByRange(n_files, order_col)
      .sortWithinPartitions(order_col)
      .write.mode("overwrite").parquet(folder))
+    spark = lines.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
+    base = 1_000_000_000_000
+    for i, path in enumerate(parts):
+        fs.setTimes(path, base + i * 1000, -1)

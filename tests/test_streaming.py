@@ -134,3 +134,11 @@ def test_hourly_max_closes_windows_by_watermark(spark, scratch):
                       out, ckpt)
     got = {(r.window_start.hour, r.max_temperature) for r in spark.read.parquet(out).collect()}
     assert (10, 30) in got and all(t != 99 for _, t in got)
+
+
+def test_replayed_hourly_max_is_repeatable(spark, sf001):
+    from quarry.plans import queries as q
+
+    first = rows(q.stream_station_hourly_max(spark, sf001), "station", "window_start", "max_temperature", "n")
+    again = rows(q.stream_station_hourly_max(spark, sf001), "station", "window_start", "max_temperature", "n")
+    assert first == again and len(first) > 0

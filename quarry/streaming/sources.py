@@ -50,5 +50,9 @@ def land_in_arrival_order(lines: DataFrame, folder: str, n_files: int, order_col
         key=lambda p: p.getName(),
     )
     base = 1_000_000_000_000
-    for i, path in enumerate(parts):
-        fs.setTimes(path, base + i * 1000, -1)
+    try:
+        for i, path in enumerate(parts):
+            fs.setTimes(path, base + i * 1000, -1)
+    except Exception:
+        # Stores without settable times (some object stores) keep write order.
+        return

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators import weather
 from tests.lines import WEATHER_SCHEMA, ncdc_line, weather_rows
@@ -201,7 +200,6 @@ def test_columns_pruned_at_scan(spark, sf001):
     lines = read_table(spark, sf001, "weather_lines")
     plan = weather.max_temperature_by_year(weather.parse_readings(lines))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
-    assert F is not None
 
 
 def test_short_layout(spark):

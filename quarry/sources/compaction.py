@@ -55,8 +55,10 @@ def consolidated_text(files: DataFrame, num_files: int = 1) -> DataFrame:
 
     Decoding runs in parallel before the shuffle; each file travels as a
     single row, so its lines cannot be interleaved with another file's.
+    Placement hashes the path: deterministic under task retries without the
+    row sort a round-robin repartition would need.
     """
-    return decode_files(files).select("path", "text").repartition(num_files)
+    return decode_files(files).select("path", "text").repartition(num_files, "path")
 
 
 def compact_text_files(files: DataFrame, dst: str, num_files: int = 1) -> None:

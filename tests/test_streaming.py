@@ -128,7 +128,11 @@ def test_hourly_max_closes_windows_by_watermark(spark, scratch):
     arrivals = [batch(0, "01011010", 10), batch(1, "01011050", 30), batch(2, "01011500", 5),
                 batch(3, "01011020", 99), batch(4, "01012300", 1)]  # the fourth arrives too late
     for i, b in enumerate(arrivals):
-        spark.createDataFrame(b, WEATHER_SCHEMA).write.parquet(os.path.join(landing, f"arrival-{i}"))
+        folder = os.path.join(landing, f"arrival-{i}")
+        spark.createDataFrame(b, WEATHER_SCHEMA).coalesce(1).write.parquet(folder)
+        # The file source takes files oldest first: give each arrival its own time.
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (1_000_000 + i * 10, 1_000_000 + i * 10))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     runner.run_append(stream_weather.station_hourly_max(stream_of(spark, landing, WEATHER_SCHEMA), "2 hours"),
                       out, ckpt)

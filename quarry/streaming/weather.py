@@ -57,7 +57,8 @@ def station_hourly_max(stream: DataFrame, lateness: str = "6 hours") -> DataFram
     """Hourly maximum valid temperature per station in observation time.
 
     Windows close once the watermark (latest observation time seen minus
-    ``lateness``) passes their end; rows for closed windows are dropped.
+    ``lateness``) passes their end, and are emitted then; rows for a window
+    that an earlier micro-batch already closed are dropped.
     """
     obs = weather.observation_rows(stream).filter(F.col("valid"))
     return (

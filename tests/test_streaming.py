@@ -125,8 +125,10 @@ def test_hourly_max_closes_windows_by_watermark(spark, scratch):
                  ncdc_line("1990", f"+{temp:04d}", "1", when=when))]
 
     landing = os.path.join(scratch, "h")
+    # Late rows are judged against the previous batch's watermark, so the late
+    # reading (10:20, value 99) arrives one batch after its window closed.
     arrivals = [batch(0, "01011010", 10), batch(1, "01011050", 30), batch(2, "01011500", 5),
-                batch(3, "01011020", 99), batch(4, "01012300", 1)]  # the fourth arrives too late
+                batch(3, "01011600", 7), batch(4, "01011020", 99), batch(5, "01012300", 1)]
     for i, b in enumerate(arrivals):
         folder = os.path.join(landing, f"arrival-{i}")
         spark.createDataFrame(b, WEATHER_SCHEMA).coalesce(1).write.parquet(folder)

@@ -159,7 +159,8 @@ def weather_lines_ingest(spark, data_dir):
 
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
-    return spark.read.option("lineSep", "\n").text(out).select(F.col("folder").cast("string").alias("folder"), F.col("value").alias("line"))
+    back = spark.read.option("lineSep", "\n").text(out)
+    return back.select(F.col("folder").cast("string").alias("folder"), F.col("value").alias("line"))
 
 
 # --------------------------------------------------------------------------

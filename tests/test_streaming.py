@@ -148,3 +148,16 @@ def test_replayed_hourly_max_is_repeatable(spark, sf001):
     first = rows(q.stream_station_hourly_max(spark, sf001), "station", "window_start", "max_temperature", "n")
     again = rows(q.stream_station_hourly_max(spark, sf001), "station", "window_start", "max_temperature", "n")
     assert first == again and len(first) > 0
+
+
+def test_dedup_stream_with_watermark(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "weather_lines")
+    landing = os.path.join(scratch, "dw")
+    lines.write.parquet(os.path.join(landing, "arrival-0"))
+    lines.limit(100).write.parquet(os.path.join(landing, "arrival-1"))  # copies delivered again
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    runner.run_append(stream_weather.dedup_lines(stream_of(spark, landing, sources.WEATHER_SCHEMA), "3650 days"),
+                      out, ckpt)
+    got = spark.read.parquet(out)
+    assert got.select("file_path", "byte_offset").distinct().count() == got.count()
+    assert got.count() == weather.dedup_weather_lines(lines).count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import relational
 from quarry.operators.weather import ingest_observations, valid_observations
+from quarry.session import checkpoint_root
 
 MONTHS = list(range(1, 13))
 
@@ -45,7 +46,10 @@ def station_climate_clusters(lines: DataFrame, k: int = 6, seed: int = 7) -> Dat
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    prof = station_monthly_profiles(lines)
+    # One row per station: checkpointed so the count, k-means and the final
+    # assignment read it without aggregating the observations again.
+    checkpoint_root(lines.sparkSession)
+    prof = station_monthly_profiles(lines).checkpoint(eager=True)
     cols = [f"m{m:02d}" for m in MONTHS]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(prof)
     n_stations = vec.count()
@@ -68,18 +72,22 @@ def fit_gap_fill_model(valid: DataFrame) -> dict[str, DataFrame]:
     """Additive model: station mean + station-by-month offset + hour-of-day offset.
 
     Returns the three effect tables plus the global mean; each is a grouped
-    mean of residuals, so fitting is three aggregation passes.
+    mean of residuals, so fitting is three aggregation passes.  The tables
+    are small (stations, stations by month, hours) and are checkpointed once
+    under ``spark.checkpoint.dir``, so the size check before each broadcast
+    and the join that follows do not aggregate the observations twice.
     """
-    global_mean = valid.agg(F.avg("temperature").alias("g_mean"))
-    station = valid.groupBy("station").agg(F.avg("temperature").alias("s_mean"))
+    checkpoint_root(valid.sparkSession)
+    global_mean = valid.agg(F.avg("temperature").alias("g_mean")).checkpoint(eager=True)
+    station = valid.groupBy("station").agg(F.avg("temperature").alias("s_mean")).checkpoint(eager=True)
     with_s = relational.lookup_join(valid, station, ["station"], how="inner")
     season = with_s.groupBy("station", "month").agg(
         F.avg(F.col("temperature") - F.col("s_mean")).alias("m_off")
-    )
+    ).checkpoint(eager=True)
     with_m = relational.lookup_join(with_s, season, ["station", "month"], how="inner")
     hour = with_m.groupBy("hour").agg(
         F.avg(F.col("temperature") - F.col("s_mean") - F.col("m_off")).alias("h_off")
-    )
+    ).checkpoint(eager=True)
     return {"global": global_mean, "station": station, "season": season, "hour": hour}
 
 

@@ -66,7 +66,9 @@ def skew_split_join(
     it by the number of hot keys);
     all other rows take an ordinary shuffle join.  No task receives a hot key's
     rows in one piece, with or without adaptive skew handling, and the answer
-    equals the plain join.  ``how`` is ``inner`` or ``left``.  ``hot`` passes
+    equals the plain join.  Finding the hot keys costs one extra pass over
+    ``left``; with adaptive skew-join handling on, a plain join is the cheaper
+    choice.  ``how`` is ``inner`` or ``left``.  ``hot`` passes
     keys already found by :func:`hot_keys`, to share one detection pass
     between joins on the same key.
     """

@@ -83,3 +83,49 @@ def test_top2_job_output_is_ordered(spark, sf001, scratch):
     from collections import Counter
 
     assert set(Counter(r[0] for r in rows).values()) <= {1, 2}
+
+
+def test_compaction_keeps_source_files_contiguous(spark, scratch):
+    import datetime as dt
+    import gzip
+
+    # Made-up lines: three year folders, several files each, one repeated delivery.
+    rows = []
+    for y in ("1990", "1991", "1992"):
+        for f in range(5):
+            for off in range(20):
+                rows.append((f"ncdc/{y}/s{f}.gz", off * 100, dt.datetime(2000, 1, 1), f"{y}|{f}|{off:03d}"))
+    rows.append(rows[7])
+    src = os.path.join(scratch, "lines.parquet")
+    spark.createDataFrame(rows, "file_path string, byte_offset bigint, ingest_ts timestamp, value string").write.parquet(src)
+    out = jobs.compact_weather_files_job(spark, src, os.path.join(scratch, "compact"), files_per_folder=2)
+    seen = []
+    for folder in sorted(os.listdir(out)):
+        if not folder.startswith("folder="):
+            continue
+        parts = [p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-")]
+        assert 1 <= len(parts) <= 2
+        for p in parts:
+            with gzip.open(os.path.join(out, folder, p), "rt") as fh:
+                lines = fh.read().split("\n")[:-1]
+            keys = [tuple(line.split("|")) for line in lines]
+            files = [k[:2] for k in keys]
+            # each source file forms one block, and offsets ascend inside it
+            blocks = [f for i, f in enumerate(files) if i == 0 or files[i - 1] != f]
+            assert len(blocks) == len(set(blocks))
+            for f in set(files):
+                offs = [k[2] for k in keys if k[:2] == f]
+                assert offs == sorted(offs)
+            seen += lines
+    assert sorted(seen) == sorted(r[3] for r in rows)
+
+
+def test_ingest_rerun_gives_the_same_tables(spark, sf001, scratch):
+    src = os.path.join(sf001, "weather_lines.parquet")
+    dst = os.path.join(scratch, "ingest")
+    first = jobs.weather_lines_ingest_job(spark, src, dst)
+    a = sorted(map(tuple, spark.read.parquet(first["observations"]).collect()))
+    qa = spark.read.parquet(first["quarantine"]).count()
+    again = jobs.weather_lines_ingest_job(spark, src, dst)
+    assert sorted(map(tuple, spark.read.parquet(again["observations"]).collect())) == a
+    assert spark.read.parquet(again["quarantine"]).count() == qa

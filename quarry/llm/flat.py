@@ -25,7 +25,7 @@ _b = np.arange(256)
 ALNUM = (_b >= 0x80) | ((_b >= 0x30) & (_b < 0x3A)) | ((_b >= 0x61) & (_b < 0x7B)) | ((_b >= 0x41) & (_b < 0x5B))
 
 
-def blocks(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows of about ``limit`` bytes.
 
     A longer text is a run of its own.  A null text is an empty one.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import flat
 from quarry.llm.cuckoo import CuckooFilter
+from quarry.llm.skew import join_counted
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -107,9 +108,9 @@ def delete_references(held: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 def repeated_lines(held: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Keys with at least ``min_docs`` references, how many, and the largest doc_id, which keeps the line."""
-    counts = held.groupBy("key", "check").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("holder"))
-    return counts.filter(F.col("n_docs") >= min_docs)
+    """Keys with at least ``min_docs`` references, their number n, and the largest doc_id, which keeps the line."""
+    counts = held.groupBy("key", "check").agg(F.count("*").alias("n"), F.max("doc_id").alias("holder"))
+    return counts.filter(F.col("n") >= min_docs)
 
 
 def _hashes(table: pa.Table) -> np.ndarray:
@@ -172,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     repeated = repeated_lines(references(docs, min_chars), min_docs).checkpoint()
     suspects = references(docs, min_chars, _small_filters(repeated))
     drops = (
-        suspects.join(repeated, ["key", "check"])
+        join_counted(suspects, repeated, ["key", "check"], "row")
         .filter(~F.col("doc_id").eqNullSafe(F.col("holder")))
         .select("row", "key", "check").distinct()
         .groupBy("row").agg(F.collect_list("key").alias("keys"), F.collect_list("check").alias("checks"))

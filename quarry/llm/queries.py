@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, lines, mixing, shards, tokens
+from quarry.llm import contamination, exact, lines, mixing, shards, similar, substrings, tokens
 from quarry.sources.tables import read_table
 
 SHARD_NAMES = [f"shard-{i:03d}" for i in range(64)]
@@ -26,6 +26,28 @@ def mix_levels() -> list:
     return [domain, F.col("lang"), F.col("source")]
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = contamination.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        F.col("longest").alias("longest_match"), "longest_item", "longest_at",
+    )
+
+
+def similar_document_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many documents resemble it."""
+    return similar.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur twice."""
+    out = substrings.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that three or more documents share, kept only in the largest doc_id."""
     out = lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, exact, lines, mixing, shards, similar, substrings, tokens
+from quarry.llm import contamination, exact, identifiers, lines, mixing, shards, similar, substrings, tokens, toxicity
 from quarry.sources.tables import read_table
 
 SHARD_NAMES = [f"shard-{i:03d}" for i in range(64)]
@@ -54,6 +54,16 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
+    model = toxicity.learn(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "passages")
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     return shards.place(read_table(spark, data_dir, "documents"), SHARD_NAMES).select("doc_id", "lang", "source", "shard")
@@ -65,6 +75,16 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.token_counts(read_table(spark, data_dir, "documents"), model)
 
 
+def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document, and strings used like them."""
+    found = identifiers.find_identifiers(read_table(spark, data_dir, "documents"))
+    seeds = F.filter("spans", lambda x: x.seed)
+    kinds = F.transform(seeds, lambda x: x.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in identifiers.KINDS]
+    return found.select("doc_id", *counts, F.sha2(identifiers.spans_text(seeds), 256).alias("base_sha256"),
+                        identifiers.spans_text(F.col("spans")).alias("spans"))
+
+
 def weighted_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that make up the target mixture, rare languages repeated for up to three epochs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")

@@ -5,7 +5,7 @@ whose part was repeated at one length are looked at again at the next.  At the
 short lengths a window is stood for by the part with the smallest hash: equal
 windows hold the same such part at the same place, so no repeated window is
 lost, and neighbouring windows mostly share theirs, which leaves about one part
-in fourteen words to compare.
+in ten words to compare.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from quarry.llm import flat
 from quarry.llm.skew import join_counted
 
 WINDOW = 35
-_SHORTEST = 9
+_SHORTEST = 18
 
 
 def lengths(window: int) -> list[int]:
@@ -101,13 +101,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeat each other's windows.  Columns beyond doc_id and text are not read.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    *shorter, last = lengths(window)
     state, before = texts, None
-    for length in lengths(window):
+    for length in shorter:  # the few repeated parts are stored, so a later length doesn't search for them again
         parts = _candidates(state, window, length, before)
-        repeated = parts.groupBy("hash").agg(F.sum("times").alias("n")).filter("n > 1")
+        repeated = parts.groupBy("hash").agg(F.sum("times").alias("n")).filter("n > 1").checkpoint()
         found = join_counted(parts.select("hash", "row"), repeated, ["hash"], "row")
-        found = found.groupBy("row").agg(F.collect_set("hash").alias("repeated"))
-        state, before = texts.join(found, "row", "left"), length
+        found = found.groupBy("row").agg(F.collect_list("hash").alias("repeated")).checkpoint()
+        state, before = texts.join(found, "row"), length
+    # Whole windows of copied texts are many: both joins with the texts share one shuffle of them, and the adaptive
+    # skew join splits windows that very many texts hold.
+    parts = _candidates(state, window, last, before)
+    repeated = parts.groupBy("hash").agg(F.sum("times").alias("n")).filter("n > 1").select("hash")
+    found = parts.select("hash", "row").join(repeated, "hash").groupBy("row").agg(F.collect_list("hash").alias("repeated"))
+    state = texts.join(found, "row", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

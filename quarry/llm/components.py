@@ -35,7 +35,8 @@ def components(edges: DataFrame) -> DataFrame:
     now = edges.filter("a != b").select("a", "b").distinct().checkpoint()
     state = None
     while True:
-        now = _star(_star(now, larger=True), larger=False).checkpoint()
+        now = _star(now, larger=True).checkpoint()
+        now = _star(now, larger=False).checkpoint()
         new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if new == state:
             break

@@ -67,7 +67,7 @@ def _answer(sent: pa.Table) -> pa.Table:
     every = np.sort(np.concatenate(codes))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
     marks = [np.isin(x, twice) for x in codes]
-    told = [i for i, x in enumerate(marks) if x.any()]
+    told = np.flatnonzero([x.any() for x in marks])
     return pa.table({
         "sender": sent.column("sender").take(told), "owner": sent.column("owner").take(told),
         "marks": pa.array([np.packbits(marks[i]).tobytes() for i in told], pa.binary()),

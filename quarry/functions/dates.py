@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Marker written after the month number in the payroll files.
 MONTH_MARKER = "月"
 DEFAULT_CENTURY_START = 1950
-_SHAPE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2}|[0-9]{4})$"
+_SHAPE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2}|[0-9]{4})\z"
 
 
 def hire_date(raw: Column | str, century_start: int = DEFAULT_CENTURY_START) -> Column:

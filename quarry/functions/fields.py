@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A money amount: optional sign, digits, and at most two decimals.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 
 

@@ -30,7 +30,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def management_chain_depth(current: DataFrame, max_rounds: int = 64) -> DataFrame:
+def management_chain_depth(current: DataFrame) -> DataFrame:
     """Per employee: ``depth`` below the top, ``top_emp_id`` reached, and ``broken``.
 
     A NULL ``manager_id`` marks a top (depth 0).  A chain that reaches an
@@ -39,7 +39,7 @@ def management_chain_depth(current: DataFrame, max_rounds: int = 64) -> DataFram
     checkpoint_root(current.sparkSession)
     emp = current.select("emp_id", "manager_id")
     ids = emp.select(F.col("emp_id").alias("_id"), F.lit(True).alias("_exists"))
-    first = emp.join(ids, F.col("manager_id") == F.col("_id"), "left")
+    first = _cut(emp.join(ids, F.col("manager_id") == F.col("_id"), "left"))
 
     # Resolved rows: (emp_id, depth, top_emp_id, broken).
     tops = first.filter(F.col("manager_id").isNull()).select(
@@ -61,9 +61,7 @@ def management_chain_depth(current: DataFrame, max_rounds: int = 64) -> DataFram
         ).select("emp_id", F.col("manager_id").alias("anc"), F.lit(1).alias("dist"))
     )
     parts = [resolved]
-    for _ in range(max_rounds):
-        if open_rows.isEmpty():
-            break
+    while not open_rows.isEmpty():
         # Look up each pointer's target among all resolved rows and the open rows.
         done = parts_union(parts).select(
             F.col("emp_id").alias("_t"), F.col("depth").alias("_d"),

@@ -199,7 +199,7 @@ def dept_headcount_avg_salary(accepted: DataFrame, depts: DataFrame) -> DataFram
         .groupBy(*DEPT_FIELDS)
         .agg(F.count(F.lit(1)).alias("headcount"), F.sum("salary").alias("_s"))
         .select(*DEPT_FIELDS, "headcount",
-                (F.col("_s") / F.col("headcount")).cast("double").alias("avg_salary"))
+                (F.col("_s").cast("double") / F.col("headcount")).alias("avg_salary"))
     )
 
 
@@ -363,7 +363,7 @@ def job_salary_stats(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-        (F.sum("salary") / F.count(F.lit(1))).cast("double").alias("avg_salary"),
+        (F.sum("salary").cast("double") / F.count(F.lit(1))).alias("avg_salary"),
     )
 
 

@@ -51,10 +51,13 @@ def word_document_frequency(lines: DataFrame, text_col: str = "value") -> DataFr
 
 
 def case_folded_word_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Word count after mapping each token to lower case, character by character."""
+    """Word count after mapping each token to lower case, character by character.
+
+    A capital sigma always becomes ``σ``; lower-casing whole words would write ``ς`` at their end.
+    """
     return (
         words(lines, text_col)
-        .groupBy(F.lower("word").alias("word"))
+        .groupBy(F.lower(F.translate("word", "Σ", "σ")).alias("word"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

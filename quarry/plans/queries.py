@@ -131,7 +131,8 @@ def ncdc_top2_with_labels_job(spark, data_dir):
         spark, _path(data_dir, "weather_lines"), _path(data_dir, "quality_dict"), fresh_dir(spark, "top2lab")
     )
     return sinks.read_tsv(
-        spark, out, ["year", "temperature", "quality", "quality_label"], ["int", "int", "string", "string"]
+        spark, out, ["year", "temperature", "quality", "quality_label"], ["int", "int", "string", "string"],
+        nullable=("quality_label",),
     )
 
 
@@ -159,8 +160,8 @@ def weather_lines_ingest(spark, data_dir):
 
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
-    back = spark.read.option("lineSep", "\n").text(out)
-    return back.select(F.col("folder").cast("string").alias("folder"), F.col("value").alias("line"))
+    back = spark.read.schema("value string, folder string").option("lineSep", "\n").text(out)
+    return back.select("folder", F.col("value").alias("line"))
 
 
 # --------------------------------------------------------------------------
@@ -391,11 +392,11 @@ def paid_more_than_manager_job(spark, data_dir):
 
 def employee_upsert(spark, data_dir):
     """Current employees kept by merging arriving employee files into a stored table."""
-    folder = data_dir.rstrip("/")
-    stream = sources.read_stream(spark, folder, sources.EMPLOYEE_SCHEMA, glob="emp_lines.parquet")
+    stream = sources.read_stream(spark, _path(data_dir, "emp_lines"), sources.EMPLOYEE_SCHEMA)
     work = fresh_dir(spark, "empupsert")
     incremental.run_employee_upsert(stream, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
-    return tables.read_current(spark, f"{work}/table").select(*payroll.CURRENT_COLUMNS)
+    stored = tables.read_current(spark, f"{work}/table")
+    return _current(spark, data_dir) if stored is None else stored.select(*payroll.CURRENT_COLUMNS)
 
 
 def dept_total_compensation(spark, data_dir):
@@ -456,13 +457,19 @@ def employee_line_defects(spark, data_dir):
 
 
 def _weather_stream(spark, data_dir):
-    return sources.read_stream(spark, data_dir.rstrip("/"), sources.WEATHER_SCHEMA, glob="weather_lines.parquet")
+    return sources.read_stream(spark, _path(data_dir, "weather_lines"), sources.WEATHER_SCHEMA)
+
+
+def _stored(spark, table: str, like: DataFrame) -> DataFrame:
+    """The stored result, or an empty one with the columns of ``like`` when nothing has arrived."""
+    stored = tables.read_current(spark, table)
+    return spark.createDataFrame([], like.schema) if stored is None else stored
 
 
 def _run_complete(spark, result: DataFrame, label: str) -> DataFrame:
     work = fresh_dir(spark, label)
     runner.run_to_table(result, f"{work}/table", f"{work}/checkpoint")
-    return tables.read_current(spark, f"{work}/table")
+    return _stored(spark, f"{work}/table", result)
 
 
 def stream_yearly_max_temperature(spark, data_dir):
@@ -478,7 +485,7 @@ def stream_late_arrival_counts(spark, data_dir):
 
 
 def stream_word_count(spark, data_dir):
-    stream = sources.read_stream(spark, data_dir.rstrip("/"), sources.TEXT_SCHEMA, glob="text_lines.parquet")
+    stream = sources.read_stream(spark, _path(data_dir, "text_lines"), sources.TEXT_SCHEMA)
     return _run_complete(spark, stream_text.word_count(stream), "swc")
 
 
@@ -487,7 +494,7 @@ def stream_dedup_weather_lines(spark, data_dir):
     runner.run_append(
         stream_weather.dedup_lines(_weather_stream(spark, data_dir)), f"{work}/out", f"{work}/checkpoint"
     )
-    return spark.read.parquet(f"{work}/out").select("file_path", "byte_offset", "ingest_ts", "value")
+    return spark.read.schema(sources.WEATHER_SCHEMA).parquet(f"{work}/out")
 
 
 def stream_station_hourly_max(spark, data_dir, n_files: int = 8):
@@ -503,4 +510,4 @@ def yearly_max_incremental(spark, data_dir):
     work = fresh_dir(spark, "ymaxinc")
     runner.run_merging(_weather_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint",
                        incremental.merge_yearly_max)
-    return tables.read_current(spark, f"{work}/table")
+    return _stored(spark, f"{work}/table", weather.max_temperature_by_year(weather.parse_readings(_lines(spark, data_dir))))

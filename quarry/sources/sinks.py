@@ -4,30 +4,36 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text printed for a NULL value in text output.
 NULL_TEXT = "null"
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return posixpath.normpath(p) if p else p
+def _qualified(path: str) -> str:
+    """The path with its file system, as Hadoop resolves it, so that every spelling of one place is equal."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return posixpath.normpath(path)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    default = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) if ":" not in path else None
+    if default is not None:
+        place = default.makeQualified(place)
+    uri = place.toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
 def guard_output(output: str, *inputs: str) -> None:
     """Refuse an output path equal to or inside an input (or containing one).
 
     Overwriting a folder that the same job reads empties it before the read
-    finishes, destroying the input.
+    finishes, destroying the input.  A path without a file system is one of the
+    session's default file system.
     """
-    out = _norm(output)
+    out = _qualified(output)
     for src in inputs:
-        s = _norm(src)
+        s = _qualified(src)
         if out == s or out.startswith(s + "/") or s.startswith(out + "/"):
             raise ValueError(f"output {output!r} overlaps input {src!r}")
 
@@ -101,18 +107,23 @@ def write_tsv(
     write_lines(lines, path, num_files=num_files, sort_by=order or None)
 
 
-def read_tsv(spark, path: str, names: list[str], types: list[str] | None = None) -> DataFrame:
+def read_tsv(
+    spark, path: str, names: list[str], types: list[str] | None = None, nullable: tuple[str, ...] = (),
+) -> DataFrame:
     """Read back headerless tab-separated text written by :func:`write_tsv`.
 
-    ``null`` fields become NULL; the last field takes the rest of the line so a
-    tab inside an earlier text field cannot shift the typed columns at the end.
+    A ``null`` field is NULL in typed columns and in the text columns named in
+    ``nullable``; any other text comes back as written.  Fields are taken from the
+    end of the line, so tabs stay part of the first column.
     """
-    parts = F.split(F.col("value"), "\t", len(names))
     types = types or ["string"] * len(names)
+    rest = "".join("\t([^\t]*)" for _ in names[1:])
+    shape = rf"(?s)\A(.*){rest}\z"
     cols = []
     for i, (n, t) in enumerate(zip(names, types)):
-        v = F.get(parts, i)
-        v = F.when(v != F.lit(NULL_TEXT), v)
+        v = F.regexp_extract("value", shape, i + 1)
+        if t != "string" or n in nullable:
+            v = F.when(v != F.lit(NULL_TEXT), v)
         cols.append((v if t == "string" else v.cast(t)).alias(n))
     return spark.read.option("lineSep", "\n").text(path).select(*cols)
 

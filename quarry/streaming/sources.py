@@ -9,24 +9,17 @@ TEXT_SCHEMA = "file_path string, line_no bigint, value string"
 EMPLOYEE_SCHEMA = "file_path string, line_no bigint, value string"
 
 
-def read_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: str,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream of rows from Parquet files arriving in ``folder``.
-
-    ``glob`` restricts the files picked up (for example one table's files in a
-    shared folder); ``max_files_per_trigger`` bounds each micro-batch.
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of rows from the Parquet files at ``path``: a folder that files arrive in, or one file.
+
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The file source takes a single file only through a pattern; this one matches the path alone.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def land_in_arrival_order(lines: DataFrame, folder: str, n_files: int, order_col: str = "ingest_ts") -> None:

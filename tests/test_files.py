@@ -109,7 +109,7 @@ def test_tsv_nulls_and_rerun_replaces(spark, scratch):
     out = os.path.join(scratch, "tsv")
     sinks.write_tsv(df, out, sort_by=["a"])
     sinks.write_tsv(df, out, sort_by=["a"])
-    back = sinks.read_tsv(spark, out, ["a", "b", "c"], ["int", "double", "string"]).collect()
+    back = sinks.read_tsv(spark, out, ["a", "b", "c"], ["int", "double", "string"], nullable=("c",)).collect()
     assert sorted(tuple(r) for r in back) == [(1, None, "x"), (2, 3.5, None)]
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert text == "1\tnull\tx\n2\t3.5\tnull\n"
@@ -178,3 +178,17 @@ def test_sequence_rerun_supersedes_earlier_output(spark, scratch):
     sequence.write_sequence_file(spark.createDataFrame([(1, "old")], "key int, value string"), out)
     sequence.write_sequence_file(spark.createDataFrame([(2, "new")], "key int, value string"), out)
     assert [tuple(r) for r in sequence.read_sequence_file(spark, out).collect()] == [(2, "new")]
+
+
+def test_text_reports_return_what_was_written(spark, scratch):
+    df = spark.createDataFrame([("null", 1), ("a\tb", 2), ("", None)], "name string, n int")
+    out = os.path.join(scratch, "names")
+    sinks.write_tsv(df, out)
+    back = sinks.read_tsv(spark, out, ["name", "n"], ["string", "int"]).collect()
+    assert sorted(tuple(r) for r in back) == [("", None), ("a\tb", 2), ("null", 1)]
+
+
+def test_guard_knows_other_spellings_of_a_path(spark):
+    with pytest.raises(ValueError):
+        sinks.guard_output("file:///data/in", "/data/in")
+    sinks.guard_output("file:///data/out", "/data/in")

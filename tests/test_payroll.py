@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions import fields
 from quarry.functions.dates import hire_date
 from quarry.operators import hierarchy, payroll
 
@@ -247,3 +249,13 @@ def test_skew_split_join_equals_the_plain_join(spark, how):
     want = left.join(right, (F.col("lk") == F.col("rk")) & cond, how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert relational.hot_keys(left, "lk") != []
+
+
+def test_amounts_and_dates_refuse_a_trailing_carriage_return(spark):
+    row = spark.createDataFrame([("100\r", "20-2月-81\r")], "a string, d string")
+    assert tuple(row.select(fields.amount(F.col("a")), hire_date("d")).first()) == (None, None)
+
+
+def test_mean_salary_is_not_rounded(spark):
+    rows = spark.createDataFrame([("clerk", Decimal("0.01")), ("clerk", Decimal("0")), ("clerk", Decimal("0"))], "job string, salary decimal(18,2)")
+    assert payroll.job_salary_stats(rows).first().avg_salary == 0.01 / 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from quarry.operators import payroll, text, weather
 from quarry.sources.tables import read_table
@@ -161,3 +162,19 @@ def test_dedup_stream_with_watermark(spark, sf001, scratch):
     got = spark.read.parquet(out)
     assert got.select("file_path", "byte_offset").distinct().count() == got.count()
     assert got.count() == weather.dedup_weather_lines(lines).count()
+
+
+def test_streams_read_one_file_several_or_none(spark, sf001, scratch):
+    from quarry.plans import queries
+
+    lines, texts, emps = (read_table(spark, sf001, t) for t in ("weather_lines", "text_lines", "emp_lines"))
+    for name, limit in (("many", None), ("none", 0)):
+        for table, df in (("weather_lines", lines), ("text_lines", texts), ("emp_lines", emps)):
+            df = df if limit is None else df.limit(limit)
+            df.repartition(3).write.parquet(os.path.join(scratch, name, f"{table}.parquet"))
+    for query in (queries.stream_yearly_max_temperature, queries.stream_word_count, queries.yearly_max_incremental,
+                  queries.stream_dedup_weather_lines, queries.employee_upsert):
+        one = query(spark, sf001)
+        assert Counter(one.collect()) == Counter(query(spark, os.path.join(scratch, "many")).collect())
+        none = query(spark, os.path.join(scratch, "none"))
+        assert none.columns == one.columns and none.count() == 0

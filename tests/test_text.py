@@ -50,3 +50,8 @@ def test_approx_distinct_words_within_bound(spark, sf001):
     exact = text.word_count(lines).count()
     approx = text.approx_distinct_words(lines).first().n_words_approx
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_case_folding_ignores_the_final_sigma(spark):
+    rows = spark.createDataFrame([("ΟΔΟΣ οδοσ",)], "value string")
+    assert [tuple(r) for r in text.case_folded_word_count(rows).collect()] == [("οδοσ", 2)]

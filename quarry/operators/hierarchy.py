@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, fresh_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -113,13 +113,16 @@ def manager_subtree_salary(current: DataFrame, chains: DataFrame | None = None)
     level ``d - 1``'s totals, from the deepest level up.
     """
     chains = chains if chains is not None else management_chain_depth(current)
-    nodes = _cut(
-        current.select("emp_id", "manager_id", "salary")
-        .join(chains.filter(~F.col("broken")).select("emp_id", "depth"), ["emp_id"], "inner")
-    )
+    spark = current.sparkSession
+    # Stored by depth, so that each round reads its own level only.
+    stored = fresh_dir(spark, "levels")
+    nodes = current.select("emp_id", "manager_id", "salary").join(
+        chains.filter(~F.col("broken")).select("emp_id", "depth"), ["emp_id"], "inner")
+    nodes.write.partitionBy("depth").parquet(stored)
+    nodes = spark.read.schema(nodes.schema).parquet(stored)
     max_depth = nodes.agg(F.max("depth")).first()[0]
     if not max_depth:
-        return current.sparkSession.createDataFrame([], "emp_id string, n_below bigint, salary_below double")
+        return spark.createDataFrame([], "emp_id string, n_below bigint, salary_below double")
     below = None
     levels = []
     for d in range(max_depth, 0, -1):

@@ -20,7 +20,7 @@ aggregation so that a very large department is pre-aggregated in every task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dates, fields as fx
@@ -137,6 +137,29 @@ def current_employees(accepted: DataFrame) -> DataFrame:
     )
 
 
+TRACKED_FIELDS = ["name", "job", "manager_id", "hire_date", "salary", "commission", "dept_id"]
+
+
+def employee_history(first: DataFrame, later: DataFrame) -> DataFrame:
+    """Every accepted version of each employee in arrival order, with the fields that changed.
+
+    Takes the accepted lines of the first delivery and of the later ones.
+    Versions count from 1 per ``emp_id`` in the order of file and line; at the
+    same place the later delivery is later.  ``changed`` is NULL for version 1.
+    Lines without an ``emp_id`` are left out.
+    """
+    both = first.withColumn("_delivery", F.lit(0)).unionByName(later.withColumn("_delivery", F.lit(1)))
+    arrival = Window.partitionBy("emp_id").orderBy("file_path", "line_no", "_delivery")
+    before = F.lag(F.struct(*TRACKED_FIELDS)).over(arrival)
+    versions = both.filter(F.col("emp_id").isNotNull()).withColumns(
+        {"version": F.row_number().over(arrival).cast("bigint"), "_before": before})
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in TRACKED_FIELDS]
+    return versions.select(
+        "emp_id", "version", "file_path", "line_no", *TRACKED_FIELDS,
+        F.when(F.col("version") > 1, F.array_compact(F.array(*differs))).alias("changed"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Department lookups and reports over accepted lines
 # --------------------------------------------------------------------------

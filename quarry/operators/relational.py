@@ -225,7 +225,7 @@ def dense_rank_desc(df: DataFrame, group: list[str], value: str, rank_col: str)
 
 
 # --------------------------------------------------------------------------
-# Sorts and previews
+# Sorts
 # --------------------------------------------------------------------------
 
 
@@ -255,8 +255,3 @@ def secondary_sort(df: DataFrame, group: str, order: list[Column], n: int | None
     """Rows of a group together in one partition, groups ascending, rows in ``order``."""
     parts = df.repartition(n, group) if n else df.repartition(group)
     return parts.sortWithinPartitions(F.col(group), *order)
-
-
-def preview_records(df: DataFrame, n: int = 100, order_by: list[str] | None = None) -> DataFrame:
-    """First ``n`` rows; repeatable only with ``order_by`` (a distributed top-n)."""
-    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

@@ -39,6 +39,16 @@ def word_count_by_file(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
+def line_index(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """``line_nos``, ascending, of the lines that hold a word, per ``word`` and ``file_path``.
+
+    Common words spread over the files that hold them, so a group is never
+    larger than one file.
+    """
+    found = lines.select("file_path", "line_no", F.explode(F.array_distinct(tokens(text_col))).alias("word"))
+    return found.groupBy("word", "file_path").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+
+
 def word_document_frequency(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Distinct files containing each token: distinct (word, file) pairs, then a count."""
     return (

@@ -633,3 +633,29 @@ def compaction_rows(lines: DataFrame) -> DataFrame:
     """Every delivered line with its year folder (``file_path`` up to the last '/')."""
     folder = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
     return lines.select(folder.alias("folder"), "file_path", "byte_offset", F.col("value").alias("line"))
+
+
+def station_catalogue(lines: DataFrame) -> DataFrame:
+    """Position, elevation and period of record of each station, from the distinct good lines.
+
+    Position (degrees) and elevation (metres) come from the latest line with a
+    readable position; ties go to the larger file path, then the larger offset.
+    """
+    def signed(start: int, length: int) -> Column:
+        text = F.substring("value", start, length)
+        return F.when(text.rlike(rf"\A[+-][0-9]{{{length - 1}}}\z"), text.try_cast("int"))
+
+    good = lines.filter(F.coalesce(_good_line(F.col("value")), F.lit(False))).select(
+        "file_path", "byte_offset", ncdc.station_text("value").alias("station"), ncdc.observed_at("value").alias("observed_at"),
+        signed(29, 6).alias("lat"), signed(35, 7).alias("lon"), signed(47, 5).alias("height"),
+    ).distinct()
+    placed = F.col("lat").between(-90_000, 90_000) & F.col("lon").between(-180_000, 180_000)
+    latest = F.max(F.when(placed, F.struct("observed_at", "file_path", "byte_offset", "lat", "lon", "height")))
+    return good.groupBy("station").agg(
+        latest.alias("at"), F.min("observed_at").alias("first_observed"), F.max("observed_at").alias("last_observed"),
+        F.count(F.lit(1)).alias("n_lines"),
+    ).select(
+        "station", (F.col("at.lat") / 1000).alias("latitude"), (F.col("at.lon") / 1000).alias("longitude"),
+        F.when(F.col("at.height") != 9999, F.col("at.height")).alias("elevation"),
+        "first_observed", "last_observed", "n_lines",
+    )

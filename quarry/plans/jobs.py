@@ -4,9 +4,10 @@ Every job reads its inputs from paths, writes its outputs under an output
 folder it replaces on a rerun, and refuses an output that overlaps an input
 (overwriting a folder that is being read would destroy it).
 
-Inputs are tables of raw lines as delivered: a Parquet data set (``*.parquet``)
-with a ``value`` column and its provenance columns, or - for the weather and
-word-count jobs - plain or compressed text files.
+Inputs are raw lines as delivered: a Parquet data set (``*.parquet``) with a
+``value`` column and its provenance columns, or plain or compressed text files.
+Only the weather ingest and compaction jobs need the table, for the byte offset
+of each line.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from quarry.sources.text import read_lines
 WORD_COUNT_FILES = 2
 # Number of files written by the two sort jobs.
 SORT_FILES = 30
+# Text bytes that one compacted file holds, before compression.
+COMPACTED_BYTES = 1 << 30
 # Reports with one row per year, quality code, department or city are small
 # by construction (bounded by those catalogues, not by the data), so they are
 # written as one sorted file: no range-sampling pass for a few hundred rows.
@@ -36,6 +39,21 @@ def load_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
+def load_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``line_no`` and ``value`` from a Parquet table of lines or from text files, each read whole."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    lines = compaction.file_lines(compaction.stored_files(spark, path))
+    return lines.select(F.col("path").alias("file_path"), "line_no", F.col("line").alias("value"))
+
+
+def _lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+    lines = load_lines(spark, path)
+    if "byte_offset" not in lines.columns:
+        raise ValueError(f"{path!r} has no byte offsets: pass a Parquet table of lines with a byte_offset column")
+    return lines
+
+
 def _out(dst: str, name: str) -> str:
     return f"{dst.rstrip('/')}/{name}"
 
@@ -95,19 +113,37 @@ def ncdc_top2_with_labels_job(spark: SparkSession, src: str, dict_src: str, dst:
     return dst
 
 
-def export_readings_job(spark: SparkSession, src: str, dst: str) -> str:
-    """Every reading as ``year, temperature, quality`` text, no leading blank line."""
+def export_readings_job(spark: SparkSession, src: str, dst: str, one_file: bool = False) -> str:
+    """Every reading as ``year, temperature, quality`` text, no leading blank line.
+
+    With ``one_file`` a single task writes one file, the records of each source
+    file together and in byte-offset order; without it there is a file per task.
+    """
     sinks.guard_output(dst, src)
-    lines = weather.export_readings(weather.parse_readings(load_lines(spark, src)))
+    readings = weather.parse_readings(_lines_with_offsets(spark, src) if one_file else load_lines(spark, src))
+    if one_file:
+        readings = readings.repartition(1).sortWithinPartitions("file_path", "byte_offset")
+    lines = weather.export_readings(readings)
     sinks.write_lines(lines.select(F.col("line").alias("value")), dst)
     return dst
 
 
+def ncdc_secondary_sort_job(spark: SparkSession, src: str, dst: str) -> str:
+    """Valid records as ``year<TAB>temperature<TAB>line`` text, all records of a year in one file.
+
+    In each file years ascend, and the hottest record of a year comes first.
+    """
+    sinks.guard_output(dst, src)
+    valid = weather.valid_readings(weather.parse_readings(load_lines(spark, src))).select("year", "temperature", "raw")
+    ordered = relational.secondary_sort(valid, "year", [F.desc("temperature")])
+    sinks.write_lines(ordered.select(sinks.tsv_line("year", "temperature", "raw").alias("value")), dst)
+    return dst
+
+
 def ncdc_clean_and_key_job(spark: SparkSession, src: str, dst: str) -> str:
     """Valid lines keyed by temperature, as block-gzip ``(int, text)`` SequenceFiles.
 
-    Map-only: one output file per input split, no shuffle.  Each run writes a
-    new version under ``dst``; readers of ``dst`` take the latest.
+    Map-only: one output file per input split, no shuffle.
     """
     sinks.guard_output(dst, src)
     keyed = weather.key_by_temperature(weather.parse_readings(load_lines(spark, src)))
@@ -144,7 +180,7 @@ def weather_lines_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[st
     ``observations`` (Parquet, ``year=`` folders) and ``quarantine``.
     """
     sinks.guard_output(dst, src)
-    lines = load_lines(spark, src)
+    lines = _lines_with_offsets(spark, src)
     outs = {"observations": _out(dst, "observations"), "quarantine": _out(dst, "quarantine")}
     obs = weather.ingest_observations(lines, weather.INGEST_COLUMNS[2:]).select(*weather.INGEST_COLUMNS)
     # Written straight from the de-duplication's shuffle partitions: every task
@@ -155,25 +191,33 @@ def weather_lines_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[st
     return outs
 
 
-def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per_folder: int = 4) -> str:
+def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per_folder: int | None = None) -> str:
     """Rewrite each year folder's many small files as at most ``files_per_folder`` gzip files.
 
     Lines are shuffled by (folder, hash of source file) so a source file never
     splits, then sorted by file and byte offset inside each task: every source
     file's lines stay contiguous and in order.  Output folders are
-    ``folder=<year folder>``.  Size ``files_per_folder`` from the data: a
-    folder's bytes divided by the wanted file size, since each output file is
-    written by one task.
+    ``folder=<year folder>``.  Without ``files_per_folder`` each folder gets one
+    file for every COMPACTED_BYTES of its lines, counted in a pass of its own.
     """
     sinks.guard_output(dst, src)
-    rows = weather.compaction_rows(load_lines(spark, src))
-    bucket = F.pmod(F.xxhash64("file_path"), F.lit(files_per_folder))
+    rows = weather.compaction_rows(_lines_with_offsets(spark, src))
+    sizes = None
+    if files_per_folder is None:
+        sizes = rows.groupBy("folder").agg(
+            F.ceil((F.sum(F.octet_length("line")) + 1) / COMPACTED_BYTES).cast("int").alias("n_files")).cache()
+        rows = relational.lookup_join(rows, sizes, ["folder"])
+    else:
+        rows = rows.withColumn("n_files", F.lit(files_per_folder))
+    bucket = F.pmod(F.xxhash64("file_path"), "n_files")
     laid = (
         rows.repartition(F.col("folder"), bucket)
         .sortWithinPartitions("folder", "file_path", "byte_offset")
         .select(F.col("line").alias("value"), "folder")
     )
     laid.write.mode("overwrite").option("compression", "gzip").partitionBy("folder").text(dst)
+    if sizes is not None:
+        sizes.unpersist()
     return dst
 
 
@@ -185,14 +229,14 @@ def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per
 def small_files_to_text_job(spark: SparkSession, src: str, dst: str) -> str:
     """Every line of the stored small files in one plain text file."""
     sinks.guard_output(dst, src)
-    compaction.compact_text_files(spark.read.parquet(src), dst, num_files=1)
+    compaction.compact_text_files(compaction.stored_files(spark, src), dst, num_files=1)
     return dst
 
 
 def lines_to_sequence_file_job(spark: SparkSession, src: str, dst: str) -> str:
     """Every line of the stored small files in one keyless, uncompressed SequenceFile."""
     sinks.guard_output(dst, src)
-    compaction.merge_to_sequence_file(spark.read.parquet(src), dst, num_files=1)
+    compaction.merge_to_sequence_file(compaction.stored_files(spark, src), dst, num_files=1)
     return dst
 
 
@@ -204,15 +248,23 @@ def word_count_job(spark: SparkSession, src: str, dst: str, num_files: int = WOR
     return dst
 
 
+def text_search_index_job(spark: SparkSession, src: str, dst: str) -> str:
+    """For each word and file the numbers of the lines that hold it, each output file ascending by word."""
+    sinks.guard_output(dst, src)
+    index = textops.line_index(load_numbered_lines(spark, src)).sortWithinPartitions("word")
+    index.write.mode("overwrite").parquet(dst)
+    return dst
+
+
 # --------------------------------------------------------------------------
 # Payroll
 # --------------------------------------------------------------------------
 
 
 def _payroll_inputs(spark: SparkSession, emp_src: str, dept_src: str | None):
-    emp_lines = spark.read.parquet(emp_src)
+    emp_lines = load_numbered_lines(spark, emp_src)
     accepted = payroll.accepted_employee_lines(emp_lines)
-    depts = payroll.parse_departments(spark.read.parquet(dept_src)) if dept_src else None
+    depts = payroll.parse_departments(load_numbered_lines(spark, dept_src)) if dept_src else None
     return emp_lines, accepted, depts
 
 
@@ -235,7 +287,7 @@ def _write_payroll_quarantine(emp_lines, accepted, depts, path: str, hire_dates:
 def dept_lines_parse_job(spark: SparkSession, dept_src: str, dst: str) -> dict[str, str]:
     """One row per department id (later line wins), plus a quarantine of short lines."""
     sinks.guard_output(dst, dept_src)
-    lines = spark.read.parquet(dept_src)
+    lines = load_numbered_lines(spark, dept_src)
     outs = {"departments": _out(dst, "departments"), "quarantine": _out(dst, "quarantine")}
     payroll.parse_departments(lines).write.mode("overwrite").parquet(outs["departments"])
     payroll.department_quarantine(lines).write.mode("overwrite").parquet(outs["quarantine"])
@@ -259,7 +311,7 @@ def employees_with_departments_job(spark: SparkSession, emp_src: str, dept_src:
 def employee_lines_ingest_job(spark: SparkSession, emp_src: str, dst: str) -> dict[str, str]:
     """Typed employee lines (Parquet) and a quarantine of short or bad-salary lines."""
     sinks.guard_output(dst, emp_src)
-    emp_lines = spark.read.parquet(emp_src)
+    emp_lines = load_numbered_lines(spark, emp_src)
     outs = {"employees": _out(dst, "employees"), "quarantine": _out(dst, "quarantine")}
     payroll.employee_lines_ingest(emp_lines).write.mode("overwrite").parquet(outs["employees"])
     payroll.employee_quarantine(emp_lines).write.mode("overwrite").parquet(outs["quarantine"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import hierarchy, models, payroll, relational, sketches, weather
+from quarry.operators import hierarchy, models, payroll, sketches, weather
 from quarry.operators import text as textops
 from quarry.plans import jobs
 from quarry.session import fresh_dir
@@ -136,6 +136,18 @@ def ncdc_top2_with_labels_job(spark, data_dir):
     )
 
 
+def export_readings_job(spark, data_dir):
+    out = jobs.export_readings_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "exportone"), one_file=True)
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
+
+
+def ncdc_secondary_sort_job(spark, data_dir):
+    out = jobs.ncdc_secondary_sort_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "secondary"))
+    parts = F.split("value", "\t", 3)
+    return spark.read.option("lineSep", "\n").text(out).select(
+        parts[0].cast("int").alias("year"), parts[1].cast("int").alias("temperature"), parts[2].alias("value"))
+
+
 def ncdc_clean_and_key_job(spark, data_dir):
     out = jobs.ncdc_clean_and_key_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "clean"))
     return sequence.read_sequence_file(spark, out)
@@ -249,6 +261,10 @@ def suspect_readings_by_station(spark, data_dir):
     return weather.suspect_readings_by_station(_lines(spark, data_dir))
 
 
+def station_catalogue(spark, data_dir):
+    return weather.station_catalogue(_lines(spark, data_dir))
+
+
 def approx_distinct_stations_by_year(spark, data_dir):
     return sketches.approx_distinct_stations_by_year(_lines(spark, data_dir))
 
@@ -279,7 +295,7 @@ def small_file_inventory(spark, data_dir):
 
 
 def preview_records(spark, data_dir, n: int = 100):
-    return relational.preview_records(compaction.file_lines(_files(spark, data_dir)), n, ["path", "line_no"])
+    return compaction.first_lines(_files(spark, data_dir), n)
 
 
 def small_files_to_text_job(spark, data_dir):
@@ -302,6 +318,10 @@ def word_count_job(spark, data_dir):
     return sinks.read_tsv(spark, out, ["word", "n"], ["string", "bigint"])
 
 
+def text_search_index_job(spark, data_dir):
+    return spark.read.parquet(jobs.text_search_index_job(spark, _path(data_dir, "text_lines"), fresh_dir(spark, "index")))
+
+
 def top_words(spark, data_dir):
     return textops.top_words(_text(spark, data_dir))
 
@@ -399,6 +419,11 @@ def employee_upsert(spark, data_dir):
     return _current(spark, data_dir) if stored is None else stored.select(*payroll.CURRENT_COLUMNS)
 
 
+def employee_history(spark, data_dir):
+    later = payroll.accepted_employee_lines(read_table(spark, data_dir, "emp_changes"))
+    return payroll.employee_history(_accepted(spark, data_dir), later)
+
+
 def dept_total_compensation(spark, data_dir):
     return payroll.dept_total_compensation(_current(spark, data_dir), _depts(spark, data_dir))
 

@@ -8,7 +8,7 @@ large files while keeping every source file's lines contiguous and in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import codecs
@@ -16,6 +16,28 @@ from quarry.sources.sequence import write_sequence_file
 from quarry.sources.sinks import write_lines
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``content`` (bytes as stored) of each file: a Parquet table of files, or a folder of real ones."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+
+
+def first_lines(files: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` lines of the stored files, by path and then position.
+
+    Only the first files by path are decoded, more of them when they turn out to
+    hold fewer than ``n`` lines.
+    """
+    k = n
+    while True:
+        chosen = files.select("path").orderBy("path").limit(k)
+        lines = file_lines(files.join(F.broadcast(chosen), "path", "left_semi")).orderBy("path", "line_no").limit(n)
+        if lines.count() == n or chosen.count() < k:
+            return lines
+        k *= 10
+
+
 def decode_files(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Add ``codec``, ``raw`` (decompressed bytes) and ``text`` per stored file."""
     codec = codecs.codec_of(path_col)

@@ -6,8 +6,8 @@ classes and the codec come from each file's header) and
 ``saveAsNewAPIHadoopFile`` to write.  Rows pass through Python workers here,
 so keep these steps at the start or end of a plan.  Partition order survives
 the write: partition *i* becomes file ``part-r-0000i``.  The Hadoop writer
-cannot replace an existing folder, so each write goes to a new version folder
-under the output path and readers take the latest complete one.
+cannot replace an existing folder, so each write goes to a folder beside the
+output path and takes its place once it is complete.
 """
 
 from __future__ import annotations
@@ -37,52 +37,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-_VERSION = "v="
-
-
-def new_version(path: str) -> str:
-    """A new, unused version folder under the output folder ``path``.
-
-    The Hadoop writer cannot overwrite, and a job must not delete an output
-    folder it did not create in the same run, so every run writes its files
-    into a version folder of its own; names sort by creation time.
-    """
-    return f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def resolve(spark: SparkSession, path: str) -> str:
-    """The latest committed version folder under ``path``, or ``path`` itself.
-
-    A version counts once Spark's ``_SUCCESS`` marker is in it, so a run that
-    stopped half way is never read.
-    """
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
-        return path
-    done = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append(name)
-    return f"{path.rstrip('/')}/{max(done)}" if done else path
+def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Make the finished folder ``staged`` the output at ``path``; an earlier output moves aside, whole."""
+    fs, target, jvm = _fs(spark, path)
+    moves = [(jvm.org.apache.hadoop.fs.Path(staged), target)]
+    if fs.exists(target):
+        moves.insert(0, (target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.earlier-{time.time_ns()}")))
+    for old, new in moves:
+        if not fs.rename(old, new):
+            raise OSError(f"could not move {old} to {new}")
 
 
 def read_sequence_file(
     spark: SparkSession, path: str, keyed: bool = True, min_partitions: int | None = None
 ) -> DataFrame:
-    """Keyed ``(key int, value string)`` or keyless ``(value string)`` records.
-
-    ``path`` may be a folder of SequenceFiles or an output folder holding
-    versions (see :func:`new_version`); the latest committed version is read.
-    """
+    """Keyed ``(key int, value string)`` or keyless ``(value string)`` records of a file or folder."""
     sc = spark.sparkContext
-    src = resolve(spark, path)
     if keyed:
-        rdd = sc.sequenceFile(src, INT, TEXT, minSplits=min_partitions)
-        return spark.createDataFrame(rdd, "key int, value string")
-    rdd = sc.sequenceFile(src, NULL, TEXT, minSplits=min_partitions)
-    return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "value string")
+        rdd = sc.sequenceFile(path, INT, TEXT, minSplits=min_partitions)
+        return spark.createDataFrame(rdd, "key int, value string", verifySchema=False)
+    rdd = sc.sequenceFile(path, NULL, TEXT, minSplits=min_partitions)
+    return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "value string", verifySchema=False)
 
 
 def write_sequence_file(
@@ -94,10 +69,10 @@ def write_sequence_file(
 ) -> str:
     """Write ``(int, text)`` records, or ``(null, text)`` when ``key`` is None.
 
-    One file per partition, in partition order, in a new version folder under
-    ``path`` (returned); readers of ``path`` see it once it is complete, and it
-    supersedes earlier runs' output.  ``codec='gzip'`` writes block-compressed
-    gzip.
+    One file per partition, in partition order, in the folder ``path``
+    (returned).  An earlier output there is replaced once the new one is
+    complete; it is kept beside it under the name ``<path>.earlier-<time>``, for
+    the owner to delete.  ``codec='gzip'`` writes block-compressed gzip.
     """
     conf = dict(GZIP_BLOCK) if codec == "gzip" else {_COMPRESS: "false"}
     if key is None:
@@ -108,9 +83,10 @@ def write_sequence_file(
             lambda r: (r[0], r[1])
         )
         key_class = INT
-    out = new_version(path)
-    rdd.saveAsNewAPIHadoopFile(out, _OUTPUT_FORMAT, keyClass=key_class, valueClass=TEXT, conf=conf)
-    return out
+    staged = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
+    rdd.saveAsNewAPIHadoopFile(staged, _OUTPUT_FORMAT, keyClass=key_class, valueClass=TEXT, conf=conf)
+    _swap_in(df.sparkSession, staged, path)
+    return path
 
 
 def list_part_files(spark: SparkSession, path: str) -> list[str]:

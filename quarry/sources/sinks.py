@@ -132,9 +132,8 @@ def overwrite_output(df: DataFrame, path: str, fmt: str = "parquet", inputs: tup
     """Write ``df`` to ``path`` in ``fmt``, replacing an earlier output there.
 
     ``fmt`` is any DataFrame writer format, or ``"sequence"`` for keyed
-    SequenceFiles (columns ``key`` and ``value``), whose writer cannot
-    overwrite: they go to a new version folder that supersedes the earlier
-    ones for every reader.  ``inputs`` are guarded against, so a rerun never
+    SequenceFiles (columns ``key`` and ``value``), which keep the earlier output
+    beside the new one.  ``inputs`` are guarded against, so a rerun never
     destroys what it reads.
     """
     guard_output(path, *inputs)

@@ -47,13 +47,14 @@ def run_employee_upsert(stream: DataFrame, table: str, quarantine: str, checkpoi
     """Merge arriving employee files into the current table, quarantining rejected lines.
 
     The stream's checkpoint records the processed files; each batch writes its
-    quarantine rows and the new table snapshot under its batch id, so a
+    quarantine rows and the new table snapshot under one version, so a
     replayed batch rewrites the same two outputs.
     """
-    merge = tables.merging_sink(table, merge_current_employees)
+    first = tables.first_version(stream.sparkSession, table, checkpoint)
+    merge = tables.merging_sink(table, merge_current_employees, first)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.write_snapshot(employee_batch_quarantine(batch), quarantine, batch_id)
+        tables.write_snapshot(employee_batch_quarantine(batch), quarantine, first + batch_id)
         merge(batch, batch_id)
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

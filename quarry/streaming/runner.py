@@ -14,9 +14,10 @@ def run_to_table(result: DataFrame, table: str, checkpoint: str, available_now:
     stops; otherwise it keeps running.  The checkpoint holds the source
     offsets and the aggregation state, so a restart resumes where it stopped.
     """
+    first = tables.first_version(result.sparkSession, table, checkpoint)
     q = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(tables.complete_output_sink(table))
+        .foreachBatch(tables.complete_output_sink(table, first))
         .option("checkpointLocation", checkpoint)
     )
     q = q.trigger(availableNow=True) if available_now else q
@@ -41,8 +42,9 @@ def run_append(result: DataFrame, out: str, checkpoint: str, available_now: bool
 
 def run_merging(stream: DataFrame, table: str, checkpoint: str, merge, available_now: bool = True) -> None:
     """Run a stream whose batches are merged into a snapshot table by ``merge``."""
+    first = tables.first_version(stream.sparkSession, table, checkpoint)
     q = (
-        stream.writeStream.foreachBatch(tables.merging_sink(table, merge))
+        stream.writeStream.foreachBatch(tables.merging_sink(table, merge, first))
         .option("checkpointLocation", checkpoint)
     )
     q = q.trigger(availableNow=True) if available_now else q

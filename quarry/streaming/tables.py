@@ -1,8 +1,10 @@
 """Result tables for streaming and incremental jobs, kept as Parquet snapshots.
 
 Each micro-batch writes one complete snapshot of the result under
-``<path>/v=<batch id>``; Spark's ``_SUCCESS`` marker commits it.  The current
-table is the committed snapshot with the highest batch id.  Replaying a batch
+``<path>/v=<version>``; Spark's ``_SUCCESS`` marker commits it.  The current
+table is the committed snapshot with the highest version.  A stream's batches
+take the versions after those it found when it first started, so a stream with
+a new checkpoint continues an existing table.  Replaying a batch
 after a failure rewrites the same snapshot from the same base, so a restart
 neither loses nor double-counts anything, and readers never see a half
 written table.  Earlier snapshots stay in place as the table's history.
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v="
 
@@ -24,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the committed snapshots under ``path``, ascending."""
+    """Versions of the committed snapshots under ``path``, ascending."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -38,6 +41,17 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def first_version(spark: SparkSession, path: str, checkpoint: str) -> int:
+    """The version of batch 0 of the stream that ``checkpoint`` belongs to, the same after every restart."""
+    place = f"{checkpoint.rstrip('/')}/first_version"
+    fs, marker, _ = _fs(spark, f"{place}/_SUCCESS")
+    if fs.exists(marker):
+        return int(spark.read.text(place).first().value)
+    first = max(committed_versions(spark, path), default=-1) + 1
+    spark.range(1).select(F.lit(str(first)).alias("value")).write.mode("overwrite").text(place)
+    return first
+
+
 def snapshot_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:012d}"
 
@@ -51,7 +65,7 @@ def read_current(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_base(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The latest committed snapshot written by a batch earlier than ``before``."""
+    """The latest committed snapshot of a version below ``before``."""
     versions = [v for v in committed_versions(spark, path) if v < before]
     return spark.read.parquet(snapshot_path(path, versions[-1])) if versions else None
 
@@ -60,16 +74,16 @@ def write_snapshot(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(path, version))
 
 
-def complete_output_sink(path: str) -> Callable[[DataFrame, int], None]:
+def complete_output_sink(path: str, first: int = 0) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing each complete-mode result as a snapshot."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, path, batch_id)
+        write_snapshot(batch, path, first + batch_id)
 
     return sink
 
 
 def merging_sink(
-    path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], first: int = 0
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging each batch into the stored table.
 
@@ -79,7 +93,7 @@ def merging_sink(
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = read_base(spark, path, batch_id)
-        write_snapshot(merge(base, batch), path, batch_id)
+        base = read_base(spark, path, first + batch_id)
+        write_snapshot(merge(base, batch), path, first + batch_id)
 
     return sink

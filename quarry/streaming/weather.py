@@ -58,9 +58,10 @@ def station_hourly_max(stream: DataFrame, lateness: str = "6 hours") -> DataFram
 
     Windows close once the watermark (latest observation time seen minus
     ``lateness``) passes their end, and are emitted then; rows for a window
-    that an earlier micro-batch already closed are dropped.
+    that an earlier micro-batch already closed are dropped.  Readings dated after
+    their own arrival are left out: one wrong date would close every window.
     """
-    obs = weather.observation_rows(stream).filter(F.col("valid"))
+    obs = weather.observation_rows(stream).filter(F.col("valid") & (F.col("observed_at") <= F.col("ingest_ts")))
     return (
         obs.withWatermark("observed_at", lateness)
         .groupBy("station", F.window("observed_at", "1 hour").alias("w"))

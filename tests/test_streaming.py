@@ -122,7 +122,7 @@ def test_hourly_max_closes_windows_by_watermark(spark, scratch):
     from tests.lines import WEATHER_SCHEMA, ncdc_line
 
     def batch(i, when, temp):
-        return [("ncdc/1990/a.gz", i, dt.datetime(1990, 1, 1) + dt.timedelta(hours=i),
+        return [("ncdc/1990/a.gz", i, dt.datetime(1990, 1, 2) + dt.timedelta(hours=i),
                  ncdc_line("1990", f"+{temp:04d}", "1", when=when))]
 
     landing = os.path.join(scratch, "h")

@@ -25,21 +25,23 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return tied.filter("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge ties a node without any other edge to the smallest node of its component."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (longs a, b) with the smallest node of its component: node, label.
 
     Each round re-ties large and then small neighbours to the smallest node seen,
-    which at least halves the distance to it; the rounds end when no edge
-    changes.  Every round is stored under the checkpoint folder.
+    which at least halves the distance to it; the rounds end when every node has
+    one edge, to its label.  Every round is stored under the checkpoint folder.
     """
-    now = edges.filter("a != b").select("a", "b").distinct().checkpoint()
-    state = None
-    while True:
+    now = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    while not _settled(now):
         now = _star(now, larger=True).checkpoint()
         now = _star(now, larger=False).checkpoint()
-        new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if new == state:
-            break
-        state = new
     return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

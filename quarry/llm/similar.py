@@ -97,7 +97,8 @@ def _matrix(owner: np.ndarray, column: np.ndarray, size: int, low: int, width: i
 
 def _compare(similarity: float):
     def compare(group: pa.Table) -> pa.Table:
-        """Compare all sets of a block, or those of its two parts with each other: links and a root for each node."""
+        """Compare all sets of a block, or those of its two parts with each other: links and the smallest connected node for each."""
+        group = group.sort_by("node")
         node, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group.column("set").to_pylist()]
         part, sizes = group.column("part").to_numpy(), np.array([len(x) for x in sets])

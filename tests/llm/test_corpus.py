@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import contamination, exact, identifiers, lines, mixing, shards, similar, substrings, tokens, toxicity
+from quarry.llm.components import components
 from quarry.llm.cuckoo import CuckooFilter
 
 SCHEMA = "doc_id long, text string, row int, shard string"
@@ -96,6 +97,18 @@ def test_suffix_array_orders_suffixes():
     assert order.tolist() == sorted(range(200), key=lambda i: words[i:].tolist())
 
 
+def test_components_of_chains_stars_and_random_edges(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(-7, -7), (-5, 200), (200, -5)]
+    edges += [tuple(x) for x in np.random.default_rng(8).integers(300, 500, (90, 2)).tolist()]
+    label = {x: x for e in edges for x in e if e[0] != e[1]}
+    for _ in label:
+        for a, b in edges:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(got) == len(label) and {r.node: r.label for r in got} == label
+
+
 def test_similar_documents(docs):
     got = [(r.doc_id, r.class_id, r.n_links) for r in similar.similar_documents(docs).collect()]
     assert sorted(x for x in got if x[1] == 1 and x[0]) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]

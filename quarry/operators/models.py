@@ -1,13 +1,14 @@
 """Learned summaries of the weather feed: climate clusters and gap filling.
 
-Both are built from grouped aggregates over valid observations; the only
-iterative step is MLlib's distributed k-means over one small profile vector
-per station.
+Both are derived from one small table of sums and counts per station, month and
+hour, so fitting reads the observations once.  Readings outside
+``PLAUSIBLE`` pass the feed's own quality rule but can't be air temperatures
+(-999.9 degrees, for example); neither model learns from them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import relational
@@ -16,22 +17,33 @@ from quarry.session import checkpoint_root
 
 MONTHS = list(range(1, 13))
 
+#: Lowest and highest air temperature to learn from, in tenths of a degree.
+PLAUSIBLE = (-950, 650)
+
+
+def temperature_cells(valid: DataFrame) -> DataFrame:
+    """Sum (``total``) and number (``n``) of plausible temperatures per station, month and hour, stored."""
+    checkpoint_root(valid.sparkSession)
+    return valid.filter(F.col("temperature").between(*PLAUSIBLE)).groupBy("station", "month", "hour").agg(
+        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n")
+    ).checkpoint(eager=True)
+
+
+def _mean(total: str = "total") -> Column:
+    return F.sum(total) / F.sum("n")
+
 
 def station_monthly_profiles(lines: DataFrame) -> DataFrame:
-    """Per station: mean valid temperature of each calendar month, in 12 columns.
+    """Per station: mean temperature of each calendar month, in 12 columns.
 
     A month without readings takes the station's overall mean, so every
-    station gets a full profile.
+    station gets a full profile.  Stations without a plausible reading have none.
     """
-    obs = valid_observations(lines, ["station", "month", "temperature"])
-    monthly = obs.groupBy("station").pivot("month", MONTHS).agg(F.avg("temperature"))
-    overall = obs.groupBy("station").agg(
-        F.avg("temperature").alias("annual_mean"), F.count(F.lit(1)).alias("n_obs")
-    )
-    prof = monthly.join(overall, ["station"])
-    return prof.select(
-        "station", "annual_mean", "n_obs",
-        *[F.coalesce(F.col(str(m)), F.col("annual_mean")).alias(f"m{m:02d}") for m in MONTHS],
+    cells = temperature_cells(valid_observations(lines, ["station", "month", "hour", "temperature"]))
+    month = lambda m, c: F.sum(F.when(F.col("month") == m, F.col(c)))
+    return cells.groupBy("station").agg(
+        _mean().alias("annual_mean"), F.sum("n").alias("n_obs"),
+        *[F.coalesce(month(m, "total") / month(m, "n"), _mean()).alias(f"m{m:02d}") for m in MONTHS],
     )
 
 
@@ -71,24 +83,17 @@ def station_climate_clusters(lines: DataFrame, k: int = 6, seed: int = 7) -> Dat
 def fit_gap_fill_model(valid: DataFrame) -> dict[str, DataFrame]:
     """Additive model: station mean + station-by-month offset + hour-of-day offset.
 
-    Returns the three effect tables plus the global mean; each is a grouped
-    mean of residuals, so fitting is three aggregation passes.  The tables
-    are small (stations, stations by month, hours) and are checkpointed once
-    under ``spark.checkpoint.dir``, so the size check before each broadcast
-    and the join that follows do not aggregate the observations twice.
+    Returns the three effect tables plus the global mean, each the mean of what
+    the effects before it leave over.  All follow from the stored table of
+    ``temperature_cells``, whose size is bounded by the station catalogue.
     """
-    checkpoint_root(valid.sparkSession)
-    global_mean = valid.agg(F.avg("temperature").alias("g_mean")).checkpoint(eager=True)
-    station = valid.groupBy("station").agg(F.avg("temperature").alias("s_mean")).checkpoint(eager=True)
-    with_s = relational.lookup_join(valid, station, ["station"], how="inner")
-    season = with_s.groupBy("station", "month").agg(
-        F.avg(F.col("temperature") - F.col("s_mean")).alias("m_off")
-    ).checkpoint(eager=True)
-    with_m = relational.lookup_join(with_s, season, ["station", "month"], how="inner")
-    hour = with_m.groupBy("hour").agg(
-        F.avg(F.col("temperature") - F.col("s_mean") - F.col("m_off")).alias("h_off")
-    ).checkpoint(eager=True)
-    return {"global": global_mean, "station": station, "season": season, "hour": hour}
+    cells = temperature_cells(valid)
+    station = cells.groupBy("station").agg(_mean().alias("s_mean"))
+    month = cells.groupBy("station", "month").agg(_mean().alias("m_mean"))
+    season = month.join(station, ["station"]).select("station", "month", (F.col("m_mean") - F.col("s_mean")).alias("m_off"))
+    left_over = cells.join(month, ["station", "month"]).withColumn("rest", F.col("total") - F.col("n") * F.col("m_mean"))
+    hour = left_over.groupBy("hour").agg(_mean("rest").alias("h_off"))
+    return {"global": cells.agg(_mean().alias("g_mean")), "station": station, "season": season, "hour": hour}
 
 
 def predict_temperature(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def predict_temperature(model: dict[str, DataFrame], rows: DataFrame) -> DataFra
 def temperature_gap_fill(lines: DataFrame) -> DataFrame:
     """Fill missing or rejected temperatures with the model's estimate.
 
-    Fits on valid observations and returns every observation that is not
+    Fits on valid, plausible observations and returns every observation that is not
     valid: ``station``, ``observed_at``, ``year``, ``quality``, the original
     ``temperature``, ``filled_temperature`` (rounded estimate, tenths of a
     degree) and ``estimate``.

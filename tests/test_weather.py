@@ -262,3 +262,30 @@ def test_calendar_columns_ignore_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_station_reports_on_hand_worked_values(spark):
+    a, b = "01234567890", "00000000001"
+    readings = [
+        ("1990", "+0100", "1", a, "01010600"), ("1990", "+0200", "1", a, "01011800"), ("1990", "+0300", "2", a, "02010600"),
+        ("1991", "+0400", "1", a, "01010600"), ("1991", "+9999", "1", a, "01010600"), ("1990", "-0050", "5", b, "03050600"),
+    ]
+    lines = spark.createDataFrame(weather_rows([ncdc_line(*r) for r in readings]), WEATHER_SCHEMA)
+
+    def rows(report):
+        return sorted(tuple(r) for r in report(lines).collect())
+
+    assert rows(weather.station_year_temperature_stats) == [
+        (b, 1990, 1, -50, -50, -50.0), (a, 1990, 2, 100, 200, 150.0), (a, 1991, 1, 400, 400, 400.0)]
+    assert rows(weather.monthly_mean_temperature) == [(b, 1990, 3, 1, -50.0), (a, 1990, 1, 2, 150.0), (a, 1991, 1, 1, 400.0)]
+    assert rows(weather.daily_temperature_range) == [
+        (b, dt.date(1990, 3, 5), -50, -50, 0), (a, dt.date(1990, 1, 1), 100, 200, 100), (a, dt.date(1991, 1, 1), 400, 400, 0)]
+    assert rows(weather.diurnal_temperature_profile) == [(b, 6, 1, -50.0), (a, 6, 2, 250.0), (a, 18, 1, 200.0)]
+    assert rows(weather.distinct_stations_by_year) == [(1990, 2), (1991, 1)]
+    assert rows(weather.station_completeness) == [
+        (b, 1990, 1, 1, 0, 0, 1.0), (a, 1990, 3, 2, 0, 1, pytest.approx(2 / 3)), (a, 1991, 2, 1, 1, 0, 0.5)]
+    assert rows(weather.quality_counts_by_station_year) == [
+        (b, 1990, "5", 1), (a, 1990, "1", 2), (a, 1990, "2", 1), (a, 1991, "1", 2)]
+    assert rows(weather.yearly_temperature_anomaly) == [
+        (b, 1990, -50.0, -50.0, 0.0), (a, 1990, 150.0, pytest.approx(700 / 3), pytest.approx(-250 / 3)),
+        (a, 1991, 400.0, pytest.approx(700 / 3), pytest.approx(500 / 3))]

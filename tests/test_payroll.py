@@ -1,4 +1,4 @@
-"""Payroll parsing, reports and hierarchy walks on a small hand-built company."""
+"""Payroll parsing, reports and hierarchy walks on a small sample company."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from quarry.functions import fields
 from quarry.functions.dates import hire_date
 from quarry.operators import hierarchy, payroll
 
-# A made-up sample company: four departments and twelve employees.
+# The well-known EMP and DEPT sample rows: four departments and twelve employees.
 DEPTS = ["10,ACCOUNTING,NEW YORK", "20,RESEARCH,DALLAS", "30,SALES,CHICAGO", "40,OPERATIONS,BOSTON"]
 EMPS = [
     "7369,SMITH,CLERK,7902,17-12月-80,800,,20",
@@ -259,3 +259,22 @@ def test_amounts_and_dates_refuse_a_trailing_carriage_return(spark):
 def test_mean_salary_is_not_rounded(spark):
     rows = spark.createDataFrame([("clerk", Decimal("0.01")), ("clerk", Decimal("0")), ("clerk", Decimal("0"))], "job string, salary decimal(18,2)")
     assert payroll.job_salary_stats(rows).first().avg_salary == 0.01 / 3
+
+
+def test_current_employee_reports_on_hand_worked_values(company):
+    accepted, depts = company
+    current = payroll.current_employees(accepted)
+    pay = sorted(tuple(r) for r in payroll.dept_total_compensation(current, depts).collect())
+    assert pay == [("10", 3, 8750.0, 0.0, 8750.0), ("20", 3, 6775.0, 0.0, 6775.0), ("30", 6, 9400.0, 2200.0, 11600.0)]
+    hires = sorted(tuple(r) for r in payroll.hires_by_year_and_dept(current).collect())
+    assert hires == [(1980, "20", 1), (1981, "10", 2), (1981, "20", 2), (1981, "30", 6), (1982, "10", 1)]
+    jobs = {r.job: (r.n, r.min_salary, r.max_salary, r.avg_salary) for r in payroll.job_salary_stats(current).collect()}
+    assert jobs == {
+        "ANALYST": (1, 3000, 3000, 3000.0), "PRESIDENT": (1, 5000, 5000, 5000.0), "SALESMAN": (4, 1250, 1600, 1400.0),
+        "CLERK": (3, 800, 1300, pytest.approx(3050 / 3)), "MANAGER": (3, 2450, 2975, pytest.approx(8275 / 3))}
+
+
+def test_duplicate_employee_ids_tell_copies_from_changes(spark):
+    lines = [*EMPS, EMPS[1], EMPS[0].replace(",800,", ",900,")]
+    got = payroll.duplicate_employee_ids(payroll.accepted_employee_lines(emp_df(spark, lines))).collect()
+    assert sorted(tuple(r) for r in got) == [("7369", 2, 2, True), ("7499", 2, 1, False)]

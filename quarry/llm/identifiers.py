@@ -4,7 +4,9 @@ E-mail and IP addresses, payment cards and phone numbers are found by form.
 These seeds vote for the lexical patterns they stand in (two words before; one
 before and one after).  Patterns that mostly hold identifiers vote in turn for
 the unknown number-like strings found in them, and those strengthen further
-patterns in the next round.
+patterns in the next round.  Number-like strings may be written in groups, like
+national phone numbers.  Any other string counts as an e-mail address where a
+pattern stands around it that mostly holds those, which finds disguised ones.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.skew import join_counted
@@ -29,6 +31,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _NUMBER_LIKE = re.compile(r"(?<!\S)(?=[^\s0-9]*[0-9])\S{6,}")
+_GROUPS = re.compile(r"(?<!\w)\(?[A-Z]*[0-9]+(?:(?:\.|[ ()/-]{1,3})[0-9]+)+(?!\w)")
+_STRING = re.compile(r"\S+")
 _EDGE = ".,;:!?()[]{}<>\"'|*#$%&"
 
 
@@ -68,10 +72,18 @@ def known_identifiers(text: str) -> list[tuple[str, int, int]]:
 
 
 def _unknown(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[None, int, int]]:
-    """Strings of six or more characters, three of them digits, outside the known identifiers."""
+    """Strings of six or more characters, three of them digits, outside the known identifiers.
+
+    Groups of digits with spaces between them are one string; a long group is also a string of its own.
+    """
     if not _DIGIT.search(text):
         return
-    taken = sorted((a, b) for _, a, b in known)
+    taken, free = sorted((a, b) for _, a, b in known), 0
+    for a, b in [*taken, (len(text), len(text))]:
+        for m in _GROUPS.finditer(text, free, a):
+            if " " in m.group() and len(m.group()) >= 6 and len(_DIGIT.findall(m.group())) >= 3:
+                yield None, *m.span()
+        free = max(free, b)
     for m in _NUMBER_LIKE.finditer(text):
         word = m.group()
         start = m.start() + len(word) - len(word.lstrip(_EDGE))
@@ -82,12 +94,42 @@ def _unknown(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[Non
             yield None, start, end
 
 
-def _contexts(text: str, start: int, end: int) -> list[str]:
-    tidy = lambda words: [re.sub("[0-9]", "0", x.strip(_EDGE).lower()) for x in words]
-    before, after = tidy(text[max(0, start - 100) : start].split()[-2:]), tidy(text[end : end + 100].split()[:1])
+def _tidy(text: str) -> list[str]:
+    """The words as patterns have them; those of punctuation only are empty."""
+    return [x.strip(_EDGE) for x in _DIGIT.sub("0", text.lower()).split()]
+
+
+def _patterns(before: list[str], after: list[str]) -> list[str]:
     return ([" ".join(before) + " _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    before, after = _tidy(text[max(0, start - 100) : start]), _tidy(text[end : end + 100])
+    return _patterns([x for x in before if x][-2:], [x for x in after if x][:1])
+
+
+def _held(text: str, patterns: set[str], last: set[str]) -> Iterator[tuple[str, int, int]]:
+    """Pattern, start and end of every string in one of the patterns that is neither known nor number-like.
+
+    ``last`` has the words that stand right before the string in any of the patterns.
+    """
+    words = _tidy(text)
+    at = [i for i, x in enumerate(words) if x]
+    found = [(p, at[n]) for n in range(1, len(at)) if words[at[n - 1]] in last
+             for p in _patterns([words[i] for i in at[max(0, n - 2) : n]], [words[i] for i in at[n + 1 : n + 2]]) if p in patterns]
+    if not found:
+        return
+    known, places = known_identifiers(text), [m.span() for m in _STRING.finditer(text)]
+    taken = bytearray(len(text))
+    for _, a, b in [*known, *_unknown(text, known)]:
+        taken[a:b] = b"x" * (b - a)
+    for pattern, i in found:
+        start, end = places[i]
+        if not any(taken[start:end]):
+            word = text[start:end]
+            yield pattern, start + len(word) - len(word.lstrip(_EDGE)), end - len(word) + len(word.rstrip(_EDGE))
+
+
 _MENTION = "struct<kind: string, start: long, end: long, value: string, contexts: array<string>>"
 _MENTIONS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                 ("value", pa.string()), ("contexts", pa.list_(pa.string()))]))
@@ -106,8 +148,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": batch.column("doc_id"), "row": batch.column("row"), "mentions": pa.array(mentions, _MENTIONS)})
 
 
-def _discover(mentions: DataFrame, rounds: int) -> DataFrame:
-    """Score the graph of patterns and strings: value, kind of every unknown string found."""
+def _discover(mentions: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Score the graph of patterns and strings: value, kind of every unknown string found, and the patterns trusted."""
     edges = mentions.select(
         F.xxhash64("m.value").alias("value"), F.col("m.kind").alias("kind"), F.explode("m.contexts").alias("pattern"),
     ).withColumn("pattern", F.xxhash64("pattern")).groupBy("value", "pattern").agg(F.max("kind").alias("kind")).checkpoint()
@@ -122,7 +164,37 @@ def _discover(mentions: DataFrame, rounds: int) -> DataFrame:
         found = reached.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"), F.count("*").alias("n"))
         found = found.select("value", "best.kind", "best.score", "n").checkpoint()
         votes = seeds.unionByName(join_counted(unknown, found, ["value"], "pattern").select("pattern", "value", "kind", "score"))
-    return found.select("value", F.col("kind").alias("guess"), "n")
+    return found.select("value", F.col("kind").alias("guess"), "n"), patterns
+
+
+def _disguised(rows: DataFrame, mentions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Strings of any form in patterns of e-mail addresses: row, guess, start, end.
+
+    All strings that a pattern holds count towards its confidence here, so one
+    that also holds ordinary words finds nothing.  The patterns pass through the
+    driver.
+    """
+    texts = mentions.select(F.explode("m.contexts").alias("text")).withColumn("pattern", F.xxhash64("text"))
+    trusted = texts.join(F.broadcast(patterns.filter("kind = 'email'")), "pattern").groupBy("text").agg(
+        F.first("score").alias("score"), F.first("n").alias("n")).checkpoint()
+    held = {x.text for x in trusted.select("text").collect()}
+    last = {x for a, b, _ in (p.split(" ") for p in held) for x in ((a, b) if b == "_" else (b,))}
+    sent = rows.sparkSession.sparkContext.broadcast((held, last))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, pattern, a, b, text[a:b].lower())
+                     for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True)
+                     for pattern, a, b in _held(text or "", *sent.value)]
+            yield pa.RecordBatch.from_pylist([dict(zip(_HELD.names, x, strict=True)) for x in found], _HELD)
+
+    strings = rows.select("row", "text").mapInArrow(find, "row long, text string, start long, end long, value string").checkpoint()
+    others = strings.groupBy("text").agg(F.countDistinct("value").alias("others"))
+    sure = trusted.join(others, "text").filter(F.col("score") * F.col("n") >= CONFIDENCE * (F.col("n") + F.col("others")))
+    return strings.join(F.broadcast(sure.select("text")), "text").select("row", F.lit("email").alias("guess"), "start", "end").distinct()
+
+
+_HELD = pa.schema([("row", pa.int64()), ("text", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 
 
 def find_identifiers(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -137,9 +209,13 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = rows.mapInArrow(_find, f"doc_id {kind}, row long, mentions array<{_MENTION}>").checkpoint()
     mentions = found.select("row", F.explode("mentions").alias("m"))
-    guesses = _discover(mentions, rounds)
+    guesses, patterns = _discover(mentions, rounds)
     unknown = mentions.filter("m.kind IS NULL").select("row", F.xxhash64("m.value").alias("value"), "m.start", "m.end").distinct()
-    added = join_counted(unknown, guesses, ["value"], "row").groupBy("row").agg(
+    added = join_counted(unknown, guesses, ["value"], "row").select("row", "guess", "start", "end")
+    added = added.unionByName(_disguised(rows, mentions, patterns))
+    # Of a string in groups and a part of it, the whole string stays.
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    added = added.withColumn("upto", F.max("end").over(earlier)).filter("upto IS NULL OR upto <= start").groupBy("row").agg(
         F.collect_list(_span(F.col("guess"), F.col("start"), F.col("end"), seed=False)).alias("added"))
     seeds = F.transform(F.filter("mentions", lambda m: m.kind.isNotNull()), lambda m: _span(m.kind, m.start, m.end, seed=True))
     return found.join(added, "row", "left").select(

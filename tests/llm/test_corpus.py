@@ -176,6 +176,27 @@ def test_identifiers_by_form_and_context(spark):
     assert got[14] == [("card", "4111 1111 1111 1111", True), ("phone", "+1 (555) 010-9999", True)] and got[15] == []
 
 
+def test_identifiers_in_groups_and_without_digits(spark):
+    # All identifiers here are made up.
+    texts = [f"please call me at +44 20 7946 0{i:03d} tonight" for i in range(12)]
+    texts += [f"you can write to <anna{x}@mail.example.com> any time" for x in "abcdefghijkl"]
+    texts += [f"we like to talk {x}" for x in ("me", "them")]
+    texts += ["please call me at 0171 234 5678 tonight", "10.0.0.1 (0171) 234 5679", "you can write to jane(at)example any time"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end], s.seed) for s in r.spans] for r in identifiers.find_identifiers(docs).collect()}
+    assert got[26] == [("phone", "0171 234 5678", False)]
+    assert got[27] == [("ip", "10.0.0.1", True)]
+    assert got[28] == [("email", "jane(at)example", False)]
+    assert got[24] == got[25] == [] and all(len(got[i]) == 1 for i in range(24))
+
+
+def test_ordinary_words_are_no_identifiers(spark):
+    # All identifiers here are made up.
+    texts = [f"just write to anna{x}@mail.example.com" for x in "abcd"] + [f"just write to {x}" for x in ("me", "them", "us")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [len(r.spans) for r in identifiers.find_identifiers(docs).orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0, 0]
+
+
 def test_empty_tables(docs, spark):
     none, bench = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert exact.exact_copies(none).count() == 0

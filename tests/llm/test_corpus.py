@@ -11,6 +11,7 @@ import pytest
 from quarry.llm import contamination, exact, identifiers, lines, mixing, shards, similar, substrings, tokens, toxicity
 from quarry.llm.components import components
 from quarry.llm.cuckoo import CuckooFilter
+from quarry.llm.skew import join_counted
 
 SCHEMA = "doc_id long, text string, row int, shard string"
 
@@ -109,6 +110,20 @@ def test_components_of_chains_stars_and_random_edges(spark):
     assert len(got) == len(label) and {r.node: r.label for r in got} == label
 
 
+def test_join_is_whole_when_many_keys_are_equally_common(spark):
+    def stir(batches):  # another order each time that the rows are computed
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    counted = spark.range(3000).selectExpr("id AS key", "4L AS n").mapInArrow(stir, "key long, n long")
+    rows = spark.range(12000).selectExpr("id % 3000 AS key", "id AS row")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert join_counted(rows, counted, ["key"], "row").count() == 12000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_similar_documents(docs):
     got = [(r.doc_id, r.class_id, r.n_links) for r in similar.similar_documents(docs).collect()]
     assert sorted(x for x in got if x[1] == 1 and x[0]) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]

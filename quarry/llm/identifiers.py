@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from quarry.llm.skew import join_counted
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of voting; confidence that a pattern or string must reach; known strings a pattern needs.
-ROUNDS, CONFIDENCE, SUPPORT = 3, 0.8, 3
+#: Confidence that a pattern or string must reach; known strings a pattern needs.
+CONFIDENCE, SUPPORT = 0.8, 3
+#: Voting ends when no string is new and no score has risen by more than this.
+SETTLED = 0.01
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -148,21 +150,26 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": batch.column("doc_id"), "row": batch.column("row"), "mentions": pa.array(mentions, _MENTIONS)})
 
 
-def _discover(mentions: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
+def _discover(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score the graph of patterns and strings: value, kind of every unknown string found, and the patterns trusted."""
     edges = mentions.select(
         F.xxhash64("m.value").alias("value"), F.col("m.kind").alias("kind"), F.explode("m.contexts").alias("pattern"),
     ).withColumn("pattern", F.xxhash64("pattern")).groupBy("value", "pattern").agg(F.max("kind").alias("kind")).checkpoint()
     seeds = edges.filter("kind IS NOT NULL").select("pattern", "value", "kind", F.lit(1.0).alias("score"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
-    unknown, votes, found = edges.filter("kind IS NULL").select("value", "pattern"), seeds, None
-    for _ in range(rounds):
+    unknown, votes, rise = edges.filter("kind IS NULL").select("value", "pattern"), seeds, 1.0
+    found = unknown.limit(0).select("value", F.lit("").alias("kind"), F.lit(0.0).alias("score"))
+    while rise > SETTLED:
         patterns = votes.groupBy("pattern", "kind").agg(F.sum("score").alias("score"), F.count("*").alias("support"))
         patterns = patterns.filter(F.col("support") >= SUPPORT).join(sizes, "pattern").withColumn("score", F.col("score") / F.col("n"))
         patterns = patterns.filter(F.col("score") >= CONFIDENCE).select("pattern", "kind", "score", "n")
-        reached = join_counted(unknown, patterns, ["pattern"], "value")
-        found = reached.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"), F.count("*").alias("n"))
-        found = found.select("value", "best.kind", "best.score", "n").checkpoint()
+        reached = join_counted(unknown, patterns, ["pattern"], "value").select("value", "kind", "score", F.lit(0.0).alias("before"))
+        # What was found stays found, so the scores only rise and voting ends.
+        reached = reached.unionByName(found.select("value", "kind", "score", F.col("score").alias("before")))
+        found = reached.groupBy("value").agg(
+            F.max(F.struct("score", "kind")).alias("best"), F.count("*").alias("n"), F.max("before").alias("before"))
+        found = found.select("value", "best.kind", "best.score", "n", "before").checkpoint()
+        rise = found.agg(F.max(F.col("score") - F.col("before"))).first()[0] or 0.0
         votes = seeds.unionByName(join_counted(unknown, found, ["value"], "pattern").select("pattern", "value", "kind", "score"))
     return found.select("value", F.col("kind").alias("guess"), "n"), patterns
 
@@ -197,7 +204,7 @@ def _disguised(rows: DataFrame, mentions: DataFrame, patterns: DataFrame) -> Dat
 _HELD = pa.schema([("row", pa.int64()), ("text", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 
 
-def find_identifiers(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def find_identifiers(docs: DataFrame) -> DataFrame:
     """Find personal identifiers in every text.
 
     Returns doc_id and spans, an array of kind, start, end (in characters, end
@@ -209,7 +216,7 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = rows.mapInArrow(_find, f"doc_id {kind}, row long, mentions array<{_MENTION}>").checkpoint()
     mentions = found.select("row", F.explode("mentions").alias("m"))
-    guesses, patterns = _discover(mentions, rounds)
+    guesses, patterns = _discover(mentions)
     unknown = mentions.filter("m.kind IS NULL").select("row", F.xxhash64("m.value").alias("value"), "m.start", "m.end").distinct()
     added = join_counted(unknown, guesses, ["value"], "row").select("row", "guess", "start", "end")
     added = added.unionByName(_disguised(rows, mentions, patterns))

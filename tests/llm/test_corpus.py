@@ -212,6 +212,16 @@ def test_ordinary_words_are_no_identifiers(spark):
     assert [len(r.spans) for r in identifiers.find_identifiers(docs).orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0, 0]
 
 
+def test_identifiers_at_the_end_of_a_long_chain(spark):
+    # All identifiers here are made up.  Each step's patterns hold all strings of the step before and one new one.
+    names = "abcdefghijkl"
+    steps = [[f"anna{x}@mail.example.com" for x in names]] + [[f"{x}{s}-1234" for x in names] for s in "uvwxyz"]
+    texts = [f"step{s} form{x} {value}" for s, old, new in zip("uvwxyz", steps, steps[1:], strict=False)
+             for x, own in zip(names, new, strict=True) for value in [*old, own]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert identifiers.find_identifiers(docs).filter("size(spans) = 0").count() == 0
+
+
 def test_empty_tables(docs, spark):
     none, bench = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert exact.exact_copies(none).count() == 0

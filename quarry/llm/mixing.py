@@ -61,10 +61,12 @@ def word_count(text: str = "text") -> Column:
 
 def mix(
     docs: DataFrame, levels: Sequence[Column], weights: Mapping[tuple, float], share: float = 1.0, epochs: int = 1, seed: int = 0,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """Select documents so that their words follow the weights.
 
-    The budget is ``share`` of all words; no document is taken more than
+    ``tokens`` is the size of each document to use instead of its words, such as
+    its token count, which also holds for scripts without spaces; null is 0.  The budget is ``share`` of all words; no document is taken more than
     ``epochs`` times.  Returns each selected row with its columns as they were in
     the struct ``doc``, its ``leaf`` (the values of ``levels``, null as an empty
     string) and the ``epoch`` that took it.  A leaf gives whole epochs and then
@@ -75,7 +77,8 @@ def mix(
     spark = docs.sparkSession
     leaf = F.array(*[F.coalesce(x.cast("string"), F.lit("")) for x in levels])
     row = F.xxhash64("doc_id", "text")
-    sizes = docs.select(leaf.alias("leaf"), row.alias("row"), word_count().alias("words")).checkpoint()
+    size = word_count() if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")
+    sizes = docs.select(leaf.alias("leaf"), row.alias("row"), size.alias("words")).checkpoint()
     totals = sizes.groupBy("leaf").agg(F.sum("words").alias("words")).limit(MAX_LEAVES + 1).collect()
     if len(totals) > MAX_LEAVES:
         raise ValueError(f"a mixture has at most {MAX_LEAVES} leaves; use coarser levels")

@@ -165,6 +165,14 @@ def test_shortages_go_to_siblings_first(docs):
     assert 0 < half.count() < docs.count() and half.columns == docs.columns
 
 
+def test_mixture_by_token_counts(spark):
+    from pyspark.sql import functions as F
+    rows = [(i, "日本語の文章" if i % 2 else "six words in a short text", 6, "ja" if i % 2 else "en") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens long, lang string")
+    mixed = mixing.mix(docs, [F.col("lang")], {}, share=0.5, tokens=F.col("n_tokens"))
+    assert Counter(r.lang for r in mixed.select("doc.lang").collect()) == {"ja": 50, "en": 50}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand for toxic ones.
     texts = [(i, " ".join([*prose(i, 80), *(["grumblefex"] * (i % 4 == 0)), *prose(i + 9999, 20)])) for i in range(400)]

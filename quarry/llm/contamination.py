@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from quarry.llm import flat
 WINDOW = 13
 #: A document is contaminated when benchmark passages cover at least one in so many of its words.
 ONE_IN = 20
-#: Text of the benchmark that is sent to every task; a larger benchmark is searched in several passes.
+#: Text of the benchmark that a task holds at a time; a larger benchmark is searched in parts of about this size.
 MAX_BENCHMARK_BYTES = 64 << 20
 
 
@@ -115,31 +116,41 @@ def search(words: np.ndarray, first: np.ndarray, test: Passages) -> tuple[np.nda
     return suffix, place[found], length
 
 
-def _measure(batch: pa.RecordBatch, tests: Passages) -> Iterator[dict]:
-    for i, j, data, offsets in flat.blocks(batch.column("text")):
-        words, first = _words(data, offsets)
-        suffix, at, length = search(words, first, tests)
-        edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + tests.need[suffix], minlength=len(words) + 1)
-        hit = np.cumsum(edges)[:-1] > 0
-        row = np.searchsorted(first, at, "right") - 1
-        items: list[set[str]] = [set() for _ in range(j - i)]
-        for pair in np.unique(row * len(tests.ids) + tests.item[suffix]).tolist():
-            items[pair // len(tests.ids)].add(tests.ids[pair % len(tests.ids)])
-        best = np.lexsort((at, -length, row))
-        best = best[np.unique(row[best], return_index=True)[1]]
-        longest = {int(row[k]): (int(length[k]), tests.ids[tests.item[suffix[k]]], int(at[k] - first[row[k]])) for k in best}
-        for n, (size, hits) in enumerate(zip(np.diff(first).tolist(), flat.row_sums(hit, first).tolist(), strict=True)):
-            more = longest.get(n, (0, None, None))
-            yield {"n_words": size, "n_hit": hits, "items": sorted(items[n]),
-                   "longest": more[0], "longest_item": more[1], "longest_at": more[2]}
-
-
-def _passages(docs: DataFrame, benchmark: DataFrame, window: int):
+def _measure(batch: pa.RecordBatch, parts: list[Broadcast]) -> list[dict]:
+    """What all parts of the benchmark find in each text; one part at a time is held in memory."""
+    found = [{"n_words": 0, "n_hit": 0, "items": set(), "longest": 0, "longest_item": None, "longest_at": None} for _ in range(len(batch))]
+    covered: dict[int, np.ndarray] = {}
+    for part in parts:
+        tests = part.value
+        for i, j, data, offsets in flat.blocks(batch.column("text")):
+            words, first = _words(data, offsets)
+            suffix, at, length = search(words, first, tests)
+            edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + tests.need[suffix], minlength=len(words) + 1)
+            covered[i] = (np.cumsum(edges)[:-1] > 0) | covered.get(i, False)
+            row = np.searchsorted(first, at, "right") - 1
+            for pair in np.unique(row * len(tests.ids) + tests.item[suffix]).tolist():
+                found[i + pair // len(tests.ids)]["items"].add(tests.ids[pair % len(tests.ids)])
+            best = np.lexsort((at, -length, row))
+            for k in best[np.unique(row[best], return_index=True)[1]]:
+                one, size, start = found[i + row[k]], int(length[k]), int(at[k] - first[row[k]])
+                if size > one["longest"] or size == one["longest"] and start < one["longest_at"]:
+                    one |= {"longest": size, "longest_item": tests.ids[tests.item[suffix[k]]], "longest_at": start}
+            for n, (size, hits) in enumerate(zip(np.diff(first).tolist(), flat.row_sums(covered[i], first).tolist(), strict=True), i):
+                found[n] |= {"n_words": size, "n_hit": hits}
+        if len(parts) > 1:
+            del tests
+            vars(part).pop("_value", None)  # the worker's copy, which is read from disk again when needed
+    return [x | {"items": sorted(x["items"])} for x in found]
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, window: int) -> list[Broadcast]:
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search at most {MAX_BENCHMARK_BYTES} at a time")
-    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")), "text").collect()
-    return docs.sparkSession.sparkContext.broadcast(Passages([x[0] for x in rows], [x[1] for x in rows], window))
+    parts, sent = -(-size // MAX_BENCHMARK_BYTES) or 1, []
+    for n in range(parts):
+        part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == n) if parts > 1 else benchmark
+        rows = part.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")), "text").collect()
+        sent.append(docs.sparkSession.sparkContext.broadcast(Passages([x[0] for x in rows], [x[1] for x in rows], window)))
+    return sent
 
 
 def _contaminated(row: dict, one_in: int) -> bool:
@@ -164,7 +175,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist(list(_measure(batch, tests.value)), _FOUND)
+            found = pa.RecordBatch.from_pylist(_measure(batch, tests), _FOUND)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found.columns], ["doc_id", *_FOUND.names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -178,6 +189,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not _contaminated(x, one_in) for x in _measure(batch, tests.value)], pa.bool_()))
+            yield batch.filter(pa.array([not _contaminated(x, one_in) for x in _measure(batch, tests)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

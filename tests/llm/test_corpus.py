@@ -92,6 +92,19 @@ def test_benchmark_matches(spark, docs):
     assert kept.columns == docs.columns and {4, 5, 9}.isdisjoint(r.doc_id for r in kept.collect())
 
 
+def test_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    items = [(f"i{n}", " ".join(prose(50 + n, 15))) for n in range(8)]
+    # Each item covers 3% of the first text's words.
+    texts = [" ".join([items[0][1], *prose(90, 380), *[x for _, t in items[1:] for x in t.split()]]), items[3][1], "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    whole = sorted(contamination.benchmark_matches(docs, bench).collect())
+    monkeypatch.setattr(contamination, "MAX_BENCHMARK_BYTES", 200)
+    assert sorted(contamination.benchmark_matches(docs, bench).collect()) == whole
+    assert whole[0].n_hit == 120 and len(whole[0]["items"]) == 8
+    assert sorted(r.doc_id for r in contamination.remove_contaminated(docs, bench).collect()) == [2, 3]
+
+
 def test_suffix_array_orders_suffixes():
     words = np.random.default_rng(3).integers(0, 3, 200)
     order = contamination.suffix_array(words, 200)

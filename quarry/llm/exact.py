@@ -2,7 +2,7 @@
 
 Every input partition sorts the 64-bit fingerprints of its texts and sends each
 owner (a range of the fingerprint space) its share as one Golomb-Rice coded
-block.  Owners answer with bitmaps that mark fingerprints seen more than once
+block, each fingerprint once with a mark if several rows have it.  Owners answer with bitmaps that mark fingerprints seen more than once
 anywhere.  Only the documents so marked are then grouped by their whole text,
 which settles equality byte for byte.
 """
@@ -41,6 +41,13 @@ def decode(code: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate([np.array([first], np.uint64), steps]), dtype=np.uint64)
 
 
+def _bits(packed: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=size).astype(bool)
+
+
+_SENT = "sender long, owner int, code binary, again binary, rows binary, first binary"
+
+
 def _send(owners: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = TaskContext.get().partitionId() << 32
@@ -52,19 +59,24 @@ def _send(owners: int):
             owner = ((prints >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
             names, at = np.unique(owner, return_index=True)
             parts = list(zip(at, [*at[1:], len(prints)], strict=True))
+            first = np.append(True, prints[1:] != prints[:-1])[: len(prints)]
+            again = ~np.append(first[1:], True)[: len(prints)]  # the next row has the same fingerprint
             yield pa.RecordBatch.from_pydict({
                 "sender": pa.array([sender] * len(names), pa.int64()), "owner": pa.array(names),
-                "code": pa.array([encode(prints[a:b]) for a, b in parts], pa.binary()),
+                "code": pa.array([encode(prints[a:b][first[a:b]]) for a, b in parts], pa.binary()),
+                "again": pa.array([np.packbits(again[a:b][first[a:b]]).tobytes() for a, b in parts], pa.binary()),
                 "rows": pa.array([rows[a:b].tobytes() for a, b in parts], pa.binary()),
+                "first": pa.array([np.packbits(first[a:b]).tobytes() for a, b in parts], pa.binary()),
             })
             sender += 1
     return send
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    """Mark, for each sender, the fingerprints that this owner received more than once."""
+    """Mark, for each sender, the fingerprints that more than one row has."""
     codes = [decode(x) for x in sent.column("code").to_pylist()]
-    every = np.sort(np.concatenate(codes))
+    again = [x[_bits(y, len(x))] for x, y in zip(codes, sent.column("again").to_pylist(), strict=True)]
+    every = np.sort(np.concatenate(codes + again))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
     marks = [np.isin(x, twice) for x in codes]
     told = np.flatnonzero([x.any() for x in marks])
@@ -76,9 +88,10 @@ def _answer(sent: pa.Table) -> pa.Table:
 
 def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, marks in zip(batch.column("rows").to_pylist(), batch.column("marks").to_pylist(), strict=True):
+        for rows, first, marks in zip(*(batch.column(x).to_pylist() for x in ("rows", "first", "marks")), strict=True):
             rows = np.frombuffer(rows, np.int64)
-            marked = np.unpackbits(np.frombuffer(marks, np.uint8), count=len(rows)).astype(bool)
+            place = np.cumsum(_bits(first, len(rows))) - 1
+            marked = _bits(marks, int(place[-1]) + 1)[place]
             yield pa.RecordBatch.from_pydict({"row": pa.array(rows[marked])})
 
 
@@ -94,12 +107,11 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    sent = texts.select(F.xxhash64("text").alias("print"), "row").mapInArrow(
-        _send(owners), "sender long, owner int, code binary, rows binary").checkpoint()
-    marks = sent.select("sender", "owner", "code").groupBy("owner").applyInArrow(
+    sent = texts.select(F.xxhash64("text").alias("print"), "row").mapInArrow(_send(owners), _SENT).checkpoint()
+    marks = sent.select("sender", "owner", "code", "again").groupBy("owner").applyInArrow(
         _answer, "sender long, owner int, marks binary")
-    suspects = sent.select("sender", "owner", "rows").join(marks, ["sender", "owner"]).select(
-        "rows", "marks").mapInArrow(_suspects, "row long").distinct()
+    suspects = sent.select("sender", "owner", "rows", "first").join(marks, ["sender", "owner"]).select(
+        "rows", "first", "marks").mapInArrow(_suspects, "row long").distinct()
     groups = (
         texts.join(suspects, "row").groupBy("text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

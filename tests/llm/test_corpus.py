@@ -44,6 +44,15 @@ def test_exact_copies(docs, rows):
     assert {r.keep_id for r in got if r.group_size == 3} == {2}
 
 
+def test_a_very_common_text_is_sent_once_a_batch(spark):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "if(id % 3 = 0, 'common', concat('text ', id)) AS text")
+    sent = rows.selectExpr("xxhash64(text) AS print", "doc_id AS row").mapInArrow(exact._send(4), exact._SENT).collect()
+    assert sum(len(exact.decode(bytes(r.code))) for r in sent) == 2001
+    assert sum(len(r.rows) for r in sent) == 8 * 3000
+    got = exact.exact_copies(rows, owners=4).collect()
+    assert Counter((r.group_size, r.kept) for r in got) == {(1000, False): 999, (1000, True): 1, (1, True): 2000}
+
+
 @pytest.mark.parametrize("values", [[5], [0, 0, 2**64 - 1], list(range(0, 10**6, 997))])
 def test_fingerprint_code_round_trip(values):
     values = np.array(values, np.uint64)

@@ -177,9 +177,9 @@ def _discover(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _disguised(rows: DataFrame, mentions: DataFrame, patterns: DataFrame) -> DataFrame:
     """Strings of any form in patterns of e-mail addresses: row, guess, start, end.
 
-    All strings that a pattern holds count towards its confidence here, so one
-    that also holds ordinary words finds nothing.  The patterns pass through the
-    driver.
+    All different strings that a pattern holds count towards its confidence here,
+    so one that holds many ordinary words finds nothing; the few words among very
+    many addresses are found with them.  The patterns pass through the driver.
     """
     texts = mentions.select(F.explode("m.contexts").alias("text")).withColumn("pattern", F.xxhash64("text"))
     trusted = texts.join(F.broadcast(patterns.filter("kind = 'email'")), "pattern").groupBy("text").agg(

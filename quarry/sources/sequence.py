@@ -1,13 +1,13 @@
 """SequenceFile sources and sinks.
 
-Spark has no DataFrame source for Hadoop SequenceFiles, so this module uses
-the RDD API at the boundary only: ``sc.sequenceFile`` to read (key and value
-classes and the codec come from each file's header) and
-``saveAsNewAPIHadoopFile`` to write.  Rows pass through Python workers here,
-so keep these steps at the start or end of a plan.  Partition order survives
-the write: partition *i* becomes file ``part-r-0000i``.  The Hadoop writer
-cannot replace an existing folder, so each write goes to a folder beside the
-output path and takes its place once it is complete.
+Spark has no DataFrame source for Hadoop SequenceFiles, so this module reads
+and writes them through Hadoop's own formats.  Rows go straight from typed
+Spark rows to Hadoop records and back inside the JVM, with the converters that
+Spark ships for this purpose: no Python worker takes part.  Key and value
+classes and the codec of an input come from each file's header.  Partition
+order survives the write: partition *i* becomes file ``part-r-0000i``.  The
+Hadoop writer cannot replace an existing folder, so each write goes to a folder
+beside the output path and takes its place once it is complete.
 """
 
 from __future__ import annotations
@@ -48,16 +48,27 @@ def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
             raise OSError(f"could not move {old} to {new}")
 
 
+def _record_encoder(jvm):
+    """The encoder of rows with an int ``_1`` (NULL for no key) and a string ``_2``."""
+    encoders = jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(encoders.INT(), encoders.STRING())
+
+
 def read_sequence_file(
     spark: SparkSession, path: str, keyed: bool = True, min_partitions: int | None = None
 ) -> DataFrame:
     """Keyed ``(key int, value string)`` or keyless ``(value string)`` records of a file or folder."""
-    sc = spark.sparkContext
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
+    classes = [jvm.java.lang.Class.forName(name) for name in (INT if keyed else NULL, TEXT)]
+    records = sc._jsc.sequenceFile(path, *classes, min_partitions or sc.defaultMinPartitions)
+    conf = jvm.org.apache.spark.util.SerializableConfiguration.broadcast(sc._jsc.sc())
+    unwrap = jvm.org.apache.spark.api.python.WritableToJavaConverter(conf)
+    plain = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(records.rdd(), unwrap, unwrap)
     if keyed:
-        rdd = sc.sequenceFile(path, INT, TEXT, minSplits=min_partitions)
-        return spark.createDataFrame(rdd, "key int, value string", verifySchema=False)
-    rdd = sc.sequenceFile(path, NULL, TEXT, minSplits=min_partitions)
-    return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "value string", verifySchema=False)
+        typed = spark._jsparkSession.createDataset(plain, _record_encoder(jvm))
+        return DataFrame(typed.toDF(), spark).toDF("key", "value")
+    values = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(plain.toJavaRDD()).values().rdd()
+    return DataFrame(spark._jsparkSession.createDataset(values, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
 
 
 def write_sequence_file(
@@ -74,18 +85,20 @@ def write_sequence_file(
     complete; it is kept beside it under the name ``<path>.earlier-<time>``, for
     the owner to delete.  ``codec='gzip'`` writes block-compressed gzip.
     """
-    conf = dict(GZIP_BLOCK) if codec == "gzip" else {_COMPRESS: "false"}
-    if key is None:
-        rdd = df.select(F.col(value).cast("string")).rdd.map(lambda r: (None, r[0]))
-        key_class = NULL
-    else:
-        rdd = df.select(F.col(key).cast("int"), F.col(value).cast("string")).rdd.map(
-            lambda r: (r[0], r[1])
-        )
-        key_class = INT
+    spark = df.sparkSession
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
+    for name, setting in (GZIP_BLOCK if codec == "gzip" else {_COMPRESS: "false"}).items():
+        conf.set(name, setting)
+    number = F.lit(None) if key is None else F.col(key)
+    rows = df.select(number.cast("int").alias("_1"), F.col(value).cast("string").alias("_2"))
+    typed = getattr(rows._jdf, "as")(_record_encoder(jvm)).rdd()
+    wrap = jvm.org.apache.spark.api.python.JavaToWritableConverter()
+    records = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(typed, wrap, wrap).toJavaRDD()
     staged = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
-    rdd.saveAsNewAPIHadoopFile(staged, _OUTPUT_FORMAT, keyClass=key_class, valueClass=TEXT, conf=conf)
-    _swap_in(df.sparkSession, staged, path)
+    classes = [jvm.java.lang.Class.forName(name) for name in (NULL if key is None else INT, TEXT, _OUTPUT_FORMAT)]
+    jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(records).saveAsNewAPIHadoopFile(staged, *classes, conf)
+    _swap_in(spark, staged, path)
     return path
 
 

@@ -31,7 +31,7 @@ EMPLOYEE_FIELDS = [
 ]
 DEPT_FIELDS = ["dept_id", "dept_name", "city"]
 CURRENT_COLUMNS = [
-    "emp_id", "file_path", "line_no", "name", "job", "manager_id", "hire_date",
+    "emp_id", "file_path", "line_no", "name", "job", "manager_id", "hire_date_raw", "hire_date",
     "salary", "commission", "dept_id",
 ]
 
@@ -245,12 +245,14 @@ def city_total_salary(accepted: DataFrame, depts: DataFrame) -> DataFrame:
 def paid_more_than_manager(accepted: DataFrame) -> DataFrame:
     """Employees paid strictly more than their direct manager (every matching pair).
 
-    A join on ``manager_id = emp_id``.  A manager with very many reports is a
+    An employee whose name field is empty has an empty name, as written.  A join
+    on ``manager_id = emp_id``.  A manager with very many reports is a
     hot key on the employee side only; :func:`relational.skew_split_join`
     joins those rows against a broadcast of just the hot managers' lines.
     """
     e = accepted.select(
-        F.col("manager_id").alias("e_manager_id"), F.col("name").alias("e_name"), F.col("salary").alias("e_salary")
+        F.col("manager_id").alias("e_manager_id"), F.coalesce("name", F.lit("")).alias("e_name"),
+        F.col("salary").alias("e_salary"),
     )
     m = accepted.filter(F.col("emp_id").isNotNull()).select(
         F.col("emp_id").alias("m_emp_id"), F.col("salary").alias("m_salary")

@@ -260,6 +260,11 @@ INGEST_COLUMNS = [
     "file_path", "byte_offset", "station", "observed_at", "year",
     "temperature", "quality", "valid", "ingest_ts",
 ]
+#: Types of the stored observations, to read them back even when no line was good.
+INGEST_SCHEMA = (
+    "file_path string, byte_offset long, station string, observed_at timestamp, year int, "
+    "temperature int, quality string, valid boolean, ingest_ts timestamp"
+)
 
 
 def is_ingested(df: DataFrame) -> bool:

@@ -373,12 +373,12 @@ CITY_TOTAL_SALARY = _with(ACCEPTED_CTE, DEPTS_CTE) + """SELECT d.city, CAST(sum(
 FROM accepted AS a JOIN depts AS d ON a.dept_id = d.dept_id
 GROUP BY d.city"""
 
-PAID_MORE_THAN_MANAGER = _with(ACCEPTED_CTE) + """SELECT e.name, CAST(e.salary AS DOUBLE) AS salary
+PAID_MORE_THAN_MANAGER = _with(ACCEPTED_CTE) + """SELECT coalesce(e.name, '') AS name, CAST(e.salary AS DOUBLE) AS salary
 FROM accepted AS e JOIN accepted AS m ON e.manager_id = m.emp_id
 WHERE e.manager_id IS NOT NULL AND e.salary > m.salary"""
 
 CURRENT_EMPLOYEES = _with(ACCEPTED_CTE, CURRENT_CTE) + """SELECT emp_id, file_path, line_no, name, job,
-  manager_id, hire_date, salary, commission, dept_id FROM current_emp"""
+  manager_id, hire_date_raw, hire_date, salary, commission, dept_id FROM current_emp"""
 
 DEPT_TOTAL_COMPENSATION = _with(ACCEPTED_CTE, CURRENT_CTE, DEPTS_CTE) + """SELECT c.dept_id, count(*) AS headcount,
   CAST(sum(c.salary) AS DOUBLE) AS total_salary,

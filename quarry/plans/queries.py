@@ -167,11 +167,13 @@ def ncdc_total_order_sort_job(spark, data_dir):
 
 def weather_lines_ingest(spark, data_dir):
     outs = jobs.weather_lines_ingest_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "ingest"))
-    return spark.read.parquet(outs["observations"]).select(*weather.INGEST_COLUMNS)
+    return spark.read.schema(weather.INGEST_SCHEMA).parquet(outs["observations"]).select(*weather.INGEST_COLUMNS)
 
 
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
+    if not sequence.list_part_files(spark, out):  # no lines, so no folders either
+        return spark.createDataFrame([], "folder string, line string")
     back = spark.read.schema("value string, folder string").option("lineSep", "\n").text(out)
     return back.select("folder", F.col("value").alias("line"))
 

@@ -140,6 +140,15 @@ def current_employees(accepted: DataFrame) -> DataFrame:
 TRACKED_FIELDS = ["name", "job", "manager_id", "hire_date", "salary", "commission", "dept_id"]
 
 
+ARRIVAL = ["file_path", "line_no", "_delivery"]
+
+
+def _deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
+    """The accepted lines with an ``emp_id``; at the same file and line the later delivery is later."""
+    both = first.withColumn("_delivery", F.lit(0)).unionByName(later.withColumn("_delivery", F.lit(1)))
+    return both.filter(F.col("emp_id").isNotNull())
+
+
 def employee_history(first: DataFrame, later: DataFrame) -> DataFrame:
     """Every accepted version of each employee in arrival order, with the fields that changed.
 
@@ -148,10 +157,9 @@ def employee_history(first: DataFrame, later: DataFrame) -> DataFrame:
     same place the later delivery is later.  ``changed`` is NULL for version 1.
     Lines without an ``emp_id`` are left out.
     """
-    both = first.withColumn("_delivery", F.lit(0)).unionByName(later.withColumn("_delivery", F.lit(1)))
-    arrival = Window.partitionBy("emp_id").orderBy("file_path", "line_no", "_delivery")
+    arrival = Window.partitionBy("emp_id").orderBy(*ARRIVAL)
     before = F.lag(F.struct(*TRACKED_FIELDS)).over(arrival)
-    versions = both.filter(F.col("emp_id").isNotNull()).withColumns(
+    versions = _deliveries(first, later).withColumns(
         {"version": F.row_number().over(arrival).cast("bigint"), "_before": before})
     differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in TRACKED_FIELDS]
     return versions.select(
@@ -160,6 +168,26 @@ def employee_history(first: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def manager_pay_at_change(first: DataFrame, later: DataFrame) -> DataFrame:
+    """Every version of an employee with a manager, and the manager's version in force when it arrived.
+
+    Takes the accepted lines of the first delivery and of the later ones, and
+    numbers versions as :func:`employee_history` does.  The manager's version is
+    the last one to arrive before this one; one's own manager is compared with
+    one's previous version.  It is NULL, with ``manager_salary`` and ``paid_more``,
+    for a manager who is unknown or arrives later.
+    """
+    lines = _deliveries(first, later).select("emp_id", *ARRIVAL, "manager_id", "salary")
+    versions = relational.number_in_order(lines, "emp_id", ARRIVAL, "version")
+    managed = versions.filter(F.col("manager_id").isNotNull())
+    found = relational.last_before(
+        managed, versions, "manager_id", "emp_id", ARRIVAL, {"version": "manager_version", "salary": "manager_salary"})
+    return found.select(
+        "emp_id", "version", "salary", "manager_id", "manager_version", "manager_salary",
+        (F.col("salary") > F.col("manager_salary")).alias("paid_more"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Department lookups and reports over accepted lines
 # --------------------------------------------------------------------------

@@ -87,6 +87,71 @@ def skew_split_join(
     return hot_part.unionByName(cold_part)
 
 
+def _split_hot_keys(df: DataFrame, key: str, order: list[str], ranges: int = 64) -> tuple[DataFrame, list]:
+    """``df`` with ``_range``: a hot key's rows in up to ``ranges`` consecutive runs of ``order``, 0 for other keys.
+
+    The runs end at rows drawn evenly from those of the hot keys (the smallest
+    hashes of their positions), so at most ``ranges`` positions reach the driver.
+    Returns the hot keys too, of which there are about ``1 / HOT_KEY_SHARE`` at most.
+    """
+    hot = hot_keys(df, key)
+    if not hot:
+        return df.withColumn("_range", F.lit(0)), hot
+    is_hot, at = F.col(key).isin(hot), F.struct(*order)
+    drawn = df.filter(is_hot).select(*order).orderBy(F.xxhash64(*order)).limit(ranges - 1).collect()
+    ends = F.array(*[F.struct(*[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in order]) for row in drawn])
+    run = F.size(F.filter(ends, lambda end: end < at))
+    return df.withColumn("_range", F.when(is_hot, run).otherwise(0)), hot
+
+
+def number_in_order(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """``df`` with each row's position (1, 2, 3 ...) among the rows of its ``key``, in ``order``.
+
+    A key that holds a large share of the rows is numbered in several ranges at once.
+    """
+    split, hot = _split_hot_keys(df, key, order)
+    numbered = split.withColumn(name, F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)).cast("bigint"))
+    if hot:
+        earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = split.filter(F.col(key).isin(hot)).groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+        before = sizes.select(key, "_range", F.sum("_n").over(earlier).alias("_before"))
+        numbered = numbered.join(F.broadcast(before), [key, "_range"], "left").withColumn(
+            name, F.col(name) + F.coalesce("_before", F.lit(0)))
+    return numbered.select(*df.columns, name)
+
+
+def last_before(
+    rows: DataFrame, states: DataFrame, row_key: str, state_key: str, order: list[str], values: dict[str, str]
+) -> DataFrame:
+    """As-of join: each of ``rows`` with the ``values`` of the last state of its key that comes before it.
+
+    ``row_key`` and ``state_key`` name the key on either side, ``order`` columns that
+    both sides have, and ``values`` maps columns of ``states`` to the names they get.
+    A state at the very place of a row is not before it.  A row without an earlier
+    state, or without a key, gets NULLs; no row is dropped or repeated.
+
+    Both sides go through one shuffle by key and one sort.  A key with a large
+    share of them is cut into ranges of ``order``; the last state of each range,
+    a few thousand rows in all, is carried into the next by a broadcast.
+    """
+    own = F.struct(*rows.columns)
+    state = F.struct(*[F.col(c).alias(name) for c, name in values.items()])
+    asked = rows.select(F.col(row_key).alias("_key"), *order, F.lit(0).alias("_is_state"), own.alias("_row"))
+    given = states.filter(F.col(state_key).isNotNull()).select(
+        F.col(state_key).alias("_key"), *order, F.lit(1).alias("_is_state"), state.alias("_state"))
+    both, hot = _split_hot_keys(asked.unionByName(given, allowMissingColumns=True), "_key", order)
+    so_far = Window.partitionBy("_key", "_range").orderBy(*order, "_is_state").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_found", F.last("_state", ignorenulls=True).over(so_far)).filter("_is_state = 0")
+    if hot:
+        latest = both.filter(F.col("_key").isin(hot)).groupBy("_key", "_range").agg(
+            F.max_by("_state", F.when(F.col("_state").isNotNull(), F.struct(*order))).alias("_state"))
+        earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = latest.select("_key", "_range", F.last("_state", ignorenulls=True).over(earlier).alias("_carried"))
+        found = found.join(F.broadcast(carried), ["_key", "_range"], "left").withColumn(
+            "_found", F.coalesce("_found", "_carried"))
+    return found.select("_row.*", *[F.col(f"_found.{name}").alias(name) for name in values.values()])
+
+
 def latest_per_key(
     df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]
 ) -> DataFrame:

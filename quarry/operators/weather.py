@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ncdc
-from quarry.operators import relational
+from quarry.operators import geo, relational
+from quarry.session import checkpoint_root
 
 READING_COLUMNS = ["file_path", "byte_offset", "year", "temperature", "quality", "raw"]
 
@@ -640,27 +641,70 @@ def compaction_rows(lines: DataFrame) -> DataFrame:
     return lines.select(folder.alias("folder"), "file_path", "byte_offset", F.col("value").alias("line"))
 
 
+def _coordinate(start: int, length: int) -> Column:
+    text = F.substring("value", start, length)
+    return F.when(text.rlike(rf"\A[+-][0-9]{{{length - 1}}}\z"), text.try_cast("int"))
+
+
+def _placed_lines(lines: DataFrame, *also: Column) -> DataFrame:
+    """Good lines with station, time, position in thousandths of a degree, and the columns of ``also``."""
+    return lines.filter(F.coalesce(_good_line(F.col("value")), F.lit(False))).select(
+        "file_path", "byte_offset", ncdc.station_text("value").alias("station"), ncdc.observed_at("value").alias("observed_at"),
+        _coordinate(29, 6).alias("lat"), _coordinate(35, 7).alias("lon"), *also,
+    )
+
+
+def _latest_position(*also: str) -> Column:
+    """The latest readable position of a station; ties go to the larger file path, then the larger offset."""
+    placed = F.col("lat").between(-90_000, 90_000) & F.col("lon").between(-180_000, 180_000)
+    return F.max(F.when(placed, F.struct("observed_at", "file_path", "byte_offset", "lat", "lon", *also)))
+
+
 def station_catalogue(lines: DataFrame) -> DataFrame:
     """Position, elevation and period of record of each station, from the distinct good lines.
 
     Position (degrees) and elevation (metres) come from the latest line with a
     readable position; ties go to the larger file path, then the larger offset.
     """
-    def signed(start: int, length: int) -> Column:
-        text = F.substring("value", start, length)
-        return F.when(text.rlike(rf"\A[+-][0-9]{{{length - 1}}}\z"), text.try_cast("int"))
-
-    good = lines.filter(F.coalesce(_good_line(F.col("value")), F.lit(False))).select(
-        "file_path", "byte_offset", ncdc.station_text("value").alias("station"), ncdc.observed_at("value").alias("observed_at"),
-        signed(29, 6).alias("lat"), signed(35, 7).alias("lon"), signed(47, 5).alias("height"),
-    ).distinct()
-    placed = F.col("lat").between(-90_000, 90_000) & F.col("lon").between(-180_000, 180_000)
-    latest = F.max(F.when(placed, F.struct("observed_at", "file_path", "byte_offset", "lat", "lon", "height")))
+    good = _placed_lines(lines, _coordinate(47, 5).alias("height")).distinct()
     return good.groupBy("station").agg(
-        latest.alias("at"), F.min("observed_at").alias("first_observed"), F.max("observed_at").alias("last_observed"),
-        F.count(F.lit(1)).alias("n_lines"),
+        _latest_position("height").alias("at"), F.min("observed_at").alias("first_observed"),
+        F.max("observed_at").alias("last_observed"), F.count(F.lit(1)).alias("n_lines"),
     ).select(
         "station", (F.col("at.lat") / 1000).alias("latitude"), (F.col("at.lon") / 1000).alias("longitude"),
         F.when(F.col("at.height") != 9999, F.col("at.height")).alias("elevation"),
         "first_observed", "last_observed", "n_lines",
     )
+
+
+def station_positions(lines: DataFrame) -> DataFrame:
+    """``station``, ``latitude`` and ``longitude`` of the stations that have a position, as in the catalogue.
+
+    Repeated lines cannot change a latest position, so there is no de-duplication.
+    """
+    latest = _placed_lines(lines).groupBy("station").agg(_latest_position().alias("at")).filter("at IS NOT NULL")
+    return latest.select("station", (F.col("at.lat") / 1000).alias("latitude"), (F.col("at.lon") / 1000).alias("longitude"))
+
+
+def station_drift_check(lines: DataFrame, radius_km: float = 1000.0) -> DataFrame:
+    """Each station's yearly anomaly against the mean anomaly of the stations within ``radius_km``.
+
+    Stations without a position, or with an anomaly in one year only, take no
+    part.  A station and year without a neighbour has no row.  ``lines`` are raw
+    lines, as the ingested table has no positions.
+    """
+    checkpoint_root(lines.sparkSession)
+    yearly = yearly_temperature_anomaly(lines).select("station", "year", "anomaly")
+    several = F.count(F.lit(1)).over(Window.partitionBy("station")) > 1
+    yearly = yearly.withColumn("_several", several).filter("_several").join(station_positions(lines), "station")
+    # One row per station and year is small next to the lines; it is stored since the plan uses it three times.
+    yearly = yearly.select("station", "latitude", "longitude", "year", "anomaly").checkpoint()
+    places = yearly.select("station", "latitude", "longitude").distinct()
+    near = geo.neighbours(places, "station", "latitude", "longitude", radius_km)
+    theirs = yearly.select(F.col("station").alias("neighbour"), "year", F.col("anomaly").alias("_theirs"))
+    around = near.join(theirs, "neighbour").groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("n_neighbours"), F.avg("_theirs").alias("neighbour_anomaly"))
+    return yearly.join(around, ["station", "year"]).select(
+        "station", "year", "anomaly", "n_neighbours", "neighbour_anomaly",
+        (F.col("anomaly") - F.col("neighbour_anomaly")).alias("drift"),
+    )

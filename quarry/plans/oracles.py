@@ -285,6 +285,28 @@ SELECT sy.station, sy.year, sy.mean_temperature, sm.station_mean,
   sy.mean_temperature - sm.station_mean AS anomaly
 FROM sy JOIN sm ON sy.station = sm.station"""
 
+STATION_DRIFT = YEARLY_ANOMALIES.replace("SELECT sy.station, sy.year, sy.mean", ", yearly AS (SELECT sy.station, sy.year, sy.mean") + """
+), good AS (
+  SELECT w.file_path, w.byte_offset, o.station, o.observed_at,
+    CASE WHEN regexp_matches(substring(value, 29, 6), '^[-+][0-9]{5}$') THEN CAST(substring(value, 29, 6) AS INTEGER) END AS lat,
+    CASE WHEN regexp_matches(substring(value, 35, 7), '^[-+][0-9]{6}$') THEN CAST(substring(value, 35, 7) AS INTEGER) END AS lon
+  FROM weather_lines AS w JOIN obs AS o ON w.file_path = o.file_path AND w.byte_offset = o.byte_offset
+), places AS (
+  SELECT station, radians(lat / 1000.0) AS lat, radians(lon / 1000.0) AS lon FROM (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY observed_at DESC, file_path DESC, byte_offset DESC) AS rn
+    FROM good WHERE abs(lat) <= 90000 AND abs(lon) <= 180000
+  ) AS g WHERE rn = 1
+), part AS (
+  SELECT y.station, y.year, y.anomaly, p.lat, p.lon FROM yearly AS y JOIN places AS p ON y.station = p.station
+  WHERE y.station IN (SELECT station FROM yearly GROUP BY station HAVING count(*) > 1)
+)
+SELECT a.station, a.year, any_value(a.anomaly) AS anomaly, count(*) AS n_neighbours, avg(b.anomaly) AS neighbour_anomaly,
+       any_value(a.anomaly) - avg(b.anomaly) AS drift
+FROM part AS a JOIN part AS b ON a.year = b.year AND a.station <> b.station
+WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2)
+      + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 1000
+GROUP BY a.station, a.year"""
+
 STATION_TRENDS = _with(OBS_CTE) + """, pts AS (
   SELECT station, year, avg(temperature) AS y FROM vobs GROUP BY station, year
 )
@@ -380,6 +402,20 @@ WHERE e.manager_id IS NOT NULL AND e.salary > m.salary"""
 CURRENT_EMPLOYEES = _with(ACCEPTED_CTE, CURRENT_CTE) + """SELECT emp_id, file_path, line_no, name, job,
   manager_id, hire_date_raw, hire_date, salary, commission, dept_id FROM current_emp"""
 
+#: Accepted lines of the first and the later employee deliveries, whose paths sort after the first.
+_ALL_DELIVERIES_CTE = ACCEPTED_CTE.replace(
+    "FROM emp_lines", "FROM (SELECT * FROM emp_lines UNION ALL SELECT * FROM emp_changes)")
+
+MANAGER_PAY_AT_CHANGE = _with(_ALL_DELIVERIES_CTE) + """, versions AS (
+  SELECT emp_id, manager_id, salary, dense_rank() OVER (ORDER BY file_path, line_no) AS arrival,
+         row_number() OVER (PARTITION BY emp_id ORDER BY file_path, line_no) AS version
+  FROM accepted WHERE emp_id IS NOT NULL
+)
+SELECT e.emp_id, e.version, e.salary, e.manager_id, m.version AS manager_version, m.salary AS manager_salary,
+       e.salary > m.salary AS paid_more
+FROM versions AS e ASOF LEFT JOIN versions AS m ON e.manager_id = m.emp_id AND e.arrival > m.arrival
+WHERE e.manager_id IS NOT NULL"""
+
 DEPT_TOTAL_COMPENSATION = _with(ACCEPTED_CTE, CURRENT_CTE, DEPTS_CTE) + """SELECT c.dept_id, count(*) AS headcount,
   CAST(sum(c.salary) AS DOUBLE) AS total_salary,
   CAST(sum(coalesce(c.commission, 0)) AS DOUBLE) AS total_commission,

@@ -267,6 +267,11 @@ def station_catalogue(spark, data_dir):
     return weather.station_catalogue(_lines(spark, data_dir))
 
 
+def station_drift_check(spark, data_dir, radius_km: float = 1000.0):
+    """Yearly temperature anomaly of each station beside that of the stations around it."""
+    return weather.station_drift_check(_lines(spark, data_dir), radius_km)
+
+
 def approx_distinct_stations_by_year(spark, data_dir):
     return sketches.approx_distinct_stations_by_year(_lines(spark, data_dir))
 
@@ -426,6 +431,12 @@ def employee_history(spark, data_dir):
     return payroll.employee_history(_accepted(spark, data_dir), later)
 
 
+def manager_pay_at_change(spark, data_dir):
+    """Every employee version with the manager's salary in force when it arrived."""
+    later = payroll.accepted_employee_lines(read_table(spark, data_dir, "emp_changes"))
+    return payroll.manager_pay_at_change(_accepted(spark, data_dir), later)
+
+
 def dept_total_compensation(spark, data_dir):
     return payroll.dept_total_compensation(_current(spark, data_dir), _depts(spark, data_dir))
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["weather_lines", "small_files", "quality_dict", "dept_lines", "emp_lines", "text_lines"]
+RAW_TABLES = ["weather_lines", "small_files", "quality_dict", "dept_lines", "emp_lines", "emp_changes", "text_lines"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

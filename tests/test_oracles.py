@@ -45,6 +45,7 @@ CASES = [
     ("temperature_histogram_by_year", "TEMPERATURE_HISTOGRAM"),
     ("rolling_7day_station_max", "ROLLING_7DAY_MAX"),
     ("yearly_temperature_anomaly", "YEARLY_ANOMALIES"),
+    ("station_drift_check", "STATION_DRIFT"),
     ("station_temperature_trend", "STATION_TRENDS"),
     ("quality_counts_by_station_year", "QUALITY_BY_STATION_YEAR"),
     ("diurnal_temperature_profile", "DIURNAL_PROFILES"),
@@ -65,6 +66,7 @@ CASES = [
     ("city_total_salary_job", "CITY_TOTAL_SALARY"),
     ("paid_more_than_manager_job", "PAID_MORE_THAN_MANAGER"),
     ("employee_upsert", "CURRENT_EMPLOYEES"),
+    ("manager_pay_at_change", "MANAGER_PAY_AT_CHANGE"),
     ("dept_total_compensation", "DEPT_TOTAL_COMPENSATION"),
     ("top_earners_by_dept", "TOP3_EARNERS_BY_DEPT"),
     ("salary_rank_in_dept", "SALARY_DENSE_RANKS"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import dates, fields as fx
 from quarry.operators import relational
+from quarry.session import checkpoint_root
 
 EMPLOYEE_FIELDS = [
     "emp_id", "name", "job", "manager_id", "hire_date_raw", "salary_text", "commission_text", "dept_id",
@@ -177,8 +178,10 @@ def manager_pay_at_change(first: DataFrame, later: DataFrame) -> DataFrame:
     one's previous version.  It is NULL, with ``manager_salary`` and ``paid_more``,
     for a manager who is unknown or arrives later.
     """
+    checkpoint_root(first.sparkSession)
     lines = _deliveries(first, later).select("emp_id", *ARRIVAL, "manager_id", "salary")
-    versions = relational.number_in_order(lines, "emp_id", ARRIVAL, "version")
+    # Stored, since the join reads the versions several times: as both sides, and to find managers of very many.
+    versions = relational.number_in_order(lines, "emp_id", ARRIVAL, "version").checkpoint()
     managed = versions.filter(F.col("manager_id").isNotNull())
     found = relational.last_before(
         managed, versions, "manager_id", "emp_id", ARRIVAL, {"version": "manager_version", "salary": "manager_salary"})

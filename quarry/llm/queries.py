@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, exact, identifiers, lines, mixing, shards, similar, substrings, tokens, toxicity
+from quarry.llm import (
+    bytepairs, contamination, exact, identifiers, importance, lines, mixing, shards, similar, substrings, tokens, toxicity, vectors,
+)
 from quarry.sources.tables import read_table
 
 SHARD_NAMES = [f"shard-{i:03d}" for i in range(64)]
@@ -95,3 +97,27 @@ def weighted_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each group of identical documents stays."""
     return exact.exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def resembling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the tenth that is drawn for it."""
+    drawn = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with the error of each and of its label."""
+    coded, books = vectors.compress(read_table(spark, data_dir, "embeddings"))
+    code = F.concat_ws("", F.transform("codes", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))))
+    return vectors.label_errors(coded.select("vec_id", "label", code.alias("code"), "error").checkpoint()).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document under the 50,000-token byte vocabulary in TOKENIZER_DIR, and back."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = bytepairs.decode(bytepairs.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.skew import join_counted
+from quarry.session import fresh_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table under the checkpoint folder.
+
+    A checkpoint keeps the estimated size of its plan, and estimates multiply with
+    every join, which soon slows down planning.  A table has the size of its files.
+    """
+    path = fresh_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -39,9 +51,9 @@ def components(edges: DataFrame) -> DataFrame:
     which at least halves the distance to it; the rounds end when every node has
     one edge, to its label.  Every round is stored under the checkpoint folder.
     """
-    now = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    now = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _settled(now):
-        now = _star(now, larger=True).checkpoint()
-        now = _star(now, larger=False).checkpoint()
+        now = stored(_star(now, larger=True))
+        now = stored(_star(now, larger=False))
     return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

@@ -1,9 +1,14 @@
 """Similarity join of documents on their sets of word n-grams.
 
 MinHash signatures are cut into bands; documents that agree on a whole band are
-candidates.  Texts with equal n-gram sets are joined as one.  Candidates that
-hang together are then compared on their full sets, in blocks of bounded size,
-so what is returned is exact for every pair the bands bring together.
+candidates.  Texts with equal n-gram sets are joined as one.  Candidates are then
+compared on their full sets, in blocks of bounded size, so what is returned is
+exact for every pair the bands bring together.
+
+Near copies of one text share most bands.  Such a group is compared once as a
+whole, not band by band.  A group that hangs together only through chains is
+compared within its bands.  Each group takes the way with fewer comparisons, so
+their number never exceeds that of the pairs in common bands.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import flat
-from quarry.llm.components import components
+from quarry.llm.components import components, stored
+from quarry.llm.skew import join_counted
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -97,7 +103,10 @@ def _matrix(owner: np.ndarray, column: np.ndarray, size: int, low: int, width: i
 
 def _compare(similarity: float):
     def compare(group: pa.Table) -> pa.Table:
-        """Compare all sets of a block, or those of its two parts with each other: links and the smallest connected node for each."""
+        """Compare all sets of a block, or those of its two parts with each other: links and the smallest connected node for each.
+
+        In a band's block a pair counts only if this is the first band that both are in.
+        """
         group = group.sort_by("node")
         node, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group.column("set").to_pylist()]
@@ -116,6 +125,13 @@ def _compare(similarity: float):
         np.fill_diagonal(linked, False)
         if group.column("i")[0] != group.column("j")[0]:
             linked &= part[:, None] != part
+        if (band := group.column("band")[0].as_py()) >= 0:
+            places = group.column("places").combine_chunks()
+            held = np.repeat(node[:, None], 1 + max(places.flatten().field("band").to_pylist()), 1)
+            held[np.repeat(np.arange(n), places.value_lengths()), places.flatten().field("band")] = places.flatten().field("group")
+            a, b = np.nonzero(linked)
+            elsewhere = (held[a] == held[b]).argmax(1) != band
+            linked[a[elsewhere], b[elsewhere]] = False
         links, root = linked @ copies, np.arange(n)
         while True:
             least = np.minimum(root, np.where(linked, root, n).min(1))
@@ -127,19 +143,38 @@ def _compare(similarity: float):
     return compare
 
 
+def _places(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """``members`` with ``places``, the groups that each is compared in and its part of each group.
+
+    Members that hang together form one group (band -1) if all pairs among them are
+    no more than those in their common bands; otherwise each common band is a group.
+    """
+    bands = shared.filter("node = b").join(members, "node").groupBy("label").agg(
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("in_bands"))
+    sizes = members.groupBy("label").agg(F.count("*").alias("n")).join(bands, "label")
+    sizes = sizes.select("label", "n", (F.col("n").cast("double") * F.col("n") <= F.col("in_bands")).alias("whole"))
+    members = join_counted(members, sizes, ["label"], "node").select("node", "row", "copies", "grams", "label", "whole")
+    together = members.filter("whole").select(F.col("label").alias("group"), F.lit(-1).alias("band"), "node", "grams")
+    apart = shared.join(members.filter("NOT whole"), "node").select("group", "band", "node", "grams")
+    grouped = stored(together.unionByName(apart))
+    parts = grouped.groupBy("group", "band").agg(F.count("*").alias("n"), F.greatest(
+        F.ceil(F.sum("grams") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("in_parts"))
+    part = F.pmod(F.xxhash64("node"), "in_parts").cast("int")
+    place = F.struct("group", "band", part.alias("part"), F.col("in_parts").alias("parts"))
+    places = join_counted(grouped, parts, ["group", "band"], "node").groupBy("node").agg(F.collect_list(place).alias("places"))
+    return members.select("node", "row", "copies").join(places, "node")
+
+
 def _matches(docs: DataFrame, words: int, similarity: float, recall: float, hashes: int) -> DataFrame:
     """row, doc_id, label of the group (a node) and n_links of every text with words."""
     bands, rows = banding(similarity, recall, hashes)
     signed = _signatures(docs, words, bands, rows).checkpoint()
     nodes = signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("row").alias("row"), F.max("grams").alias("grams"))
-    keys = signed.select("node", F.explode("bands").alias("band")).distinct()
-    hubs = keys.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    near = components(keys.join(hubs, "band").select(F.col("node").alias("a"), "b"))
-
-    members = nodes.join(near, "node").checkpoint()
-    parts = members.groupBy("label").agg(F.greatest(
-        F.ceil(F.sum("grams") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("parts"))
-    members = members.join(parts, "label").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    keys = signed.select("node", F.posexplode("bands").alias("band", "group")).distinct()
+    hubs = keys.groupBy("group").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    shared = stored(join_counted(keys, hubs, ["group"], "node"))
+    near = components(shared.select(F.col("node").alias("a"), "b"))
+    places = _places(stored(nodes.join(near, "node")), shared)
 
     def take_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,16 +183,18 @@ def _matches(docs: DataFrame, words: int, similarity: float, recall: float, hash
                 raw = [grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 rest = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays(
-                    [*(rest.column(c) for c in ("label", "node", "copies", "part", "parts")), pa.array(raw, pa.binary())],
-                    ["label", "node", "copies", "part", "parts", "set"])
-
-    sets = docs.select("row", "text").join(members, "row").dropDuplicates(["node"]).select(
-        "label", "node", "copies", "part", "parts", "text").mapInArrow(
-        take_sets, "label long, node long, copies long, part int, parts int, set binary")
-    blocks = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "label", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "copies", "set")
-    compared = blocks.groupBy("label", "i", "j").applyInArrow(
-        _compare(similarity), "node long, root long, links long").checkpoint()
+                    [*(rest.column(c) for c in ("node", "copies", "places")), pa.array(raw, pa.binary())],
+                    ["node", "copies", "places", "set"])
+
+    kind = places.schema["places"].dataType.simpleString()
+    sets = docs.select("row", "text").join(places, "row").dropDuplicates(["node"]).select(
+        "node", "copies", "places", "text").mapInArrow(take_sets, f"node long, copies long, places {kind}, set binary")
+    blocks = sets.withColumn("place", F.explode("places")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("place.parts") - 1))).select(
+        "place.group", "place.band", F.least("place.part", "other").alias("i"), F.greatest("place.part", "other").alias("j"),
+        "place.part", "node", "copies", F.when(F.col("place.band") >= 0, F.col("places")).alias("places"), "set")
+    compared = stored(blocks.groupBy("group", "band", "i", "j").applyInArrow(
+        _compare(similarity), "node long, root long, links long"))
     joined = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     return (
@@ -185,9 +222,9 @@ def similar_documents(
     copies of each other.  Columns beyond doc_id and text are not read.
     """
     rows = _with_row(docs)
-    matches = _matches(rows, words, similarity, recall, hashes).checkpoint()
+    matches = stored(_matches(rows, words, similarity, recall, hashes))
     classes = matches.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
-    own = matches.join(classes.filter("n > 1"), "label", "left")
+    own = join_counted(matches, classes.filter("n > 1"), ["label"], "row", "left")
     linked = own.select("doc_id", F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), "n_links")
     silent = rows.join(matches.select("row").distinct(), "row", "left_anti").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
@@ -200,10 +237,10 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, similarity: float = SI
     The smallest doc_id stays, a null one only when the group has no other.  Of
     repeated rows one stays.  Texts without words all stay.
     """
-    matches = _matches(_with_row(docs), words, similarity, RECALL, HASHES).checkpoint()
+    matches = stored(_matches(_with_row(docs), words, similarity, RECALL, HASHES))
     best = matches.groupBy("label").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row"), F.count("*").alias("n")).filter("n > 1")
-    grouped = matches.join(best.select("label"), "label").select("row").distinct()
+    grouped = join_counted(matches, best.select("label", "n"), ["label"], "row").select("row").distinct()
     verdicts = grouped.join(best.select("row", F.lit(True).alias("stays")), "row", "left").select(
         "row", F.coalesce("stays", F.lit(False)).alias("stays"))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(verdicts, "row", "left")

@@ -11,8 +11,8 @@ COMMON = 1000
 SPREAD = 256
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """Inner join of ``rows`` with ``counted``, which has one row per key and its frequency in ``n``.
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``rows`` with ``counted``, which has one row per key and its frequency in ``n``.
 
     The rows of a common key are dealt over SPREAD parts by ``spread_by``, and
     the key's one row in ``counted`` is repeated for each part.  Keys of equal
@@ -22,4 +22,4 @@ def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by
     parts = F.coalesce("parts", F.lit(1).cast("long"))
     left = rows.join(common, keys, "left").withColumn("part", F.pmod(F.col(spread_by), parts)).drop("parts")
     right = counted.join(common, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
-    return left.join(right, [*keys, "part"]).drop("part")
+    return left.join(right, [*keys, "part"], how).drop("part")

@@ -2,14 +2,16 @@
 
 Tasks cut the documents into shards of a few megabytes and build a suffix array
 over each shard's words.  Every suffix of every benchmark item is looked up by
-binary search, word by word, which gives all places of its first words; each
-match is then followed to its full length.  Only runs of words that the
+binary search, word by word, to the end of its longest match.  Suffixes that begin
+alike are searched as one until they part, so a prompt that many items share
+costs no more than one that a single item has.  Only runs of words that the
 benchmark knows, long enough to hold a match, enter the array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,22 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return flat.hash_spans(flat.LOWER[data], starts, ends), first
 
 
+def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
+    """Positions of all suffixes in the order of their first ``depth`` words or more, by doubling the sorted length."""
+    rank, done = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    order = np.argsort(rank, kind="stable")
+    while done < depth and len(words) and rank.max() + 1 < len(words):
+        after = np.zeros(len(words), np.int64)
+        after[:-done] = rank[done:] + 1
+        key = rank * (len(words) + 1) + after
+        order = np.argsort(key, kind="stable")
+        rank[order] = np.cumsum(np.append(False, np.diff(key[order]) != 0))
+        done *= 2
+    return order
+
+
 class Passages:
-    """The benchmark's words as numbers, and where each suffix that can match begins."""
+    """The benchmark's words as numbers, a zero behind each item, and its suffixes that can match in the order of their words."""
 
     def __init__(self, ids: list[str], texts: list[str | None], window: int) -> None:
         words, first = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
@@ -43,27 +59,17 @@ class Passages:
         first = np.concatenate(first)
         self.ids = ids
         self.known, numbers = np.unique(np.concatenate(words), return_inverse=True)
-        self.numbers = numbers.astype(np.int64) + 1
+        self.numbers = np.insert(numbers.astype(np.int64) + 1, first[1:], 0)
         sizes = np.diff(first)
         item = np.repeat(np.arange(len(sizes)), sizes)
         left = first[1:][item] - np.arange(len(item))
         need = np.minimum(window, sizes)[item]
-        self.at = np.flatnonzero(left >= need)
-        self.item, self.left, self.need = item[self.at], left[self.at], need[self.at]
-
-
-def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of all suffixes in the order of their first ``depth`` words or more, by doubling the sorted length."""
-    rank, done = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while done < depth and len(words) and rank.max() + 1 < len(words):
-        after = np.zeros(len(words), np.int64)
-        after[:-done] = rank[done:] + 1
-        key = rank * (len(words) + 1) + after
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.cumsum(np.append(False, np.diff(key[order]) != 0))
-        done *= 2
-    return order
+        at = np.arange(len(item)) + item
+        place = np.zeros(len(self.numbers), np.int64)
+        place[suffix_array(self.numbers, int(sizes.max(initial=0)))] = np.arange(len(place))
+        keep = np.flatnonzero(left >= need)
+        keep = keep[np.argsort(place[at[keep]])]
+        self.at, self.item, self.left, self.need = at[keep], item[keep], left[keep], need[keep]
 
 
 def _bound(words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int, target: np.ndarray, after: bool) -> np.ndarray:
@@ -78,42 +84,81 @@ def _bound(words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarr
     return low
 
 
-def search(words: np.ndarray, first: np.ndarray, test: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All matches of benchmark suffixes: suffix number, word position and length of each."""
-    none = np.zeros(0, np.int64)
-    if not len(test.at) or not len(words):
-        return none, none, none
-    slot = np.minimum(np.searchsorted(test.known, words), len(test.known) - 1)
-    numbers = np.where(test.known[slot] == words, slot + 1, 0)
-    starts, ends, _ = flat.spans(numbers > 0, first)
-    long = ends - starts >= test.need.min()
-    starts, sizes = starts[long], (ends - starts)[long] + 1  # with a separator behind each run
-    if not len(starts):
-        return none, none, none
-    place = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-    shard = numbers[np.minimum(place, len(numbers) - 1)]
-    shard[np.cumsum(sizes) - 1] = 0
-    depth = int(test.need.max())
-    order = suffix_array(shard, depth)
-    live = np.arange(len(test.at))
-    low, high = np.zeros(len(live), np.int64), np.full(len(live), len(order))
-    for d in range(depth):
-        go = np.flatnonzero(test.need[live] > d)
-        target = test.numbers[test.at[live[go]] + d]
-        a = _bound(shard, order, low[go], high[go], d, target, after=False)
-        high[go] = _bound(shard, order, a, high[go], d, target, after=True)
-        low[go] = a
-        stay = low < high
-        live, low, high = live[stay], low[stay], high[stay]
-    times = high - low
-    suffix = np.repeat(live, times)
-    found = order[np.repeat(low - np.append(0, np.cumsum(times)[:-1])[: len(low)], times) + np.arange(times.sum())]
-    length, more = test.need[suffix].copy(), np.arange(len(suffix))
-    while len(more):  # follow each match word by word
-        more = more[length[more] < test.left[suffix[more]]]
-        more = more[shard[found[more] + length[more]] == test.numbers[test.at[suffix[more]] + length[more]]]
-        length[more] += 1
-    return suffix, place[found], length
+def _within(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges from ``low`` to ``high``, and the range that each is from."""
+    width = high - low
+    owner = np.repeat(np.arange(len(low)), width)
+    return np.arange(len(owner)) + (low - np.cumsum(width) + width)[owner], owner
+
+
+@dataclass
+class Matches:
+    """Where passages stand: word positions, their sizes and groups; the items of each group; the longest match at each position.
+
+    Every group of passages with the same words is listed once for a position, however many items hold it.
+    """
+
+    at: np.ndarray
+    size: np.ndarray
+    group: np.ndarray
+    items: list[np.ndarray]
+    longest: np.ndarray
+    longest_item: np.ndarray
+
+
+def search(words: np.ndarray, first: np.ndarray, test: Passages) -> Matches:
+    """Look up all benchmark suffixes in the texts that ``first`` marks within ``words``."""
+    longest, longest_item = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    at, size, group_of, items = [], [], [], []
+    if len(test.at) and len(words):
+        slot = np.minimum(np.searchsorted(test.known, words), len(test.known) - 1)
+        numbers = np.where(test.known[slot] == words, slot + 1, 0)
+        starts, ends, _ = flat.spans(numbers > 0, first)
+        long = ends - starts >= test.need.min()
+        starts, sizes = starts[long], (ends - starts)[long] + 1  # with a separator behind each run
+        place, _ = _within(starts, starts + sizes)
+        shard = numbers[np.minimum(place, len(numbers) - 1)]
+        shard[np.cumsum(sizes) - 1] = 0
+        order = suffix_array(shard, int(test.left.max()))
+        live = np.arange(len(test.at)) if len(order) else np.zeros(0, np.int64)
+        group, low, high, depth = np.zeros(len(live), np.int64), np.array([0]), np.array([len(order)]), 0
+        while len(live):
+            word = test.numbers[test.at[live] + depth]
+            new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))
+            head = np.flatnonzero(new)
+            old = group[head]
+            a = _bound(shard, order, low[old], high[old], depth, word[head], after=False)
+            b = _bound(shard, order, a, high[old], depth, word[head], after=True)
+            depth += 1
+            held = a < b
+            group = np.cumsum(new) - 1
+            live, group = live[held[group]], (np.cumsum(held) - 1)[group[held[group]]]
+            low, high = a[held], b[held]
+            done = np.flatnonzero(test.need[live] == depth)
+            which, begin = np.unique(group[done], return_index=True)
+            found, owner = _within(low[which], high[which])
+            at.append(place[order[found]])
+            size.append(np.full(len(found), depth))
+            group_of.append(owner + len(items))
+            items += np.split(test.item[live[done]], begin[1:]) if len(which) else []
+            ripe = np.flatnonzero(test.need[live] <= depth)
+            which, begin = np.unique(group[ripe], return_index=True)
+            found, owner = _within(low[which], high[which])
+            longest[place[order[found]]] = depth
+            longest_item[place[order[found]]] = test.item[live[ripe[begin[owner]]]]
+            stay = test.left[live] > depth
+            live, group = live[stay], group[stay]
+    at, size, group_of = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (at, size, group_of))
+    return Matches(at, size, group_of, items, longest, longest_item)
+
+
+def _items_of_rows(row: np.ndarray, found: Matches) -> Iterator[tuple[int, np.ndarray]]:
+    """Texts and the items found in them; groups with the same items are taken once for a text."""
+    same: dict[bytes, int] = {}
+    alike = np.array([same.setdefault(np.unique(x).tobytes(), len(same)) for x in found.items], np.int64)
+    sets = [np.frombuffer(x, np.int64) for x in same]
+    for pair in np.unique(row * max(1, len(sets)) + alike[found.group]).tolist() if len(row) else []:
+        yield pair // len(sets), sets[pair % len(sets)]
 
 
 def _measure(batch: pa.RecordBatch, parts: list[Broadcast]) -> list[dict]:
@@ -124,17 +169,18 @@ def _measure(batch: pa.RecordBatch, parts: list[Broadcast]) -> list[dict]:
         tests = part.value
         for i, j, data, offsets in flat.blocks(batch.column("text")):
             words, first = _words(data, offsets)
-            suffix, at, length = search(words, first, tests)
-            edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + tests.need[suffix], minlength=len(words) + 1)
+            match = search(words, first, tests)
+            edges = np.bincount(match.at, minlength=len(words) + 1) - np.bincount(match.at + match.size, minlength=len(words) + 1)
             covered[i] = (np.cumsum(edges)[:-1] > 0) | covered.get(i, False)
+            for row, items in _items_of_rows(np.searchsorted(first, match.at, "right") - 1, match):
+                found[i + row]["items"].update(tests.ids[x] for x in items.tolist())
+            at = np.flatnonzero(match.longest)
             row = np.searchsorted(first, at, "right") - 1
-            for pair in np.unique(row * len(tests.ids) + tests.item[suffix]).tolist():
-                found[i + pair // len(tests.ids)]["items"].add(tests.ids[pair % len(tests.ids)])
-            best = np.lexsort((at, -length, row))
+            best = np.lexsort((at, -match.longest[at], row))
             for k in best[np.unique(row[best], return_index=True)[1]]:
-                one, size, start = found[i + row[k]], int(length[k]), int(at[k] - first[row[k]])
+                one, size, start = found[i + row[k]], int(match.longest[at[k]]), int(at[k] - first[row[k]])
                 if size > one["longest"] or size == one["longest"] and start < one["longest_at"]:
-                    one |= {"longest": size, "longest_item": tests.ids[tests.item[suffix[k]]], "longest_at": start}
+                    one |= {"longest": size, "longest_item": tests.ids[match.longest_item[at[k]]], "longest_at": start}
             for n, (size, hits) in enumerate(zip(np.diff(first).tolist(), flat.row_sums(covered[i], first).tolist(), strict=True), i):
                 found[n] |= {"n_words": size, "n_hit": hits}
         if len(parts) > 1:

@@ -3,8 +3,9 @@
 Every input partition sorts the 64-bit fingerprints of its texts and sends each
 owner (a range of the fingerprint space) its share as one Golomb-Rice coded
 block, each fingerprint once with a mark if several rows have it.  Owners answer with bitmaps that mark fingerprints seen more than once
-anywhere.  Only the documents so marked are then grouped by their whole text,
-which settles equality byte for byte.
+anywhere.  Every scan task then picks its suspects out with a bitmap of their row
+hashes, and only their texts are moved and grouped, which settles equality byte
+for byte.
 """
 
 from __future__ import annotations
@@ -17,6 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.skew import join_counted
+
+#: Bits of the suspects' bitmap: 64 for each of them, and never more than 2 ** 30, which is 128 MB.
+BITS_EACH, MOST_BITS = 64, 30
+#: Bits in one of Spark's bitmaps.
+_WORD = 15
+
 
 def encode(values: np.ndarray) -> bytes:
     """Golomb-Rice code of ascending unsigned 64-bit values, quotients and remainders kept apart."""
@@ -95,6 +103,22 @@ def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"row": pa.array(rows[marked])})
 
 
+def _pick(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``texts`` whose row is among the ``suspects``.
+
+    A broadcast bitmap of bounded size first rules out nearly all others where they
+    are read, so they are never shuffled.  With far more suspects than it has room
+    for it rules out fewer, at no loss.
+    """
+    width = min(MOST_BITS, max(_WORD, (BITS_EACH * suspects.count()).bit_length()))
+    place = F.shiftrightunsigned("row", 64 - width)
+    word, bit = F.shiftright(place, _WORD), place.bitwiseAND((1 << _WORD) - 1)
+    bitmaps = suspects.groupBy(word.alias("word")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1
+    return texts.withColumn("word", word).join(F.broadcast(bitmaps), "word").filter(held).drop("word", "bits").join(suspects, "row")
+
+
 def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     """Group identical texts; one row per input row, dropped ones included.
 
@@ -111,20 +135,20 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     marks = sent.select("sender", "owner", "code", "again").groupBy("owner").applyInArrow(
         _answer, "sender long, owner int, marks binary")
     suspects = sent.select("sender", "owner", "rows", "first").join(marks, ["sender", "owner"]).select(
-        "rows", "first", "marks").mapInArrow(_suspects, "row long").distinct()
+        "rows", "first", "marks").mapInArrow(_suspects, "row long").distinct().checkpoint()
     groups = (
-        texts.join(suspects, "row").groupBy("text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .filter("group_size > 1")
-        .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        _pick(texts, suspects).groupBy("text")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
+        .filter("n > 1")
+        .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "n")
     )
     same = Window.partitionBy("doc_id", "text_sha256").orderBy("doc_id")
-    rows = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")).withColumn("nth", F.row_number().over(same))
-    alone = F.col("group_size").isNull()
-    return rows.join(groups, "text_sha256", "left").select(
+    rows = texts.select("doc_id", "row", F.sha2("text", 256).alias("text_sha256")).withColumn("nth", F.row_number().over(same))
+    alone = F.col("n").isNull()
+    return join_counted(rows, groups.checkpoint(), ["text_sha256"], "row", "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("n", F.lit(1)).alias("group_size"),
         (alone | (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1))).alias("kept"),
         "text_sha256",
     )

@@ -75,21 +75,27 @@ def _find(known: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def segments(scores: np.ndarray, positive: np.ndarray) -> list[tuple[float, int, int]]:
-    """All maximal scoring segments (score, first word, end word) in one pass over the positive words."""
-    total = np.append(0.0, np.cumsum(scores))
-    found: list[tuple[float, float, int, int]] = []
+    """All maximal scoring segments (score, first word, end word) in one pass over the positive words.
+
+    Each segment holds the sums before and behind it, its words, and a link to the
+    last earlier one with a lower sum before it.  All between the two begin higher,
+    so a search that is past the one can go on at the other, and takes linear time in all.
+    """
+    total = np.append(0.0, np.cumsum(scores)).tolist()
+    found: list[tuple[float, float, int, int, int]] = []
     for at in positive.tolist():
         low, high, begin = total[at], total[at + 1], at
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][0] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][1] >= high:
-                found.append((low, high, begin, at + 1))
+                found.append((low, high, begin, at + 1, k))
                 break
-            low, begin = found[k][0], found[k][2]
+            low, _, begin, _, link = found[k]
             del found[k:]
-    return [(float(high - low), a, b) for low, high, a, b in found]
+            k = link
+    return [(high - low, a, b) for low, high, a, b, _ in found]
 
 
 def _scan(batch: pa.RecordBatch, model: Toxicity) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:

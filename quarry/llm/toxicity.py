@@ -22,12 +22,12 @@ from quarry.llm import flat
 
 #: Labelled documents that train the model, chosen by a hash of doc_id.
 MAX_LABELLED = 40_000
-#: Words and word beginnings that the model may hold.
-MAX_FEATURES = 50_000
 #: Bytes of a word's beginning that count as features beside the word itself.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
-#: Pseudo-words of the prior; how many standard errors a log-odds must exceed zero by; the cost of a neutral word.
-PRIOR, MARGIN, DRIFT = 500.0, 3.0, 1.0
+#: Pseudo-words of the prior, and the cost of a neutral word.
+PRIOR, DRIFT = 500.0, 1.0
+#: Standard errors by which a feature must lean to toxic texts to be used, and those taken off its weight.
+LEAD, CAUTION = 3.0, 2.0
 THRESHOLD = 0.7
 
 
@@ -171,7 +171,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Fit the model to ``labels`` (doc_id, toxic) over ``docs``.
 
     At most ``max_labelled`` labelled documents are used; word frequencies come
-    from all documents.  Rows without an id or a label are left out; a document
+    from all documents.  The model's size follows the vocabulary of that bounded
+    number of toxic texts.  Rows without an id or a label are left out; a document
     labelled both ways counts as toxic.  Without any toxic example every text
     gets a low score.
     """
@@ -184,7 +185,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     whole = counts.filter("feature = 0").select(F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean"))
     lead = counts.filter("feature != 0 AND toxic >= 3").crossJoin(F.broadcast(whole)).withColumn(
         "lead", (F.log(t / (F.col("all_toxic") + 1)) - F.log(c / (F.col("all_clean") + 1))) / F.sqrt(1 / t + 1 / c))
-    rows = lead.filter(F.col("lead") > MARGIN).orderBy(F.desc("lead"), "feature").limit(MAX_FEATURES).collect()
+    rows = lead.filter(F.col("lead") > LEAD).collect()
     if not rows:
         return Toxicity(np.zeros(0, np.uint64), np.zeros(0), intercept=-3.0)
     names = np.array([r.feature for r in rows], np.int64).view(np.uint64)
@@ -194,7 +195,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     prior = np.maximum(0.5, PRIOR * frequency[:-1] / max(frequency[-1], 1))
     bad, good = toxic + prior, clean + prior
     odds = np.log(bad / (rows[0].all_toxic + PRIOR - bad)) - np.log(good / (rows[0].all_clean + PRIOR - good))
-    weights = odds - MARGIN * np.sqrt(1 / bad + 1 / good)
+    weights = odds - CAUTION * np.sqrt(1 / bad + 1 / good)
     model = Toxicity(names[weights > DRIFT], weights[weights > DRIFT])
     _calibrate(known, model)
     return model

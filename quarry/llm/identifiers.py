@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,8 @@ from quarry.llm.skew import join_counted
 KINDS = ("email", "ip", "card", "phone")
 #: Confidence that a pattern or string must reach; known strings a pattern needs.
 CONFIDENCE, SUPPORT = 0.8, 3
+#: Powers of two: bits that mark the trusted patterns, and the words before what they hold.
+PATTERN_BITS, WORD_BITS = 27, 23
 #: Voting ends when no string is new and no score has risen by more than this.
 SETTLED = 0.01
 
@@ -105,12 +108,55 @@ def _patterns(before: list[str], after: list[str]) -> list[str]:
     return ([" ".join(before) + " _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _before(text: str, end: int) -> list[str]:
+    """The last two words before ``end``, whole ones however long."""
+    size = 100
+    while True:
+        start = max(0, end - size)
+        words = text[start:end].split(None, 1)
+        # A word that begins before the stretch is left for a longer one.
+        part = text[start:end] if not start else words[1] if len(words) > 1 else ""
+        found = [x for x in _tidy(part) if x][-2:]
+        if not start or len(found) == 2:
+            return found
+        size *= 4
+
+
+def _after(text: str, start: int) -> list[str]:
+    """The first word from ``start`` on."""
+    for m in _STRING.finditer(text, start):
+        if word := _tidy(m.group())[0]:
+            return [word]
+    return []
+
+
 def _contexts(text: str, start: int, end: int) -> list[str]:
-    before, after = _tidy(text[max(0, start - 100) : start]), _tidy(text[end : end + 100])
-    return _patterns([x for x in before if x][-2:], [x for x in after if x][:1])
+    return _patterns(_before(text, start), _after(text, end))
+
+
+class Marks:
+    """A set of strings as marked bits: it has every string given, and a few others."""
+
+    def __init__(self, bits: bytes) -> None:
+        self.bits, self.mask = bits, 8 * len(bits) - 1
+
+    @classmethod
+    def of(cls, strings: DataFrame, width: int) -> Marks:
+        """Marks of the first column; 2 ** ``width`` bits reach the driver, whatever the number of strings."""
+        place = F.crc32(F.col(strings.columns[0]).cast("binary")).bitwiseAND((1 << width) - 1)
+        rows = strings.groupBy(F.shiftright(place, 15).alias("word")).agg(
+            F.bitmap_construct_agg(place.bitwiseAND((1 << 15) - 1)).alias("bits"))
+        bits = bytearray(1 << (width - 3))
+        for row in rows.toLocalIterator():
+            bits[row.word << 12 : (row.word + 1) << 12] = row.bits
+        return cls(bytes(bits))
+
+    def __contains__(self, string: str) -> bool:
+        at = crc32(string.encode()) & self.mask
+        return self.bits[at >> 3] >> (at & 7) & 1 == 1
 
 
-def _held(text: str, patterns: set[str], last: set[str]) -> Iterator[tuple[str, int, int]]:
+def _held(text: str, patterns: Marks, last: Marks) -> Iterator[tuple[str, int, int]]:
     """Pattern, start and end of every string in one of the patterns that is neither known nor number-like.
 
     ``last`` has the words that stand right before the string in any of the patterns.
@@ -179,14 +225,15 @@ def _disguised(rows: DataFrame, mentions: DataFrame, patterns: DataFrame) -> Dat
 
     All different strings that a pattern holds count towards its confidence here,
     so one that holds many ordinary words finds nothing; the few words among very
-    many addresses are found with them.  The patterns pass through the driver.
+    many addresses are found with them.  Tasks get marks of bounded size for the
+    patterns; a join with the patterns themselves settles what the marks let through.
     """
-    texts = mentions.select(F.explode("m.contexts").alias("text")).withColumn("pattern", F.xxhash64("text"))
-    trusted = texts.join(F.broadcast(patterns.filter("kind = 'email'")), "pattern").groupBy("text").agg(
+    texts = mentions.select("row", F.explode("m.contexts").alias("text")).withColumn("pattern", F.xxhash64("text"))
+    trusted = join_counted(texts, patterns.filter("kind = 'email'"), ["pattern"], "row").groupBy("text").agg(
         F.first("score").alias("score"), F.first("n").alias("n")).checkpoint()
-    held = {x.text for x in trusted.select("text").collect()}
-    last = {x for a, b, _ in (p.split(" ") for p in held) for x in ((a, b) if b == "_" else (b,))}
-    sent = rows.sparkSession.sparkContext.broadcast((held, last))
+    words = F.split("text", " ")
+    last = trusted.select(F.when(words[1] == "_", words[0]).otherwise(words[1]))
+    sent = rows.sparkSession.sparkContext.broadcast((Marks.of(trusted, PATTERN_BITS), Marks.of(last, WORD_BITS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +245,8 @@ def _disguised(rows: DataFrame, mentions: DataFrame, patterns: DataFrame) -> Dat
     strings = rows.select("row", "text").mapInArrow(find, "row long, text string, start long, end long, value string").checkpoint()
     others = strings.groupBy("text").agg(F.countDistinct("value").alias("others"))
     sure = trusted.join(others, "text").filter(F.col("score") * F.col("n") >= CONFIDENCE * (F.col("n") + F.col("others")))
-    return strings.join(F.broadcast(sure.select("text")), "text").select("row", F.lit("email").alias("guess"), "start", "end").distinct()
+    sure = sure.select("text", (F.col("n") + F.col("others")).alias("n"))
+    return join_counted(strings, sure, ["text"], "row").select("row", F.lit("email").alias("guess"), "start", "end").distinct()
 
 
 _HELD = pa.schema([("row", pa.int64()), ("text", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])

@@ -2,7 +2,8 @@
 
 An exact reference table holds one row per document and line key.  Keys with
 enough references are *repeated*; sharded cuckoo filters hold their hashes, so
-most lines are known to be unique without a look at the exact table.  Adding or
+most lines are known to be unique without a look at the exact table.  References
+stream past the filter of their shard, so no task holds more than one filter.  Adding or
 deleting documents changes reference rows, and the keys that cross the limit
 are inserted into or deleted from their shard's filter.
 """
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import flat
@@ -22,9 +23,8 @@ from quarry.llm.skew import join_counted
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-SHARDS = 64
-#: Filters are sent to every executor up to this size; beyond it all lines go to the exact table.
-MAX_FILTER_BYTES = 64 << 20
+#: The least number of filters, and the keys that one holds at most on average.
+SHARDS, SHARD_KEYS = 64, 1 << 20
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -61,28 +61,20 @@ def _with_row(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
 
-def references(docs: DataFrame, min_chars: int = MIN_CHARS, filters: dict[int, bytes] | None = None) -> DataFrame:
+def references(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row for each document and distinct line key of at least ``min_chars`` characters.
 
     A key is the line without white space at its ends, A-Z folded, as two
-    independent 64-bit hashes.  With ``filters`` only keys they may hold are returned.
+    independent 64-bit hashes.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(filters) if filters is not None else None
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {k: CuckooFilter.from_bytes(v) for k, v in sent.value.items()} if sent else {}
         for batch in batches:
             for i, j, data, offsets in flat.blocks(batch.column("text")):
                 _, _, a, b, first = _lines(data, offsets)
                 lines = _long_lines(data, a, b, min_chars)
                 one, two = _keys(data, a, b, lines)
                 row = np.searchsorted(first, lines, "right") - 1
-                if sent:
-                    shard, maybe = (two % np.uint64(SHARDS)).astype(int), np.zeros(len(one), bool)
-                    for k, part in held.items():
-                        of = np.flatnonzero(shard == k)
-                        maybe[of] = part.contains(one[of])
-                    one, two, row = one[maybe], two[maybe], row[maybe]
                 order = np.lexsort((two, one, row))
                 one, two, row = one[order], two[order], row[order]
                 new = np.ones(len(row), bool)
@@ -117,22 +109,21 @@ def _hashes(table: pa.Table) -> np.ndarray:
     return table.column("key").to_numpy().view(np.uint64)
 
 
-def _sharded(keys: DataFrame) -> DataFrame:
-    """A key's shard, from its unsigned second hash, as tasks compute it."""
-    low = F.col("check").bitwiseAND(F.lit(SHARDS - 1))
-    return keys.select(low.cast("int").alias("shard"), "key")
+def _shard(shards: int) -> Column:
+    """A key's shard, one of a power of two, from its second hash."""
+    return F.col("check").bitwiseAND(shards - 1).cast("int").alias("shard")
 
 
-def build_filters(repeated: DataFrame) -> DataFrame:
+def build_filters(repeated: DataFrame, shards: int = SHARDS) -> DataFrame:
     """One cuckoo filter per shard of the repeated keys: shard, filter."""
 
     def build(group: pa.Table) -> pa.Table:
         return pa.table({"shard": group.column("shard")[:1], "filter": pa.array([CuckooFilter.of(_hashes(group)).to_bytes()], pa.binary())})
 
-    return _sharded(repeated).groupBy("shard").applyInArrow(build, "shard int, filter binary")
+    return repeated.select(_shard(shards), "key").groupBy("shard").applyInArrow(build, "shard int, filter binary")
 
 
-def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Filters of the repeated keys ``after`` a change, from those of the keys ``before``.
 
     Only keys that became or ceased to be repeated are inserted or deleted.  A
@@ -140,7 +131,8 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> D
     """
     keys = ["key", "check"]
     came, went = after.join(before, keys, "left_anti"), before.join(after, keys, "left_anti")
-    changes = _sharded(came).withColumn("come", F.lit(True)).unionByName(_sharded(went).withColumn("come", F.lit(False)))
+    changes = came.select(_shard(shards), "key", F.lit(True).alias("come")).unionByName(
+        went.select(_shard(shards), "key", F.lit(False).alias("come")))
 
     def change(old: pa.Table, new: pa.Table) -> pa.Table:
         shard = (old if len(old) else new).column("shard")[:1]
@@ -151,15 +143,44 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> D
         return pa.table({"shard": shard, "filter": pa.array([None if full else part.to_bytes()], pa.binary())})
 
     changed = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(change, "shard int, filter binary")
-    rebuilt = build_filters(after).withColumnRenamed("filter", "anew")
+    rebuilt = build_filters(after, shards).withColumnRenamed("filter", "anew")
     full = changed.filter("filter IS NULL").select("shard").join(rebuilt, "shard").select("shard", F.col("anew").alias("filter"))
     return changed.filter("filter IS NOT NULL").unionByName(full)
 
 
-def _small_filters(repeated: DataFrame) -> dict[int, bytes] | None:
-    if repeated.count() * 6 > MAX_FILTER_BYTES:
-        return None
-    return {x.shard: bytes(x.filter) for x in build_filters(repeated).toLocalIterator()}
+def filtered(held: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The references in ``held`` whose keys the filters of the ``repeated`` keys may hold.
+
+    Each shard's references are sorted behind its filter and tested as they pass.  A
+    shard with many of them, for a very common line, is spread over several
+    tasks in proportion, with a copy of the filter for each.
+    """
+    total = repeated.agg(F.count("*").alias("keys"), F.sum("n").alias("n")).first()
+    shards = max(SHARDS, 1 << (total["keys"] // SHARD_KEYS).bit_length())
+    load = repeated.groupBy(_shard(shards)).agg((1 + F.sum("n") * shards / (total.n or 1)).cast("int").alias("parts"))
+    own = F.pmod("row", "parts").cast("int")
+    passing = held.withColumn("shard", _shard(shards)).join(load, "shard").select(
+        "shard", own.alias("part"), F.lit(None).cast("binary").alias("filter"), F.struct(*held.columns).alias("line"), "key")
+    filters = build_filters(repeated, shards).join(load, "shard").select(
+        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "filter")
+    rows = filters.unionByName(passing, allowMissingColumns=True).repartition("shard", "part").sortWithinPartitions(
+        "shard", "part", F.col("filter").isNull())
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            sent = np.flatnonzero(batch.column("filter").is_valid())
+            hashes = batch.column("key").fill_null(0).to_numpy().view(np.uint64)
+            maybe = np.zeros(len(batch), bool)
+            for low, high in zip([-1, *sent], [*sent, len(batch)], strict=True):
+                if low >= 0:
+                    current = CuckooFilter.from_bytes(batch.column("filter")[int(low)].as_py())
+                if high > low + 1:
+                    maybe[low + 1 : high] = current.contains(hashes[low + 1 : high])
+            yield pa.RecordBatch.from_arrays([batch.column("line").filter(pa.array(maybe))], ["line"])
+
+    kind = rows.schema["line"].dataType.simpleString()
+    return rows.select("filter", "line", "key").mapInArrow(test, f"line {kind}").select("line.*")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -170,10 +191,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     Repeated rows count as documents of their own and keep or lose a line
     together; a null doc_id ranks below every other.
     """
-    repeated = repeated_lines(references(docs, min_chars), min_docs).checkpoint()
-    suspects = references(docs, min_chars, _small_filters(repeated))
+    held = references(docs, min_chars).checkpoint()
+    repeated = repeated_lines(held, min_docs).checkpoint()
     drops = (
-        join_counted(suspects, repeated, ["key", "check"], "row")
+        join_counted(filtered(held, repeated), repeated, ["key", "check"], "row")
         .filter(~F.col("doc_id").eqNullSafe(F.col("holder")))
         .select("row", "key", "check").distinct()
         .groupBy("row").agg(F.collect_list("key").alias("keys"), F.collect_list("check").alias("checks"))

@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from quarry.llm import bytepairs, importance, queries, vectors
 
@@ -70,7 +69,7 @@ def coded(rows, parts=16, n_entries=64, rounds=2):
     """rows: (vec_id, vector, label), vectors as lists."""
     kept = sorted((i, [math.floor(256 * x) for x in v], label) for i, v, label in rows
                   if v is not None and all(x is not None and math.isfinite(x) for x in v))
-    cut = [np.array([v for _, v, _ in kept])[:, p :: 1][:, : len(kept[0][1]) // parts] for p in range(0, len(kept[0][1]), len(kept[0][1]) // parts)]
+    cut = np.split(np.array([v for _, v, _ in kept]), parts, axis=1)
     books = [x[:n_entries].copy() for x in cut]
 
     def assign():
@@ -135,7 +134,6 @@ def test_any_cut_leaves_the_matches_as_they_are():
     draw = np.random.default_rng(2)
     signs = [" ", "  ", "\n", "'s", "'", "a", "Bc", "é", "漢", "7", "٣", ".", "!?", "　", "\x1c", "\x85", "_", "`"]
     split = bytepairs.regex.compile(bytepairs.PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-    split = bytepairs.regex.compile(split.pattern.replace(r"[^\p{White_Space}", r"[^\p{White_Space}"))
     for _ in range(300):
         text = "".join(draw.choice(signs, 60))
         parts = [p for p, _ in bytepairs.stretches(text, 3)]

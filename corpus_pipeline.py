@@ -8,12 +8,11 @@ never costs more than the stage at hand.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import contamination, mixing, shards, similar, toxicity
 from quarry.llm.queries import MIX_WEIGHTS, SHARD_NAMES, mix_levels
+from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 #: Share of the words that the mixture keeps, each document at most once.
@@ -56,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = fresh_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")

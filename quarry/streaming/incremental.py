@@ -22,16 +22,10 @@ def merge_yearly_max(base: DataFrame | None, batch: DataFrame) -> DataFrame:
     return base.unionByName(new).groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
 
 
-def merge_current_employees(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of employee lines: per ``emp_id`` the line last in (file, line) order."""
-    new = payroll.current_employees(payroll.accepted_employee_lines(batch))
-    if base is None:
-        return new
-    both = base.unionByName(new)
+def latest_employees(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the employee row that is last in (file, line) order."""
     values = [c for c in payroll.CURRENT_COLUMNS if c not in ("emp_id", "file_path", "line_no")]
-    return relational.latest_per_key(both, ["emp_id"], ["file_path", "line_no"], values).select(
-        *payroll.CURRENT_COLUMNS
-    )
+    return relational.latest_per_key(rows, keys, ["file_path", "line_no"], values)
 
 
 def employee_batch_quarantine(batch: DataFrame) -> DataFrame:
@@ -43,19 +37,19 @@ def employee_batch_quarantine(batch: DataFrame) -> DataFrame:
 
 
 def run_employee_upsert(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
-                        available_now: bool = True) -> None:
+                        available_now: bool = True, n_buckets: int = tables.BUCKETS) -> None:
     """Merge arriving employee files into the current table, quarantining rejected lines.
 
     The stream's checkpoint records the processed files; each batch writes its
-    quarantine rows and the new table snapshot under one version, so a
-    replayed batch rewrites the same two outputs.
+    quarantine rows and the buckets of the table that it touches under one
+    version, so a replayed batch rewrites the same two outputs.
     """
     first = tables.first_version(stream.sparkSession, table, checkpoint)
-    merge = tables.merging_sink(table, merge_current_employees, first)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tables.write_snapshot(employee_batch_quarantine(batch), quarantine, first + batch_id)
-        merge(batch, batch_id)
+        changes = payroll.current_employees(payroll.accepted_employee_lines(batch))
+        tables.write_buckets(changes, table, "emp_id", latest_employees, first + batch_id, n_buckets)
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q

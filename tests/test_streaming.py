@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quarry.operators import payroll, text, weather
 from quarry.sources.tables import read_table
 from quarry.streaming import incremental, runner, sources, tables
@@ -116,6 +118,26 @@ def test_employee_upsert_in_batches(spark, sf001, scratch):
     assert rejected.count() == incremental.employee_batch_quarantine(emp).count()
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    # Made-up people; later versions change one, add one, then change nothing.
+    def people(*rows):
+        return spark.createDataFrame(rows, "id string, place int, pay int")
+
+    def latest(rows, keys):
+        return rows.groupBy(*keys).agg(F.max_by(F.struct("place", "pay"), "place").alias("w")).select(*keys, "w.*")
+
+    table = os.path.join(scratch, "people")
+    tables.write_buckets(people(*[(str(i), 1, i) for i in range(200)]), table, "id", latest, 0, 16)
+    for _ in range(2):  # a replayed batch starts from the same base
+        tables.write_buckets(people(("7", 2, -7), ("new", 2, 5), ("8", 0, -8)), table, "id", latest, 1, 99)
+    tables.write_buckets(people(("x", 1, 1)).limit(0), table, "id", latest, 2)
+    want = {str(i): i for i in range(200)} | {"7": -7, "new": 5}
+    assert {r.id: r.pay for r in tables.read_current(spark, table).collect()} == want
+    written = [n for n in os.listdir(tables.snapshot_path(table, 1)) if n.startswith("bucket=")]
+    assert 1 <= len(written) <= 3
+    assert tables.committed_versions(spark, table) == [0, 1, 2]
+
+
 def test_hourly_max_closes_windows_by_watermark(spark, scratch):
     import datetime as dt
 

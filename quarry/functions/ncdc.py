@@ -8,6 +8,8 @@ as Spark's ``substring`` counts them:
 * 88-92  air temperature: a sign or digit and four digits, tenths of a degree
 * 93     temperature quality code
 
+Other measured elements are in ELEMENTS.
+
 Everything here is a built-in expression, so parsing stays inside whole-stage
 code generation and never leaves the JVM.
 """
@@ -25,6 +27,16 @@ MISSING_TEMPERATURE = 9999
 SUSPECT_THRESHOLD = 1000
 # A line needs at least this many characters to reach the quality code.
 MIN_LINE_CHARS = 93
+# First character, width and missing value of each measured element; its quality code follows it.
+ELEMENTS = {
+    "wind_speed": (66, 4, 9999),
+    "visibility": (79, 6, 999999),
+    "temperature": (88, 5, MISSING_TEMPERATURE),
+    "dew_point": (94, 5, 9999),
+    "pressure": (100, 5, 99999),
+}
+# Elements written with a sign; the others hold digits only.
+SIGNED_ELEMENTS = ("temperature", "dew_point")
 # Quality label given to a line that cannot be parsed.
 BAD = "bad"
 
@@ -95,6 +107,16 @@ def is_valid(temperature: Column | str, quality: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def element(value: Column | str, name: str) -> Column:
+    """A measured element as a number, NULL where it is missing, unreadable, cut off or of rejected quality."""
+    start, width, missing = ELEMENTS[name]
+    text = F.substring(_c(value), start, width)
+    first = "[-+0-9]" if name in SIGNED_ELEMENTS else "[0-9]"
+    number = text.try_cast("int")
+    usable = text.rlike(f"^{first}[0-9]{{{width - 1}}}$") & (number != missing)
+    return F.when(usable & F.substring(_c(value), start + width, 1).isin(*ACCEPTED_QUALITY), number)
+
+
 def has_station(value: Column | str) -> Column:
     return station_text(value).rlike(_STATION)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quarry.functions import dates, fields as fx
 from quarry.operators import relational
 from quarry.session import checkpoint_root
+from quarry.sources.text import split_delimited
 
 EMPLOYEE_FIELDS = [
     "emp_id", "name", "job", "manager_id", "hire_date_raw", "salary_text", "commission_text", "dept_id",
@@ -76,11 +77,10 @@ def department_quarantine(dept_lines: DataFrame) -> DataFrame:
 
 
 def _employee_split(emp_lines: DataFrame) -> DataFrame:
-    parts = fx.split_fields("value", ",")
-    return emp_lines.select(
-        "file_path", "line_no", "value", F.size(parts).alias("n_fields"),
-        *[fx.field(parts, i + 1).alias(n) for i, n in enumerate(EMPLOYEE_FIELDS)],
-    )
+    """The fields of each line; lines that were read as fields already stay as they are."""
+    if "n_fields" in emp_lines.columns:
+        return emp_lines
+    return split_delimited(emp_lines, EMPLOYEE_FIELDS, ",", keep=["file_path", "line_no"])
 
 
 def _rejection(n_fields: Column, salary_text: Column) -> Column:
@@ -191,6 +191,41 @@ def manager_pay_at_change(first: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def payroll_change(first: DataFrame, later: DataFrame, depts: DataFrame) -> DataFrame:
+    """Headcount and salaries of each department before and after the later deliveries.
+
+    Takes the accepted lines of the first delivery and of the later ones.  An
+    employee counts where the last version before or after says; later lines may
+    move people, so a department can lose some.  Employees without a department
+    share one row.  Unknown departments have neither name nor city.
+    """
+    arrived = F.struct(*ARRIVAL)
+    state = F.struct("dept_id", "salary")
+    # One aggregate finds both states of an employee; it ignores the rows whose order is NULL.
+    people = _deliveries(first, later).groupBy("emp_id").agg(
+        F.max_by(state, F.when(F.col("_delivery") == 0, arrived)).alias("before"),
+        F.max_by(state, arrived).alias("after"),
+    )
+    sides = people.select(F.explode(F.array(
+        F.struct(F.lit("before").alias("side"), F.col("before").alias("state")),
+        F.struct(F.lit("after").alias("side"), F.col("after").alias("state")),
+    )).alias("s")).filter(F.col("s.state").isNotNull()).select("s.side", "s.state.*")
+    totals = []
+    for side in ("before", "after"):
+        here = F.col("side") == side
+        totals += [
+            F.count_if(here).alias(f"headcount_{side}"),
+            F.coalesce(F.sum(F.when(here, F.col("salary"))), F.lit(0)).alias(f"salary_{side}"),
+        ]
+    report = relational.lookup_join(sides.groupBy("dept_id").agg(*totals), depts, ["dept_id"], how="left")
+    return report.select(
+        *DEPT_FIELDS, "headcount_before", "headcount_after",
+        F.col("salary_before").cast("double").alias("salary_before"),
+        F.col("salary_after").cast("double").alias("salary_after"),
+        (F.col("salary_after") - F.col("salary_before")).cast("double").alias("salary_change"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Department lookups and reports over accepted lines
 # --------------------------------------------------------------------------

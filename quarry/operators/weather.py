@@ -236,21 +236,21 @@ def _good_line(v: Column) -> Column:
     return ncdc.well_formed(v) & ncdc.has_station(v) & ncdc.observed_at(v).isNotNull()
 
 
-def observation_rows(lines: DataFrame) -> DataFrame:
-    """Typed observation of every delivered line that parses fully (repeats kept)."""
+def observation_rows(
+    lines: DataFrame, carried: tuple[str, ...] = ("file_path", "byte_offset", "ingest_ts")
+) -> DataFrame:
+    """Typed observation of every delivered line that parses fully (repeats kept), with the ``carried`` columns."""
     f = _fields(lines, with_time=True)
     v = F.col("value")
     q = ncdc.quality_text(v)
     return f.filter(F.col("_wf") & F.col("_st") & F.col("_ts").isNotNull()).select(
-        "file_path",
-        "byte_offset",
+        *carried,
         ncdc.station_text(v).alias("station"),
         F.col("_ts").alias("observed_at"),
         ncdc.year_text(v).try_cast("int").alias("year"),
         F.col("_t").alias("temperature"),
         q.alias("quality"),
         ncdc.is_valid(F.col("_t"), q).alias("valid"),
-        "ingest_ts",
         ncdc.observed_month(v).alias("month"),
         ncdc.observed_hour(v).alias("hour"),
         ncdc.observed_date(v).alias("obs_date"),
@@ -261,6 +261,8 @@ INGEST_COLUMNS = [
     "file_path", "byte_offset", "station", "observed_at", "year",
     "temperature", "quality", "valid", "ingest_ts",
 ]
+#: Columns of observations taken from a folder of files.
+FILE_COLUMNS = ["path", "line_no", "station", "observed_at", "year", "temperature", "quality", "valid"]
 #: Types of the stored observations, to read them back even when no line was good.
 INGEST_SCHEMA = (
     "file_path string, byte_offset long, station string, observed_at timestamp, year int, "
@@ -312,11 +314,15 @@ def ingest_observations(lines: DataFrame, columns: list[str] | None = None) -> D
     return rows.select("file_path", "byte_offset", *keep).distinct()
 
 
+def unparsable_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give no observation, repeats kept."""
+    return lines.filter(~F.coalesce(_good_line(F.col("value")), F.lit(False)))
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that fail parsing: ``file_path``, ``byte_offset``, ``ingest_ts``, ``value``."""
-    v = F.col("value")
     return (
-        lines.filter(~F.coalesce(_good_line(v), F.lit(False)))
+        unparsable_lines(lines)
         .select("file_path", "byte_offset", "ingest_ts", "value")
         .distinct()
     )
@@ -400,6 +406,25 @@ def daily_temperature_range(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_weather_summary(lines: DataFrame) -> DataFrame:
+    """Each station's day from all measured elements, every raw line counting once.
+
+    A day keeps its row, with NULL for the elements that have no usable value.
+    Days are UTC dates; units are those of the lines.
+    """
+    v = F.col("value")
+    good = lines.filter(_good_line(v)).select(
+        "file_path", "byte_offset", ncdc.station_text(v).alias("station"), ncdc.observed_date(v).alias("obs_date"),
+        *[ncdc.element(v, name).alias(name) for name in ncdc.ELEMENTS],
+    )
+    return good.distinct().groupBy("station", "obs_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        *[F.avg(name).alias(f"mean_{name}") for name in ("temperature", "dew_point", "pressure")],
+        F.max("wind_speed").alias("max_wind_speed"),
+        F.min("visibility").alias("min_visibility"),
+    )
+
+
 def diurnal_temperature_profile(lines: DataFrame) -> DataFrame:
     return (
         valid_observations(lines, ["station", "hour", "temperature"])

@@ -19,7 +19,7 @@ from quarry.operators import payroll, weather
 from quarry.operators import relational
 from quarry.operators import text as textops
 from quarry.sources import compaction, sequence, sinks
-from quarry.sources.text import read_lines
+from quarry.sources.text import read_delimited, read_lines, read_numbered_lines
 
 # Number of files written by the word-count job.
 WORD_COUNT_FILES = 2
@@ -191,6 +191,29 @@ def weather_lines_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[st
     return outs
 
 
+def weather_files_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[str, str]:
+    """Typed observations from a folder of weather files, compressed or not, plus a quarantine.
+
+    Each line has its file's path below ``src`` and its number there.  Every line
+    goes to one of the outputs under ``dst``, ``observations`` and ``quarantine``;
+    equal lines all stay.  No row is shuffled.
+    """
+    sinks.guard_output(dst, src)
+    lines = read_numbered_lines(spark, src).withColumnRenamed("file_path", "path")
+    outs = {"observations": _out(dst, "observations"), "quarantine": _out(dst, "quarantine")}
+    observed = weather.observation_rows(lines, ("path", "line_no")).select(*weather.FILE_COLUMNS)
+    observed.write.mode("overwrite").parquet(outs["observations"])
+    weather.unparsable_lines(lines).write.mode("overwrite").parquet(outs["quarantine"])
+    return outs
+
+
+def daily_weather_summary_job(spark: SparkSession, src: str, dst: str) -> str:
+    """One Parquet row per station and day: temperature, dew point, pressure, wind and visibility."""
+    sinks.guard_output(dst, src)
+    weather.daily_weather_summary(_lines_with_offsets(spark, src)).write.mode("overwrite").parquet(dst)
+    return dst
+
+
 def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per_folder: int | None = None) -> str:
     """Rewrite each year folder's many small files as at most ``files_per_folder`` gzip files.
 
@@ -376,3 +399,28 @@ def paid_more_than_manager_job(spark: SparkSession, emp_src: str, dst: str) -> s
     _, accepted, _ = _payroll_inputs(spark, emp_src, None)
     sinks.write_tsv(payroll.paid_more_than_manager(accepted), dst)
     return dst
+
+
+def payroll_reconciliation_job(spark: SparkSession, first: str, later: str, dept_src: str, dst: str) -> str:
+    """Headcount and salaries per department before and after the later deliveries, as tab-separated text.
+
+    Takes three folders of text files: employee lines delivered first, those
+    delivered later, and department lines.  Files are ordered by their paths
+    below the two employee folders, so a delivery's place in time is its name.
+    """
+    sinks.guard_output(dst, first, later, dept_src)
+    before, after = (
+        payroll.accepted_employee_lines(read_delimited(spark, folder, payroll.EMPLOYEE_FIELDS, numbered=True))
+        for folder in (first, later)
+    )
+    depts = payroll.parse_departments(read_numbered_lines(spark, dept_src))
+    report = payroll.payroll_change(before, after, depts)
+    sinks.write_tsv(report, dst, num_files=1, sort_by=["dept_id"])
+    return dst
+
+
+def read_payroll_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """The report that :func:`payroll_reconciliation_job` wrote."""
+    names = [*payroll.DEPT_FIELDS, "headcount_before", "headcount_after", "salary_before", "salary_after", "salary_change"]
+    types = ["string"] * 3 + ["bigint"] * 2 + ["double"] * 3
+    return sinks.read_tsv(spark, path, names, types, nullable=tuple(payroll.DEPT_FIELDS))

@@ -232,6 +232,22 @@ DAILY_RANGES = _with(OBS_CTE) + """SELECT station, CAST(observed_at AS DATE) AS
   max(temperature) - min(temperature) AS temperature_range
 FROM vobs GROUP BY station, CAST(observed_at AS DATE)"""
 
+def _element(start: int, width: int, missing: int, first: str = "[0-9]") -> str:
+    text, quality = f"substring(l.value, {start}, {width})", f"substring(l.value, {start + width}, 1)"
+    return (f"CASE WHEN regexp_full_match({text}, '{first}[0-9]{{{width - 1}}}') AND {quality} IN {_ACCEPTED_QUALITY} "
+            f"THEN nullif(CAST({text} AS INTEGER), {missing}) END")
+
+
+DAILY_WEATHER_SUMMARY = _with(OBS_CTE) + f"""SELECT o.station, CAST(o.observed_at AS DATE) AS obs_date,
+  count(*) AS n_lines,
+  avg({_element(88, 5, 9999, "[-+0-9]")}) AS mean_temperature,
+  avg({_element(94, 5, 9999, "[-+0-9]")}) AS mean_dew_point,
+  avg({_element(100, 5, 99999)}) AS mean_pressure,
+  max({_element(66, 4, 9999)}) AS max_wind_speed,
+  min({_element(79, 6, 999999)}) AS min_visibility
+FROM obs AS o JOIN (SELECT DISTINCT file_path, byte_offset, value FROM weather_lines) AS l USING (file_path, byte_offset)
+GROUP BY o.station, CAST(o.observed_at AS DATE)"""
+
 YEARLY_RECORD_STATIONS = _with(OBS_CTE) + """, yearly AS (
   SELECT year, max(temperature) AS max_temperature FROM vobs GROUP BY year
 )
@@ -406,6 +422,9 @@ CURRENT_EMPLOYEES = _with(ACCEPTED_CTE, CURRENT_CTE) + """SELECT emp_id, file_pa
 _ALL_DELIVERIES_CTE = ACCEPTED_CTE.replace(
     "FROM emp_lines", "FROM (SELECT * FROM emp_lines UNION ALL SELECT * FROM emp_changes)")
 
+#: Start of a statement over the accepted lines of all deliveries and the departments.
+ALL_DELIVERIES = _with(_ALL_DELIVERIES_CTE, DEPTS_CTE)
+
 MANAGER_PAY_AT_CHANGE = _with(_ALL_DELIVERIES_CTE) + """, versions AS (
   SELECT emp_id, manager_id, salary, dense_rank() OVER (ORDER BY file_path, line_no) AS arrival,
          row_number() OVER (PARTITION BY emp_id ORDER BY file_path, line_no) AS version

@@ -170,6 +170,11 @@ def weather_lines_ingest(spark, data_dir):
     return spark.read.schema(weather.INGEST_SCHEMA).parquet(outs["observations"]).select(*weather.INGEST_COLUMNS)
 
 
+def daily_weather_summary_job(spark, data_dir):
+    """Each station's day: mean temperature, dew point and pressure, strongest wind, worst visibility."""
+    return spark.read.parquet(jobs.daily_weather_summary_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "daily")))
+
+
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
     if not sequence.list_part_files(spark, out):  # no lines, so no folders either

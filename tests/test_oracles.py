@@ -37,6 +37,7 @@ CASES = [
     ("station_year_temperature_stats", "STATION_YEAR_STATS"),
     ("monthly_mean_temperature", "MONTHLY_MEANS"),
     ("daily_temperature_range", "DAILY_RANGES"),
+    ("daily_weather_summary_job", "DAILY_WEATHER_SUMMARY"),
     ("yearly_record_station", "YEARLY_RECORD_STATIONS"),
     ("top_hottest_stations_by_year", "TOP10_HOTTEST_STATIONS"),
     ("station_completeness", "STATION_COMPLETENESS"),

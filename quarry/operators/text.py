@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import tokens
 from quarry.operators import relational
+from quarry.session import checkpoint_root
 
 
 def words(lines: DataFrame, text_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -72,6 +73,26 @@ def case_folded_word_count(lines: DataFrame, text_col: str = "value") -> DataFra
     )
 
 
+def word_collocations(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Each pair of neighbouring words with its count ``n`` and ``lift``, how far it exceeds chance.
+
+    Pairs lie within a line, in text order.  ``lift`` is ``n * N / (f * s)`` for N
+    pairs in all, f that begin with the first word and s that end with the second.
+    """
+    checkpoint_root(lines.sparkSession)
+    n = F.greatest(F.size("t") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("t", 1, n).alias("first_word"), F.slice("t", 2, n).alias("second_word"))
+    # Stored, since three sums are taken over the counts: the texts are read once.
+    pairs = lines.select(tokens(text_col).alias("t")).select(F.inline(neighbours)).groupBy(
+        "first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    begins = pairs.groupBy("first_word").agg(F.sum("n").alias("f"))
+    ends = pairs.groupBy("second_word").agg(F.sum("n").alias("s"))
+    chance = F.col("f").cast("double") * F.col("s")
+    return pairs.join(begins, "first_word").join(ends, "second_word").select(
+        "first_word", "second_word", "n", (F.col("n") * F.lit(float(total)) / chance).alias("lift"))
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, text_col: str = "value") -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens (one row)."""
     return words(lines, text_col).agg(

@@ -406,6 +406,24 @@ def daily_temperature_range(lines: DataFrame) -> DataFrame:
     )
 
 
+def heat_waves(lines: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates on which a station was unusually hot for the month.
+
+    A day is hot if at least 90% of the station's daily maxima in that calendar
+    month, all years together, are lower.  A date without valid readings ends a run.
+    """
+    month = Window.partitionBy("station", F.month("obs_date"))
+    lower = F.rank().over(month.orderBy("max_temperature")) - 1
+    days = daily_temperature_range(lines).select("station", "obs_date", "max_temperature")
+    hot = days.withColumn("hot", 10 * lower >= 9 * F.count(F.lit(1)).over(month)).filter("hot")
+    # Within a run, dates and their positions grow alike.
+    position = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
+    return hot.withColumn("run", F.date_sub("obs_date", position)).groupBy("station", "run").agg(
+        F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("n_days"), F.max("max_temperature").alias("peak_temperature"),
+    ).filter(F.col("n_days") >= min_days).drop("run")
+
+
 def daily_weather_summary(lines: DataFrame) -> DataFrame:
     """Each station's day from all measured elements, every raw line counting once.
 

@@ -248,6 +248,21 @@ DAILY_WEATHER_SUMMARY = _with(OBS_CTE) + f"""SELECT o.station, CAST(o.observed_a
 FROM obs AS o JOIN (SELECT DISTINCT file_path, byte_offset, value FROM weather_lines) AS l USING (file_path, byte_offset)
 GROUP BY o.station, CAST(o.observed_at AS DATE)"""
 
+HEAT_WAVES = _with(OBS_CTE) + """, days AS (
+  SELECT station, CAST(observed_at AS DATE) AS d, max(temperature) AS t FROM vobs GROUP BY ALL
+), thresholds AS (
+  SELECT station, month(t1.d) AS m, min(t1.t) AS threshold FROM days AS t1
+  WHERE (SELECT 10 * count(*) FILTER (WHERE t2.t <= t1.t) >= 9 * count(*) FROM days AS t2
+         WHERE t2.station = t1.station AND month(t2.d) = month(t1.d))
+  GROUP BY station, month(t1.d)
+), hot AS (
+  SELECT station, d, t, d - CAST(row_number() OVER (PARTITION BY station ORDER BY d) AS INTEGER) AS run
+  FROM days JOIN thresholds USING (station) WHERE m = month(d) AND t > threshold
+)
+SELECT station, min(d) AS start_date, max(d) AS end_date, CAST(count(*) AS INTEGER) AS n_days,
+  max(t) AS peak_temperature
+FROM hot GROUP BY station, run HAVING count(*) >= 3"""
+
 YEARLY_RECORD_STATIONS = _with(OBS_CTE) + """, yearly AS (
   SELECT year, max(temperature) AS max_temperature FROM vobs GROUP BY year
 )
@@ -364,6 +379,17 @@ FROM (
 
 WORD_COUNTS = _with(TOKENS_CTE) + "SELECT word, n FROM word_counts"
 
+WORD_COLLOCATIONS = r"""WITH lists AS (
+  SELECT regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM text_lines
+), places AS (
+  SELECT t, unnest(range(1, len(t))) AS i FROM lists
+), pairs AS (
+  SELECT t[i] AS first_word, t[i + 1] AS second_word, count(*) AS n FROM places GROUP BY ALL
+)
+SELECT first_word, second_word, n,
+  CAST(n AS DOUBLE) * sum(n) OVER () / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM pairs"""
+
 TOP100_WORDS = _with(TOKENS_CTE) + """SELECT word, n, rank FROM (
   SELECT word, n, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM word_counts
 ) AS r WHERE rank <= 100"""

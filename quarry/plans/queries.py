@@ -256,6 +256,11 @@ def quality_counts_by_station_year(spark, data_dir):
     return weather.quality_counts_by_station_year(_lines(spark, data_dir))
 
 
+def heat_waves(spark, data_dir, min_days: int = 3):
+    """Runs of days on which a station was unusually hot for the time of year."""
+    return weather.heat_waves(_lines(spark, data_dir), min_days)
+
+
 def diurnal_temperature_profile(spark, data_dir):
     return weather.diurnal_temperature_profile(_lines(spark, data_dir))
 
@@ -350,6 +355,11 @@ def case_folded_word_count(spark, data_dir):
     return textops.case_folded_word_count(_text(spark, data_dir))
 
 
+def word_collocations(spark, data_dir):
+    """How much more often two words stand together than chance would have it."""
+    return textops.word_collocations(_text(spark, data_dir))
+
+
 def approx_distinct_words(spark, data_dir):
     return textops.approx_distinct_words(_text(spark, data_dir))
 

@@ -38,6 +38,7 @@ CASES = [
     ("monthly_mean_temperature", "MONTHLY_MEANS"),
     ("daily_temperature_range", "DAILY_RANGES"),
     ("daily_weather_summary_job", "DAILY_WEATHER_SUMMARY"),
+    ("heat_waves", "HEAT_WAVES"),
     ("yearly_record_station", "YEARLY_RECORD_STATIONS"),
     ("top_hottest_stations_by_year", "TOP10_HOTTEST_STATIONS"),
     ("station_completeness", "STATION_COMPLETENESS"),
@@ -53,6 +54,7 @@ CASES = [
     ("station_reporting_gaps", "STATION_REPORTING_GAPS"),
     ("suspect_readings_by_station", "SUSPECT_READINGS_BY_STATION"),
     ("word_count_job", "WORD_COUNTS"),
+    ("word_collocations", "WORD_COLLOCATIONS"),
     ("top_words", "TOP100_WORDS"),
     ("word_count_by_file", "WORD_COUNTS_BY_FILE"),
     ("word_document_frequency", "WORD_DOCUMENT_FREQUENCY"),

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from quarry.operators import weather
+from quarry.plans.oracles import HEAT_WAVES
+from tests.compare import diff, duck
 from tests.lines import WEATHER_SCHEMA, ncdc_line, weather_rows
 
 # (year, temperature text, quality, length) and the expected parse.
@@ -289,3 +291,22 @@ def test_station_reports_on_hand_worked_values(spark):
     assert rows(weather.yearly_temperature_anomaly) == [
         (b, 1990, -50.0, -50.0, 0.0), (a, 1990, 150.0, pytest.approx(700 / 3), pytest.approx(-250 / 3)),
         (a, 1991, 400.0, pytest.approx(700 / 3), pytest.approx(500 / 3))]
+
+
+def test_heat_waves_are_runs_of_hot_days(spark):
+    # Made-up January maxima of one station: 40 cool days over two years, and hot ones from the 30th on.
+    cool = [(f"{y}", f"01{d:02d}1200", "+0010") for y in (1990, 1991) for d in range(1, 21)]
+    hot = [("1990", "01301200", "+0200"), ("1990", "01311200", "+0210"), ("1990", "02011200", "+0220"),
+           ("1991", "01251200", "+0200"), ("1991", "01271200", "+0200")]
+    february = [("1990", f"02{d:02d}1200", "+0010") for d in range(10, 25)]
+    lines = [ncdc_line(y, t, "1", when=when) for y, when, t in cool + hot + february]
+    df = spark.createDataFrame(weather_rows(lines), WEATHER_SCHEMA)
+    # 40 of 44 January days are lower than the hot ones, 15 of 16 in February.
+    got = [(str(r.start_date), str(r.end_date), r.n_days, r.peak_temperature) for r in weather.heat_waves(df).collect()]
+    assert got == [("1990-01-30", "1990-02-01", 3, 220)]
+    assert weather.heat_waves(df, 4).count() == 0
+
+
+def test_heat_waves_match_reference_sql_on_more_years(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    assert diff(weather.heat_waves(spark.read.parquet(f"{folder}/weather_lines.parquet")), duck(folder), HEAT_WAVES) == ""

@@ -6,8 +6,8 @@ folder it replaces on a rerun, and refuses an output that overlaps an input
 
 Inputs are raw lines as delivered: a Parquet data set (``*.parquet``) with a
 ``value`` column and its provenance columns, or plain or compressed text files.
-Only the weather ingest and compaction jobs need the table, for the byte offset
-of each line.
+Jobs that tell repeated deliveries of a line apart need the table, for the byte
+offset of each line; ``weather_files_ingest_job`` reads a folder of files.
 """
 
 from __future__ import annotations

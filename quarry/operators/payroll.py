@@ -191,6 +191,38 @@ def manager_pay_at_change(first: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def delivery_ledger(first_lines: DataFrame, later_lines: DataFrame) -> DataFrame:
+    """What each delivered file added, changed, repeated or got wrong, and headcount and payroll after it.
+
+    Takes the raw lines of the first delivery and of the later ones.  Files count
+    as delivered in the order of their paths, and versions are those of
+    :func:`employee_history`.  A rejected line gives no version: it is short, has a
+    bad salary or no ``emp_id``.  A file of empty lines keeps its row.
+    """
+    checkpoint_root(first_lines.sparkSession)
+    now = F.struct(*TRACKED_FIELDS).alias("_now")
+    # Stored, since the join reads the versions several times.
+    versions = _deliveries(accepted_employee_lines(first_lines), accepted_employee_lines(later_lines)).select(
+        "emp_id", *ARRIVAL, now).checkpoint()
+    compared = relational.last_before(versions, versions, "emp_id", "emp_id", ARRIVAL, {"_now": "_before"})
+    new, same = F.col("_before").isNull(), F.col("_now").eqNullSafe(F.col("_before"))
+    paid = F.sum(F.col("_now.salary") - F.coalesce("_before.salary", F.lit(0).cast(fx.AMOUNT_TYPE)))
+    effects = compared.groupBy("file_path").agg(
+        F.count_if(new).alias("n_new"), F.count_if(~new & ~same).alias("n_changed"), F.count_if(same).alias("n_unchanged"),
+        paid.alias("_paid"))
+    files = first_lines.select("file_path", "value").unionByName(later_lines.select("file_path", "value")).groupBy(
+        "file_path").agg(F.count_if(F.col("value") != "").alias("n_lines"))
+    counts = ["n_new", "n_changed", "n_unchanged"]
+    # Stored too: a row per file, read to cut the files into ranges and to sum over them.
+    ledger = files.join(effects, "file_path", "left").fillna(0, counts).withColumns(
+        {"_paid": F.coalesce("_paid", F.lit(0)), "_all": F.lit(0)}).checkpoint()
+    summed = relational.running_sums(ledger, "_all", ["file_path"], {"n_new": "headcount_after", "_paid": "payroll_after"})
+    return summed.select(
+        "file_path", "n_lines", (F.col("n_lines") - F.col("n_new") - F.col("n_changed") - F.col("n_unchanged")).alias("n_rejected"),
+        *counts, "headcount_after", F.col("payroll_after").cast("double").alias("payroll_after"),
+    )
+
+
 def payroll_change(first: DataFrame, later: DataFrame, depts: DataFrame) -> DataFrame:
     """Headcount and salaries of each department before and after the later deliveries.
 

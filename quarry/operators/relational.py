@@ -104,20 +104,28 @@ def _split_hot_keys(df: DataFrame, key: str, order: list[str], ranges: int = 64)
     return df.withColumn("_range", F.when(is_hot, run).otherwise(0)), hot
 
 
-def number_in_order(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
-    """``df`` with each row's position (1, 2, 3 ...) among the rows of its ``key``, in ``order``.
+def running_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, str]) -> DataFrame:
+    """``df`` with sums over the rows of its ``key`` up to and including each row, in ``order``.
 
-    A key that holds a large share of the rows is numbered in several ranges at once.
+    ``sums`` maps columns to the names of their sums.  A key that holds a large
+    share of the rows is summed in several ranges at once.
     """
     split, hot = _split_hot_keys(df, key, order)
-    numbered = split.withColumn(name, F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)).cast("bigint"))
+    so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = split.withColumns({name: F.sum(c).over(so_far) for c, name in sums.items()})
     if hot:
         earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        sizes = split.filter(F.col(key).isin(hot)).groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
-        before = sizes.select(key, "_range", F.sum("_n").over(earlier).alias("_before"))
-        numbered = numbered.join(F.broadcast(before), [key, "_range"], "left").withColumn(
-            name, F.col(name) + F.coalesce("_before", F.lit(0)))
-    return numbered.select(*df.columns, name)
+        totals = split.filter(F.col(key).isin(hot)).groupBy(key, "_range").agg(
+            *[F.sum(c).alias(f"_{name}") for c, name in sums.items()])
+        before = totals.select(key, "_range", *[F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums.values()])
+        summed = summed.join(F.broadcast(before), [key, "_range"], "left").withColumns(
+            {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums.values()})
+    return summed.select(*df.columns, *sums.values())
+
+
+def number_in_order(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """``df`` with each row's position (1, 2, 3 ...) among the rows of its ``key``, in ``order``."""
+    return running_sums(df.withColumn("_one", F.lit(1)), key, order, {"_one": name}).select(*df.columns, name)
 
 
 def last_before(

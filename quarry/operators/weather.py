@@ -443,6 +443,30 @@ def daily_weather_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_highs_by_arrival(lines: DataFrame) -> DataFrame:
+    """Highest valid temperature of each station among the lines that arrived at the same time."""
+    return valid_observations(lines, ["station", "ingest_ts", "temperature"], dedup=False).groupBy(
+        "station", "ingest_ts").agg(F.max("temperature").alias("temperature"))
+
+
+def record_alerts(highs: DataFrame, records: DataFrame) -> DataFrame:
+    """The highs that are above everything their station reported earlier.
+
+    ``highs`` come from :func:`station_highs_by_arrival`; ``records`` holds the
+    ``record`` of each ``station`` before them.  A station's first reading ever sets
+    its record and gives no row.  The running maximum is taken over the days of a
+    station and then within each day, so a busy station spreads over many tasks.
+    """
+    earlier_days = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_that_day = Window.partitionBy("station", "_day").orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
+    highs = highs.withColumn("_day", ncdc.utc_date("ingest_ts"))
+    days = highs.groupBy("station", "_day").agg(F.max("temperature").alias("_high")).join(records, "station", "left")
+    before = days.select("station", "_day", F.greatest("record", F.max("_high").over(earlier_days)).alias("_before"))
+    previous = F.greatest("_before", F.max("temperature").over(earlier_that_day))
+    return highs.join(before, ["station", "_day"]).withColumn("previous_record", previous).filter(
+        "temperature > previous_record").select("station", "ingest_ts", "temperature", "previous_record")
+
+
 def diurnal_temperature_profile(lines: DataFrame) -> DataFrame:
     return (
         valid_observations(lines, ["station", "hour", "temperature"])
@@ -751,3 +775,69 @@ def station_drift_check(lines: DataFrame, radius_km: float = 1000.0) -> DataFram
         "station", "year", "anomaly", "n_neighbours", "neighbour_anomaly",
         (F.col("anomaly") - F.col("neighbour_anomaly")).alias("drift"),
     )
+
+
+#: Side of the grid cells of the global temperature index, in degrees.
+CELL_DEGREES = 5
+
+
+def global_temperature_index(lines: DataFrame) -> DataFrame:
+    """Monthly mean of the stations' anomalies over a grid of cells weighted by their area.
+
+    A station's anomaly is its monthly mean less the mean of that calendar month
+    over its years.  Stations without a position, and calendar months that a
+    station has in one year only, take no part.  A cell holds its southern and
+    western edges; the north pole lies in the cells south of it, and the 180th
+    meridian in those east of it.  ``lines`` are raw lines, as the ingested table
+    has no positions.
+    """
+    same_month = Window.partitionBy("station", "month")
+    monthly = monthly_mean_temperature(lines).select(
+        "station", "year", "month", F.count(F.lit(1)).over(same_month).alias("_years"),
+        (F.col("mean_temperature") - F.avg("mean_temperature").over(same_month)).alias("_anomaly"),
+    ).filter("_years > 1")
+    south = F.least(F.floor(F.col("latitude") / CELL_DEGREES) * CELL_DEGREES, F.lit(90 - CELL_DEGREES))
+    west = F.floor(F.when(F.col("longitude") < 180, F.col("longitude")).otherwise(-180) / CELL_DEGREES) * CELL_DEGREES
+    places = station_positions(lines).select("station", south.alias("_south"), west.alias("_west"))
+    cells = monthly.join(places, "station").groupBy("year", "month", "_south", "_west").agg(
+        F.count(F.lit(1)).alias("_stations"), F.avg("_anomaly").alias("_anomaly"))
+    area = F.cos(F.radians(F.col("_south") + CELL_DEGREES / 2))
+    return cells.groupBy("year", "month").agg(
+        F.sum("_stations").alias("n_stations"), F.count(F.lit(1)).alias("n_cells"),
+        (F.sum(area * F.col("_anomaly")) / F.sum(area)).alias("anomaly"))
+
+
+def archived_observations(file_lines: DataFrame) -> DataFrame:
+    """One observation per station and time from the lines of archived files (``path``, ``line_no``, ``value``).
+
+    Of several, the one in the file with the largest path wins, then the later line.
+    """
+    return relational.latest_per_key(
+        observation_rows(file_lines, ("path", "line_no")), ["station", "observed_at"], ["path", "line_no"],
+        ["temperature", "quality"]).select("station", "observed_at", "temperature", "quality")
+
+
+def compare_feeds(feed: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each observation of either side with both values and an ``outcome``.
+
+    Both sides have one row per ``station`` and ``observed_at``.  Outcomes are
+    ``equal``, ``conflicting`` (temperature or quality differs), ``feed_only`` and
+    ``archive_only``.
+    """
+    keys = ["station", "observed_at"]
+    sides = [
+        side.select(*keys, F.col("temperature").alias(f"{name}_temperature"), F.col("quality").alias(f"{name}_quality"))
+        for name, side in (("feed", feed), ("archive", archive))
+    ]
+    same = (F.col("feed_temperature") == F.col("archive_temperature")) & (F.col("feed_quality") == F.col("archive_quality"))
+    outcome = (
+        F.when(F.col("archive_quality").isNull(), "feed_only").when(F.col("feed_quality").isNull(), "archive_only")
+        .when(same, "equal").otherwise("conflicting")
+    )
+    return sides[0].join(sides[1], keys, "full").withColumn("outcome", outcome)
+
+
+def reconciliation(compared: DataFrame) -> DataFrame:
+    """Observations per station, year and outcome of :func:`compare_feeds`."""
+    return compared.groupBy("station", F.year(ncdc.utc_date("observed_at")).alias("year")).agg(
+        *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("equal", "conflicting", "feed_only", "archive_only")])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import payroll, weather
+from quarry.operators import logs, payroll, weather
 from quarry.operators import relational
 from quarry.operators import text as textops
 from quarry.sources import compaction, sequence, sinks
@@ -214,6 +214,33 @@ def daily_weather_summary_job(spark: SparkSession, src: str, dst: str) -> str:
     return dst
 
 
+def global_temperature_index_job(spark: SparkSession, src: str, dst: str) -> str:
+    """One Parquet row per month: the area-weighted mean anomaly of the stations."""
+    sinks.guard_output(dst, src)
+    index = weather.global_temperature_index(_lines_with_offsets(spark, src))
+    index.coalesce(1).sortWithinPartitions("year", "month").write.mode("overwrite").parquet(dst)
+    return dst
+
+
+def weather_feed_reconciliation_job(spark: SparkSession, src: str, files_src: str, dst: str) -> dict[str, str]:
+    """Compare the weather feed with the archive of small files, observation by observation.
+
+    Outputs under ``dst``: ``observations`` (both values and the outcome of each),
+    ``conflicts`` (those that differ) and ``report`` (counts per station and year).
+    The last two are read from the first, so the raw lines are read once.
+    """
+    sinks.guard_output(dst, src, files_src)
+    outs = {name: _out(dst, name) for name in ("observations", "conflicts", "report")}
+    feed = weather.latest_observation_per_station_time(_lines_with_offsets(spark, src))
+    archived = compaction.file_lines(compaction.stored_files(spark, files_src)).withColumnRenamed("line", "value")
+    compared = weather.compare_feeds(feed, weather.archived_observations(archived))
+    compared.write.mode("overwrite").parquet(outs["observations"])
+    stored = spark.read.schema(compared.schema).parquet(outs["observations"])
+    stored.filter("outcome = 'conflicting'").drop("outcome").write.mode("overwrite").parquet(outs["conflicts"])
+    weather.reconciliation(stored).write.mode("overwrite").parquet(outs["report"])
+    return outs
+
+
 def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per_folder: int | None = None) -> str:
     """Rewrite each year folder's many small files as at most ``files_per_folder`` gzip files.
 
@@ -279,6 +306,19 @@ def text_search_index_job(spark: SparkSession, src: str, dst: str) -> str:
     return dst
 
 
+def log_events_ingest_job(spark: SparkSession, src: str, dst: str) -> dict[str, str]:
+    """Typed log events with the lines that follow them, plus the lines that belong to no event.
+
+    Every line goes to one of the outputs under ``dst``, ``events`` and ``unattached``.
+    """
+    sinks.guard_output(dst, src)
+    lines = load_numbered_lines(spark, src)
+    outs = {"events": _out(dst, "events"), "unattached": _out(dst, "unattached")}
+    logs.log_events(lines).write.mode("overwrite").parquet(outs["events"])
+    logs.lines_before_events(lines).write.mode("overwrite").parquet(outs["unattached"])
+    return outs
+
+
 # --------------------------------------------------------------------------
 # Payroll
 # --------------------------------------------------------------------------
@@ -401,6 +441,14 @@ def paid_more_than_manager_job(spark: SparkSession, emp_src: str, dst: str) -> s
     return dst
 
 
+def payroll_delivery_ledger_job(spark: SparkSession, first: str, later: str, dst: str) -> str:
+    """One Parquet row per delivered employee file: what it changed, and headcount and payroll after it."""
+    sinks.guard_output(dst, first, later)
+    ledger = payroll.delivery_ledger(load_numbered_lines(spark, first), load_numbered_lines(spark, later))
+    ledger.write.mode("overwrite").parquet(dst)
+    return dst
+
+
 def payroll_reconciliation_job(spark: SparkSession, first: str, later: str, dept_src: str, dst: str) -> str:
     """Headcount and salaries per department before and after the later deliveries, as tab-separated text.
 

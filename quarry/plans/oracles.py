@@ -316,19 +316,23 @@ SELECT sy.station, sy.year, sy.mean_temperature, sm.station_mean,
   sy.mean_temperature - sm.station_mean AS anomaly
 FROM sy JOIN sm ON sy.station = sm.station"""
 
-STATION_DRIFT = YEARLY_ANOMALIES.replace("SELECT sy.station, sy.year, sy.mean", ", yearly AS (SELECT sy.station, sy.year, sy.mean") + """
-), good AS (
+#: Latest position of each station, in thousandths of a degree.
+PLACES_CTE = r"""good AS (
   SELECT w.file_path, w.byte_offset, o.station, o.observed_at,
     CASE WHEN regexp_matches(substring(value, 29, 6), '^[-+][0-9]{5}$') THEN CAST(substring(value, 29, 6) AS INTEGER) END AS lat,
     CASE WHEN regexp_matches(substring(value, 35, 7), '^[-+][0-9]{6}$') THEN CAST(substring(value, 35, 7) AS INTEGER) END AS lon
   FROM weather_lines AS w JOIN obs AS o ON w.file_path = o.file_path AND w.byte_offset = o.byte_offset
 ), places AS (
-  SELECT station, radians(lat / 1000.0) AS lat, radians(lon / 1000.0) AS lon FROM (
+  SELECT station, lat, lon FROM (
     SELECT *, row_number() OVER (PARTITION BY station ORDER BY observed_at DESC, file_path DESC, byte_offset DESC) AS rn
     FROM good WHERE abs(lat) <= 90000 AND abs(lon) <= 180000
   ) AS g WHERE rn = 1
-), part AS (
-  SELECT y.station, y.year, y.anomaly, p.lat, p.lon FROM yearly AS y JOIN places AS p ON y.station = p.station
+)"""
+
+STATION_DRIFT = YEARLY_ANOMALIES.replace("SELECT sy.station, sy.year, sy.mean", ", yearly AS (SELECT sy.station, sy.year, sy.mean") + """
+), """ + PLACES_CTE + """, part AS (
+  SELECT y.station, y.year, y.anomaly, radians(p.lat / 1000.0) AS lat, radians(p.lon / 1000.0) AS lon
+  FROM yearly AS y JOIN places AS p ON y.station = p.station
   WHERE y.station IN (SELECT station FROM yearly GROUP BY station HAVING count(*) > 1)
 )
 SELECT a.station, a.year, any_value(a.anomaly) AS anomaly, count(*) AS n_neighbours, avg(b.anomaly) AS neighbour_anomaly,
@@ -338,6 +342,29 @@ WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2)
       + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 1000
 GROUP BY a.station, a.year"""
 
+GLOBAL_TEMPERATURE_INDEX = _with(OBS_CTE, PLACES_CTE) + """, monthly AS (
+  SELECT station, year, CAST(month(observed_at) AS INTEGER) AS month, avg(temperature) AS mean
+  FROM vobs GROUP BY station, year, month(observed_at)
+), normals AS (
+  SELECT station, month, avg(mean) AS normal FROM monthly GROUP BY station, month HAVING count(*) > 1
+), cells AS (
+  SELECT m.year, m.month, count(*) AS n, avg(m.mean - n.normal) AS anomaly,
+    CASE WHEN p.lat = 90000 THEN 85 ELSE floor(p.lat / 5000.0) * 5 END AS south,
+    CASE WHEN p.lon = 180000 THEN -180 ELSE floor(p.lon / 5000.0) * 5 END AS west
+  FROM monthly AS m JOIN normals AS n ON m.station = n.station AND m.month = n.month
+  JOIN places AS p ON p.station = m.station GROUP BY m.year, m.month, south, west
+)
+SELECT year, month, CAST(sum(n) AS BIGINT) AS n_stations, count(*) AS n_cells,
+  sum(anomaly * cos(radians(south + 2.5))) / sum(cos(radians(south + 2.5))) AS anomaly
+FROM cells GROUP BY year, month"""
+
+BROKEN_RECORDS = _with(OBS_CTE) + """, highs AS (
+  SELECT station, ingest_ts, max(temperature) AS temperature FROM vobs GROUP BY station, ingest_ts
+)
+SELECT * FROM (SELECT *, max(temperature) OVER (PARTITION BY station ORDER BY ingest_ts
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record FROM highs) AS h
+WHERE temperature > previous_record"""
+
 STATION_TRENDS = _with(OBS_CTE) + """, pts AS (
   SELECT station, year, avg(temperature) AS y FROM vobs GROUP BY station, year
 )
@@ -390,6 +417,21 @@ SELECT first_word, second_word, n,
   CAST(n AS DOUBLE) * sum(n) OVER () / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
 FROM pairs"""
 
+LOG_EVENTS = r"""WITH timed AS (
+  SELECT *, CASE WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Z]+ \[[^\]]+\]( .*)?', 's')
+    THEN try_strptime(left(value, 19), '%Y-%m-%d %H:%M:%S') END AS logged_at
+  FROM text_lines
+), placed AS (
+  SELECT *, max(line_no) FILTER (logged_at IS NOT NULL) OVER (PARTITION BY file_path ORDER BY line_no) AS event FROM timed
+), events AS (
+  SELECT file_path, event AS line_no, max(logged_at) AS logged_at, count(*) AS n_lines, arg_min(value, line_no) AS head,
+    string_agg(chr(10) || value, '' ORDER BY line_no) FILTER (line_no > event) AS more
+  FROM placed WHERE event IS NOT NULL GROUP BY file_path, event
+)
+SELECT file_path, line_no, logged_at, split_part(head, ' ', 3) AS level, regexp_extract(head, '\[([^\]]+)\]', 1) AS source,
+  n_lines, substring(head, strpos(head, ']') + 2) || coalesce(more, '') AS message
+FROM events"""
+
 TOP100_WORDS = _with(TOKENS_CTE) + """SELECT word, n, rank FROM (
   SELECT word, n, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM word_counts
 ) AS r WHERE rank <= 100"""
@@ -461,6 +503,28 @@ SELECT e.emp_id, e.version, e.salary, e.manager_id, m.version AS manager_version
 FROM versions AS e ASOF LEFT JOIN versions AS m ON e.manager_id = m.emp_id AND e.arrival > m.arrival
 WHERE e.manager_id IS NOT NULL"""
 
+PAYROLL_DELIVERY_LEDGER = _with(_ALL_DELIVERIES_CTE) + """, versions AS (
+  SELECT *, row_number() OVER arrival AS version, fields IS DISTINCT FROM lag(fields) OVER arrival AS differs
+  FROM (SELECT *, {'a': name, 'b': job, 'c': manager_id, 'd': hire_date, 'e': salary, 'f': commission, 'g': dept_id} AS fields
+        FROM accepted WHERE emp_id IS NOT NULL) AS a
+  WINDOW arrival AS (PARTITION BY emp_id ORDER BY file_path, line_no)
+), files AS (
+  SELECT file_path, count(*) FILTER (value <> '') AS n_lines
+  FROM (SELECT * FROM emp_lines UNION ALL SELECT * FROM emp_changes) AS l GROUP BY file_path
+), effects AS (
+  SELECT file_path, count(*) FILTER (version = 1) AS n_new, count(*) FILTER (version > 1 AND differs) AS n_changed,
+    count(*) FILTER (version > 1 AND NOT differs) AS n_unchanged FROM versions GROUP BY file_path
+), staff AS (
+  SELECT f.file_path, v.emp_id, arg_max(v.salary, v.version) AS salary
+  FROM files AS f JOIN versions AS v ON v.file_path <= f.file_path GROUP BY f.file_path, v.emp_id
+), totals AS (
+  SELECT file_path, count(*) AS headcount_after, CAST(sum(salary) AS DOUBLE) AS payroll_after FROM staff GROUP BY file_path
+)
+SELECT file_path, n_lines, n_lines - coalesce(n_new + n_changed + n_unchanged, 0) AS n_rejected, coalesce(n_new, 0) AS n_new,
+  coalesce(n_changed, 0) AS n_changed, coalesce(n_unchanged, 0) AS n_unchanged,
+  coalesce(headcount_after, 0) AS headcount_after, coalesce(payroll_after, 0) AS payroll_after
+FROM files LEFT JOIN effects USING (file_path) LEFT JOIN totals USING (file_path)"""
+
 DEPT_TOTAL_COMPENSATION = _with(ACCEPTED_CTE, CURRENT_CTE, DEPTS_CTE) + """SELECT c.dept_id, count(*) AS headcount,
   CAST(sum(c.salary) AS DOUBLE) AS total_salary,
   CAST(sum(coalesce(c.commission, 0)) AS DOUBLE) AS total_commission,

@@ -175,6 +175,19 @@ def daily_weather_summary_job(spark, data_dir):
     return spark.read.parquet(jobs.daily_weather_summary_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "daily")))
 
 
+def global_temperature_index_job(spark, data_dir):
+    """Monthly mean anomaly of the stations, each grid cell weighted by its area."""
+    return spark.read.parquet(
+        jobs.global_temperature_index_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "index")))
+
+
+def weather_feed_reconciliation_job(spark, data_dir):
+    """Observations per station and year that the feed and the archive of small files share, lack or disagree on."""
+    outs = jobs.weather_feed_reconciliation_job(
+        spark, _path(data_dir, "weather_lines"), _path(data_dir, "small_files"), fresh_dir(spark, "feeds"))
+    return spark.read.parquet(outs["report"])
+
+
 def compact_weather_files(spark, data_dir):
     out = jobs.compact_weather_files_job(spark, _path(data_dir, "weather_lines"), fresh_dir(spark, "compact"))
     if not sequence.list_part_files(spark, out):  # no lines, so no folders either
@@ -339,6 +352,12 @@ def text_search_index_job(spark, data_dir):
     return spark.read.parquet(jobs.text_search_index_job(spark, _path(data_dir, "text_lines"), fresh_dir(spark, "index")))
 
 
+def log_events_ingest_job(spark, data_dir):
+    """Typed events of the log lines, each with the lines that follow it."""
+    return spark.read.parquet(
+        jobs.log_events_ingest_job(spark, _path(data_dir, "text_lines"), fresh_dir(spark, "logs"))["events"])
+
+
 def top_words(spark, data_dir):
     return textops.top_words(_text(spark, data_dir))
 
@@ -446,6 +465,12 @@ def employee_history(spark, data_dir):
     return payroll.employee_history(_accepted(spark, data_dir), later)
 
 
+def payroll_delivery_ledger_job(spark, data_dir):
+    """What each employee file changed, and headcount and payroll after it."""
+    return spark.read.parquet(jobs.payroll_delivery_ledger_job(
+        spark, _path(data_dir, "emp_lines"), _path(data_dir, "emp_changes"), fresh_dir(spark, "ledger")))
+
+
 def manager_pay_at_change(spark, data_dir):
     """Every employee version with the manager's salary in force when it arrived."""
     later = payroll.accepted_employee_lines(read_table(spark, data_dir, "emp_changes"))
@@ -550,6 +575,13 @@ def stream_dedup_weather_lines(spark, data_dir):
     return spark.read.schema(sources.WEATHER_SCHEMA).parquet(f"{work}/out")
 
 
+def stream_record_alerts(spark, data_dir):
+    """Readings that broke their station's record high when they arrived."""
+    work = fresh_dir(spark, "salerts")
+    incremental.run_record_alerts(_weather_stream(spark, data_dir), f"{work}/alerts", f"{work}/records", f"{work}/checkpoint")
+    return tables.read_all(spark, f"{work}/alerts", incremental.ALERT_SCHEMA)
+
+
 def stream_station_hourly_max(spark, data_dir, n_files: int = 8):
     """Replays the weather table in arrival order through the event-time hourly maximum."""
     work = fresh_dir(spark, "shourly")

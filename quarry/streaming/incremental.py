@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import payroll, relational, weather
-from quarry.streaming import tables
+from quarry.streaming import runner, tables
 
 
 def merge_yearly_max(base: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -51,8 +51,33 @@ def run_employee_upsert(stream: DataFrame, table: str, quarantine: str, checkpoi
         changes = payroll.current_employees(payroll.accepted_employee_lines(batch))
         tables.write_buckets(changes, table, "emp_id", latest_employees, first + batch_id, n_buckets)
 
-    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q
-    handle = q.start()
-    if available_now:
-        handle.awaitTermination()
+    runner.run_batches(stream, sink, checkpoint, available_now)
+
+
+ALERT_SCHEMA = "station string, ingest_ts timestamp, temperature int, previous_record int"
+
+
+def run_record_alerts(stream: DataFrame, alerts: str, records: str, checkpoint: str, available_now: bool = True) -> None:
+    """Append an alert for each reading that breaks its station's record high.
+
+    Lines must arrive in the order of ``ingest_ts``, those of one time in one batch.
+    Each batch writes its alerts and the new records under one version, from
+    the records of earlier versions, so a restart neither loses nor repeats an
+    alert.  :func:`tables.read_all` reads them.
+    """
+    first = tables.first_version(stream.sparkSession, records, checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        version = first + batch_id
+        known = tables.read_base(batch.sparkSession, records, version)
+        if known is None:
+            known = batch.sparkSession.createDataFrame([], "station string, record int")
+        highs = weather.station_highs_by_arrival(batch).persist()
+        try:
+            tables.write_snapshot(weather.record_alerts(highs, known), alerts, version)
+            reached = known.unionByName(highs.select("station", F.col("temperature").alias("record")))
+            tables.write_snapshot(reached.groupBy("station").agg(F.max("record").alias("record")), records, version)
+        finally:
+            highs.unpersist()
+
+    runner.run_batches(stream, sink, checkpoint, available_now)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from quarry.streaming import tables
@@ -40,14 +42,18 @@ def run_append(result: DataFrame, out: str, checkpoint: str, available_now: bool
         handle.awaitTermination()
 
 
-def run_merging(stream: DataFrame, table: str, checkpoint: str, merge, available_now: bool = True) -> None:
-    """Run a stream whose batches are merged into a snapshot table by ``merge``."""
-    first = tables.first_version(stream.sparkSession, table, checkpoint)
-    q = (
-        stream.writeStream.foreachBatch(tables.merging_sink(table, merge, first))
-        .option("checkpointLocation", checkpoint)
-    )
+def run_batches(
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> None:
+    """Run a stream whose batches are handed to ``sink`` with their numbers; a replayed batch keeps its number."""
+    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
     handle = q.start()
     if available_now:
         handle.awaitTermination()
+
+
+def run_merging(stream: DataFrame, table: str, checkpoint: str, merge, available_now: bool = True) -> None:
+    """Run a stream whose batches are merged into a snapshot table by ``merge``."""
+    first = tables.first_version(stream.sparkSession, table, checkpoint)
+    run_batches(stream, tables.merging_sink(table, merge, first), checkpoint, available_now)

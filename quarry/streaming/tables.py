@@ -92,6 +92,12 @@ def read_current(spark: SparkSession, path: str, schema: str | None = None) -> D
     return spark.createDataFrame([], schema) if stored is None and schema else stored
 
 
+def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all committed versions of an append-only table."""
+    folders = [snapshot_path(path, v) for v in committed_versions(spark, path)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_base(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     """The latest committed table of a version below ``before``."""
     versions = [v for v in committed_versions(spark, path) if v < before]

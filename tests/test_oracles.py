@@ -39,6 +39,7 @@ CASES = [
     ("daily_temperature_range", "DAILY_RANGES"),
     ("daily_weather_summary_job", "DAILY_WEATHER_SUMMARY"),
     ("heat_waves", "HEAT_WAVES"),
+    ("global_temperature_index_job", "GLOBAL_TEMPERATURE_INDEX"),
     ("yearly_record_station", "YEARLY_RECORD_STATIONS"),
     ("top_hottest_stations_by_year", "TOP10_HOTTEST_STATIONS"),
     ("station_completeness", "STATION_COMPLETENESS"),
@@ -55,6 +56,7 @@ CASES = [
     ("suspect_readings_by_station", "SUSPECT_READINGS_BY_STATION"),
     ("word_count_job", "WORD_COUNTS"),
     ("word_collocations", "WORD_COLLOCATIONS"),
+    ("log_events_ingest_job", "LOG_EVENTS"),
     ("top_words", "TOP100_WORDS"),
     ("word_count_by_file", "WORD_COUNTS_BY_FILE"),
     ("word_document_frequency", "WORD_DOCUMENT_FREQUENCY"),
@@ -70,6 +72,7 @@ CASES = [
     ("paid_more_than_manager_job", "PAID_MORE_THAN_MANAGER"),
     ("employee_upsert", "CURRENT_EMPLOYEES"),
     ("manager_pay_at_change", "MANAGER_PAY_AT_CHANGE"),
+    ("payroll_delivery_ledger_job", "PAYROLL_DELIVERY_LEDGER"),
     ("dept_total_compensation", "DEPT_TOTAL_COMPENSATION"),
     ("top_earners_by_dept", "TOP3_EARNERS_BY_DEPT"),
     ("salary_rank_in_dept", "SALARY_DENSE_RANKS"),
@@ -88,6 +91,7 @@ CASES = [
     ("stream_late_arrival_counts", "LATE_ARRIVALS_BY_INGEST_DATE"),
     ("stream_word_count", "WORD_COUNTS"),
     ("stream_dedup_weather_lines", "DISTINCT_LINES"),
+    ("stream_record_alerts", "BROKEN_RECORDS"),
     ("yearly_max_incremental", "YEARLY_MAX_TEMPERATURE"),
 ]
 

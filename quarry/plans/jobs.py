@@ -116,15 +116,24 @@ def ncdc_top2_with_labels_job(spark: SparkSession, src: str, dict_src: str, dst:
 def export_readings_job(spark: SparkSession, src: str, dst: str, one_file: bool = False) -> str:
     """Every reading as ``year, temperature, quality`` text, no leading blank line.
 
-    With ``one_file`` a single task writes one file, the records of each source
-    file together and in byte-offset order; without it there is a file per task.
+    With ``one_file`` there is one file, the records of each source file together
+    and in byte-offset order; without it there is a file per task.
     """
     sinks.guard_output(dst, src)
-    readings = weather.parse_readings(_lines_with_offsets(spark, src) if one_file else load_lines(spark, src))
-    if one_file:
-        readings = readings.repartition(1).sortWithinPartitions("file_path", "byte_offset")
-    lines = weather.export_readings(readings)
-    sinks.write_lines(lines.select(F.col("line").alias("value")), dst)
+    if not one_file:
+        lines = weather.export_readings(weather.parse_readings(load_lines(spark, src)))
+        sinks.write_lines(lines.select(F.col("line").alias("value")), dst)
+        return dst
+    readings = weather.parse_readings(_lines_with_offsets(spark, src))
+    ordered = readings.repartition("file_path").sortWithinPartitions("file_path", "byte_offset")
+    lines = weather.export_readings(ordered).select(F.col("line").alias("value")).cache()
+    try:
+        # Counting sorts and stores the parts in many tasks.  The task that writes the
+        # file then reads part after part, in any order, and holds none of them whole.
+        lines.count()
+        sinks.write_lines(lines.coalesce(1), dst)
+    finally:
+        lines.unpersist()
     return dst
 
 

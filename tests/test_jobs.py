@@ -96,6 +96,30 @@ def test_export_to_one_file_keeps_line_order(spark, scratch):
         assert fh.read() == "".join(f"1990, {i}, 1\n" for i in range(50)) + "null, null, bad\n"
 
 
+def test_export_to_one_file_sorts_in_many_tasks(spark, scratch):
+    # Made-up readings of 40 source files, delivered out of order.
+    rows = [(f"ncdc/1990/s{f:02d}.gz", off, dt.datetime(2000, 1, 1), ncdc_line("1990", f"+{f * 10 + off:04d}", "1"))
+            for off in reversed(range(10)) for f in range(40)]
+    src = os.path.join(scratch, "lines.parquet")
+    spark.createDataFrame(rows, WEATHER_SCHEMA).coalesce(1).write.parquet(src)
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup(scratch, "export")
+    try:
+        out = jobs.export_readings_job(spark, src, os.path.join(scratch, "out"), one_file=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    (name,) = [f for f in os.listdir(out) if f.startswith("part-")]
+    with open(os.path.join(out, name)) as fh:
+        temperatures = [int(line.split(", ")[1]) for line in fh]
+    blocks = [temperatures[i:i + 10] for i in range(0, 400, 10)]
+    assert sorted(blocks) == [list(range(f * 10, f * 10 + 10)) for f in range(40)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_station_catalogue_takes_the_latest_position(spark):
     def line(when, lat, lon, height):
         text = ncdc_line("1990", "+0010", "1", when=when)

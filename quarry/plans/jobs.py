@@ -12,7 +12,7 @@ offset of each line; ``weather_files_ingest_job`` reads a folder of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import logs, payroll, weather
@@ -25,8 +25,9 @@ from quarry.sources.text import read_delimited, read_lines, read_numbered_lines
 WORD_COUNT_FILES = 2
 # Number of files written by the two sort jobs.
 SORT_FILES = 30
-# Text bytes that one compacted file holds, before compression.
+# Bytes that a task sorts for one compacted file: lines, paths and what a sort adds to each row.
 COMPACTED_BYTES = 1 << 30
+SORTED_ROW_BYTES = 100
 # Reports with one row per year, quality code, department or city are small
 # by construction (bounded by those catalogues, not by the data), so they are
 # written as one sorted file: no range-sampling pass for a few hundred rows.
@@ -253,30 +254,37 @@ def weather_feed_reconciliation_job(spark: SparkSession, src: str, files_src: st
 def compact_weather_files_job(spark: SparkSession, src: str, dst: str, files_per_folder: int | None = None) -> str:
     """Rewrite each year folder's many small files as at most ``files_per_folder`` gzip files.
 
-    Lines are shuffled by (folder, hash of source file) so a source file never
-    splits, then sorted by file and byte offset inside each task: every source
-    file's lines stay contiguous and in order.  Output folders are
-    ``folder=<year folder>``.  Without ``files_per_folder`` each folder gets one
-    file for every COMPACTED_BYTES of its lines, counted in a pass of its own.
+    Every output file has a task of its own, and the hash of a source file's path
+    picks the file, so a source file never splits.  Lines are sorted by file and
+    byte offset inside each task: every source file's lines stay contiguous and in
+    order.  Output folders are ``folder=<year folder>``.  Without ``files_per_folder``
+    each folder gets one file for every COMPACTED_BYTES that its lines take in a
+    sort.  The folders and their sizes come from a pass of its own.
     """
     sinks.guard_output(dst, src)
     rows = weather.compaction_rows(_lines_with_offsets(spark, src))
-    sizes = None
     if files_per_folder is None:
-        sizes = rows.groupBy("folder").agg(
-            F.ceil((F.sum(F.octet_length("line")) + 1) / COMPACTED_BYTES).cast("int").alias("n_files")).cache()
-        rows = relational.lookup_join(rows, sizes, ["folder"])
+        sorted_bytes = F.sum(F.octet_length("line") + F.octet_length("file_path") + SORTED_ROW_BYTES)
+        n_files = F.ceil(sorted_bytes / COMPACTED_BYTES)
     else:
-        rows = rows.withColumn("n_files", F.lit(files_per_folder))
-    bucket = F.pmod(F.xxhash64("file_path"), "n_files")
-    laid = (
-        rows.repartition(F.col("folder"), bucket)
-        .sortWithinPartitions("folder", "file_path", "byte_offset")
-        .select(F.col("line").alias("value"), "folder")
-    )
-    laid.write.mode("overwrite").option("compression", "gzip").partitionBy("folder").text(dst)
-    if sizes is not None:
-        sizes.unpersist()
+        n_files = F.lit(files_per_folder)
+    folders = rows.groupBy("folder").agg(n_files.cast("int").alias("n_files"))
+    # One row per folder: the files of all folders are numbered through.
+    earlier = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
+    folders = folders.withColumn("first_file", F.coalesce(F.sum("n_files").over(earlier), F.lit(0)).cast("int")).cache()
+    try:
+        total = folders.agg(F.sum("n_files")).first()[0] or 1
+        file_no = F.col("first_file") + F.pmod(F.xxhash64("file_path"), "n_files").cast("int")
+        laid = (
+            relational.lookup_join(rows, folders, ["folder"])
+            .select("folder", "file_path", "byte_offset", F.col("line").alias("value"), file_no.alias("file_no"))
+            .repartitionById(total, "file_no")
+            .sortWithinPartitions("folder", "file_path", "byte_offset")
+            .select("value", "folder")
+        )
+        laid.write.mode("overwrite").option("compression", "gzip").partitionBy("folder").text(dst)
+    finally:
+        folders.unpersist()
     return dst
 
 

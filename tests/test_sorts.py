@@ -119,6 +119,19 @@ def test_compaction_keeps_source_files_contiguous(spark, scratch):
     assert sorted(seen) == sorted(r[3] for r in rows)
 
 
+def test_each_compacted_file_has_a_task_of_its_own(spark, scratch):
+    import datetime as dt
+
+    # Made-up lines: more folders than shuffle partitions.
+    rows = [(f"ncdc/{y}/s{f}.gz", 0, dt.datetime(2000, 1, 1), f"{y}|{f}") for y in range(1980, 2000) for f in range(3)]
+    src = os.path.join(scratch, "lines.parquet")
+    spark.createDataFrame(rows, "file_path string, byte_offset bigint, ingest_ts timestamp, value string").write.parquet(src)
+    out = jobs.compact_weather_files_job(spark, src, os.path.join(scratch, "compact"))
+    tasks = [p.split("-")[1] for _, _, files in os.walk(out) for p in files if p.startswith("part-")]
+    assert len(tasks) == len(set(tasks)) == 20
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r[3] for r in rows)
+
+
 def test_ingest_rerun_gives_the_same_tables(spark, sf001, scratch):
     src = os.path.join(sf001, "weather_lines.parquet")
     dst = os.path.join(scratch, "ingest")

@@ -582,12 +582,11 @@ def stream_record_alerts(spark, data_dir):
     return tables.read_all(spark, f"{work}/alerts", incremental.ALERT_SCHEMA)
 
 
-def stream_station_hourly_max(spark, data_dir, rows_per_file: int = 2_000_000):
-    """Replays the weather table in arrival order, as eight files or more, through the event-time hourly maximum."""
+def stream_station_hourly_max(spark, data_dir, rows_per_batch: int = 2_000_000):
+    """Replays the weather table in arrival order, in eight batches or more, through the event-time hourly maximum."""
     work = fresh_dir(spark, "shourly")
-    lines = _lines(spark, data_dir)
-    sources.land_in_arrival_order(lines, f"{work}/landing", max(8, lines.count() // rows_per_file))
-    stream = sources.read_stream(spark, f"{work}/landing", sources.WEATHER_SCHEMA, max_files_per_trigger=1)
+    stream = sources.replay_in_arrival_order(
+        _lines(spark, data_dir), f"{work}/landing", sources.WEATHER_SCHEMA, rows_per_batch)
     runner.run_append(stream_weather.station_hourly_max(stream), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 

@@ -22,13 +22,28 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def replay_in_arrival_order(
+    lines: DataFrame, folder: str, schema: str, rows_per_batch: int = 2_000_000, rows_per_file: int = 100_000,
+) -> DataFrame:
+    """Stream of a stored table's rows in arrival order, in eight micro-batches or more.
+
+    A batch of more than ``rows_per_file`` rows comes from several files, so that
+    many tasks read it: a file of one row group is read by a single task.
+    """
+    n = lines.count()
+    batches = max(8, n // rows_per_batch)
+    files_per_batch = max(1, -(-n // (batches * rows_per_file)))
+    land_in_arrival_order(lines, folder, batches * files_per_batch)
+    return read_stream(lines.sparkSession, folder, schema, max_files_per_trigger=files_per_batch)
+
+
 def land_in_arrival_order(lines: DataFrame, folder: str, n_files: int, order_col: str = "ingest_ts") -> None:
     """Replay a stored table as ``n_files`` Parquet files in arrival order.
 
     Range partitioning on ``order_col`` makes file *i* hold earlier arrivals
     than file *i + 1*.  The file source takes new files oldest first by
     modification time, so the files' times are then set in name order: a
-    stream reading the folder one file per trigger sees the table in the
+    stream reading the folder a few files per trigger sees the table in the
     order it arrived, the same way on every run.
     """
     (lines.repartitionByRange(n_files, order_col)

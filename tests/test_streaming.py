@@ -173,6 +173,28 @@ def test_replayed_hourly_max_is_repeatable(spark, sf001):
     assert first == again and len(first) > 0
 
 
+def test_replay_reads_a_large_batch_from_several_files(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up arrivals, one a minute.
+    rows = [("a.gz", i, dt.datetime(2000, 1, 1) + dt.timedelta(minutes=i), str(i)) for i in range(4000)]
+    lines = spark.createDataFrame(rows, sources.WEATHER_SCHEMA)
+    stream = sources.replay_in_arrival_order(lines, os.path.join(scratch, "in"), sources.WEATHER_SCHEMA, rows_per_file=100)
+    batches = []
+
+    def note(batch, _):
+        read = batch.withColumn("source", F.input_file_name())
+        batches.append(read.agg(F.count_distinct("source"), F.min("byte_offset"), F.max("byte_offset"),
+                                F.count("value")).first())
+
+    runner.run_batches(stream, note, os.path.join(scratch, "ckpt"))
+    assert len(batches) == 8 and sum(b[3] for b in batches) == 4000
+    assert all(b[0] == 5 for b in batches)
+    assert all(a[2] < b[1] for a, b in zip(batches, batches[1:]))
+
+
 def test_dedup_stream_with_watermark(spark, sf001, scratch):
     lines = read_table(spark, sf001, "weather_lines")
     landing = os.path.join(scratch, "dw")
